@@ -66,7 +66,7 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6) + 0.0
+        return v + 0.0
     if hasattr(v, "tzinfo") and v.tzinfo is not None:
         return v.replace(tzinfo=None)
     if isinstance(v, list):
@@ -78,7 +78,13 @@ def rows_of(df_rows, columns):
     out = []
     for r in df_rows:
         out.append(tuple(_norm(r[c]) for c in columns))
-    return sorted(out, key=lambda t: tuple((x is None, str(type(x)), x if x is not None else 0) for x in t))
+    def key(t):
+        return tuple(
+            (x is None, str(type(x)), round(x, 4) if isinstance(x, float) else (x if x is not None else 0))
+            for x in t
+        )
+
+    return sorted(out, key=key)
 
 
 def assert_same_rows(spark_df, con, sql, rel_tol=1e-9):
@@ -94,6 +100,6 @@ def assert_same_rows(spark_df, con, sql, rel_tol=1e-9):
     for a, b in zip(g, w):
         for x, y in zip(a, b):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-6), (a, b)
+                assert math.isclose(x, y, rel_tol=rel_tol, abs_tol=1e-9), (a, b)
             else:
                 assert x == y, (a, b)
