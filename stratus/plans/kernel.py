@@ -94,22 +94,34 @@ def forecast_cells(temperature: DataFrame, day_rule: str = "february_and_29th")
 
 
 def forecast_requests(
-    temperature: DataFrame, stations: DataFrame, requests: DataFrame, spec: ForecastSpec = ForecastSpec()
+    temperature: DataFrame,
+    stations: DataFrame,
+    requests: DataFrame,
+    spec: ForecastSpec = ForecastSpec(),
+    key: str = "request_id",
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Sum- and product-kernel predictions for each request and distinct valid target hour.
 
-    ``requests`` has request_id, latitude, longitude, target_date and
-    target_hours (array of int).  Hours outside 0-23 are ignored and a
-    repeated hour is answered once.  A prediction is NULL when no reading
-    qualifies or its weights sum to zero.
+    ``requests`` has ``key`` (default request_id), latitude, longitude,
+    target_date and target_hours (array of int).  Hours outside 0-23 are
+    ignored and a repeated hour is answered once.  A prediction is NULL when
+    no reading qualifies or its weights sum to zero.  ``cells`` may pass a
+    precomputed (for example snapshotted) ``forecast_cells`` table.
     """
+    if key != "request_id":
+        renamed = requests.withColumnRenamed(key, "request_id")
+        out = forecast_requests(temperature, stations, renamed, spec, cells=cells)
+        return out.withColumnRenamed("request_id", key)
     req = requests.select("request_id", "latitude", "longitude", "target_date", "target_hours")
     targets = (
         req.select("request_id", F.explode(F.array_distinct("target_hours")).alias("target_hour"))
         .where(F.col("target_hour").between(0, 23))
         .distinct()
     )
-    cells = forecast_cells(temperature, spec.day_rule).join(station_positions(stations), "station")
+    if cells is None:
+        cells = forecast_cells(temperature, spec.day_rule)
+    cells = cells.join(station_positions(stations), "station")
     cutoff = (
         F.col("obs_date") <= F.col("target_date") if spec.inclusive else F.col("obs_date") < F.col("target_date")
     )
