@@ -87,3 +87,14 @@ def by_keys_desc(df: DataFrame, keys: list[str]) -> DataFrame:
 def top(df: DataFrame, order: list[Column], k: int = 20) -> DataFrame:
     """First ``k`` rows by ``order``: a top-k report (planned as TakeOrderedAndProject)."""
     return df.orderBy(*order).limit(k)
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """Mark ``df`` for broadcast only when it provably holds at most ``max_rows`` rows.
+
+    The bound is checked with ``limit(max_rows + 1).count()``, which stops
+    reading once the bound is exceeded; a larger input is returned as is
+    and the planner falls back to a partitioned join.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df

@@ -8,13 +8,15 @@ The weights are either added (sum kernel) or multiplied (product kernel).
 
 Plan.  Readings are first reduced to cells (station, day, hour) holding
 the count and sum of values; with fixed stations and calendar this table is
-bounded however many readings are delivered.  Each cell carries its
-station's listed positions (the smallest distance of a repeated id wins),
-and every request is paired with the cells up to its date: each reading
-weighs on each request, so this pairing is the forecast's own cost.  Spark
-plans it as a nested-loop join that broadcasts the requests when their
-measured size is under the broadcast threshold, and as a partitioned
-cartesian product otherwise; either way the cells are never shuffled.  Because the hour weight
+bounded however many readings are delivered.  The distance weight is
+computed once per request and station (the smallest distance of a repeated
+id wins) for the stations whose history starts by the request's date, and
+the cells are equi-joined to that table on the station, keeping the cells
+up to each request's date.  Each reading weighs on each request, so this
+pairing is the forecast's own cost; when the (request, station) table is
+provably small it is broadcast and the cells are never shuffled, otherwise
+both sides are partitioned by station and adaptive execution splits a
+station with a large share of the cells.  Because the hour weight
 depends only on the observed and target hour, the weighted sums are first
 grouped per request and observed hour (24 rows per request) and only then
 combined with each target hour, so the history is never multiplied by the
@@ -33,7 +35,7 @@ from ..functions.dates import hour_of
 from ..functions.geo import haversine_km
 from ..functions.kernel import day_gap, gaussian_weight, hour_gap
 from ..operators.aggregates import non_null
-from ..operators.relational import exclude_days
+from ..operators.relational import broadcast_if_small, exclude_days
 from ..sources import tables
 
 # Default forecast: place, day, bandwidths (distance in km, days, hours) and
@@ -121,16 +123,28 @@ def forecast_requests(
     )
     if cells is None:
         cells = forecast_cells(temperature, spec.day_rule)
-    cells = cells.join(station_positions(stations), "station")
-    cutoff = (
-        F.col("obs_date") <= F.col("target_date") if spec.inclusive else F.col("obs_date") < F.col("target_date")
+
+    def cutoff(day: str):
+        d, t = F.col(day), F.col("target_date")
+        return d <= t if spec.inclusive else d < t
+
+    # Distance weight once per (request, station): a listed station takes
+    # part in a request when its history starts on or before the cutoff.
+    history_start = cells.groupBy("station").agg(F.min("obs_date").alias("first_day"))
+    listed = station_positions(stations).join(history_start, "station")
+    places = broadcast_if_small(
+        req.select("request_id", "target_date", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
+    )
+    weights = places.join(listed, cutoff("first_day")).select(
+        "request_id",
+        "target_date",
+        "station",
+        gaussian_weight(_nearest_position_km(spec.swap_axes), spec.h_distance_km).alias("ks"),
     )
-    places = req.select("request_id", "target_date", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
-    paired = cells.join(places, cutoff).withColumn("distance_km", _nearest_position_km(spec.swap_axes))
-    ks = gaussian_weight("distance_km", spec.h_distance_km)
+    paired = cells.join(broadcast_if_small(weights), "station").where(cutoff("obs_date"))
     kd = gaussian_weight(day_gap("obs_date", "target_date", spec.circular_days), spec.h_days)
     by_hour = (
-        paired.select("request_id", "hour", "n", "sv", ks.alias("ks"), kd.alias("kd"))
+        paired.select("request_id", "hour", "n", "sv", "ks", kd.alias("kd"))
         .groupBy("request_id", "hour")
         .agg(
             F.sum("n").alias("n"),
@@ -185,11 +199,14 @@ def _nearest_position_km(swap_axes: bool):
 
 
 def single_request(spark: SparkSession, latitude: float, longitude: float, date, hours) -> DataFrame:
-    """One forecast request as a DataFrame (request id 0)."""
+    """One forecast request as a one-row DataFrame (request id 0)."""
     d = date if isinstance(date, _dt.date) else _dt.date.fromisoformat(date)
-    return spark.createDataFrame(
-        [(0, float(latitude), float(longitude), d, list(hours))],
-        "request_id bigint, latitude double, longitude double, target_date date, target_hours array<int>",
+    return spark.range(1).select(
+        F.lit(0).cast("bigint").alias("request_id"),
+        F.lit(float(latitude)).alias("latitude"),
+        F.lit(float(longitude)).alias("longitude"),
+        F.lit(d).alias("target_date"),
+        F.array(*[F.lit(int(h)) for h in hours]).cast("array<int>").alias("target_hours"),
     )
 
 
@@ -210,7 +227,9 @@ def forecast(
     spark = temperature.sparkSession
     req = single_request(spark, latitude, longitude, date, hours)
     preds = forecast_requests(temperature, stations, req, spec).drop("request_id")
-    order = spark.createDataFrame([(i, int(h)) for i, h in enumerate(hours)], "ordinal int, target_hour int")
+    order = spark.range(1).select(
+        F.posexplode(F.array(*[F.lit(int(h)) for h in hours])).alias("ordinal", "target_hour")
+    ).dropDuplicates(["target_hour"])
     return order.join(preds, "target_hour", "left").select(
         "ordinal", "target_hour", "prediction_sum", "prediction_product"
     )
