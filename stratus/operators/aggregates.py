@@ -83,3 +83,19 @@ def weighted_mean(df: DataFrame, value: str, weight: str, keys: tuple[str, ...]
     """sum(w * v) / sum(w) per key; NULL when no rows or the weights sum to zero."""
     agg = F.try_divide(F.sum(F.col(weight) * F.col(value)), F.sum(weight)).alias("weighted_mean")
     return df.groupBy(*keys).agg(agg) if keys else df.agg(agg)
+
+
+def station_months(df: DataFrame) -> DataFrame:
+    """Distinct (year, month, station) triples."""
+    return with_year_month(df).select("year", "month", "station").distinct()
+
+
+def first_station(df: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+    """Per key, the station of the first row by ``order_by`` (then the smallest station id)."""
+    first = F.min_by("station", F.struct(*order_by, "station"))
+    return df.groupBy(*keys).agg(first.alias("station_id"))
+
+
+def monthly_totals(daily: DataFrame, column: str = "total_t") -> DataFrame:
+    """Re-aggregate daily totals to station, year and month."""
+    return with_year_month(daily).groupBy("station", "year", "month").agg(F.sum(column).alias(column))

@@ -98,3 +98,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def attach_distance(df: DataFrame, distances: DataFrame) -> DataFrame:
+    """Attach each reading's station distance; ``distances`` is reduced to one row (the smallest) per station first."""
+    one = distances.groupBy("station").agg(F.min("distance_km").alias("distance_km"))
+    return df.join(one, "station")
+
+
+def for_hours(df: DataFrame, hours) -> DataFrame:
+    """One copy of each row per target hour (a generator over a literal array, no join)."""
+    return df.withColumn("target_hour", F.explode(F.array(*[F.lit(int(h)) for h in hours])))

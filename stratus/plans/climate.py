@@ -62,14 +62,28 @@ GROUP BY 1
 """
 
 
-def yearly_extreme_station(temperature: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
+def yearly_extreme_station(temperature: DataFrame, years: tuple[int, int] = YEARS, pick: str = "extreme") -> DataFrame:
     """Per year, the highest and lowest reading and the station that recorded each.
 
     Two rows per year (kind 'max' and 'min').  When several stations share
     the extreme, the smallest station id in string order wins.  Readings
     are first reduced to one row per station and year, so the final
     arg-min/arg-max runs over a table bounded by stations x years.
+    ``pick="first"`` instead reports the year's first reporting station by
+    date and time, whatever station recorded the extreme.
     """
+    if pick == "first":
+        rows = _in_range(temperature, years).withColumn("year", year_of())
+        first = rows.groupBy("year").agg(
+            F.max("value").alias("hi"),
+            F.min("value").alias("lo"),
+            F.min_by("station", F.struct("obs_date", F.coalesce("obs_time", F.lit("")), "station")).alias("station_id"),
+        )
+        return first.select("year", F.lit("max").alias("kind"), "station_id", F.col("hi").alias("value")).unionByName(
+            first.select("year", F.lit("min").alias("kind"), "station_id", F.col("lo").alias("value"))
+        )
+    if pick != "extreme":
+        raise ValueError(f"unknown pick {pick!r}")
     per_station = (
         _in_range(temperature, years)
         .groupBy(year_of().alias("year"), "station")
