@@ -17,7 +17,7 @@ from ..functions.dates import month_of, year_of
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km
 from ..operators.aggregates import non_null
 from ..operators.spatial import distinct_positions, pairs_within
-from ..session import work_folder
+from ..session import ensure_checkpoint_dir, work_folder
 from ..sources import tables
 
 POINT = (55.9, 12.7166)
@@ -91,6 +91,7 @@ def nearest_neighbours(stations: DataFrame, k: int = 5, start_radius_km: float =
     only the unresolved stations, and the unresolved set is checkpointed so
     lineage stays short.
     """
+    ensure_checkpoint_dir(stations)
     positions = distinct_positions(stations)
     ids = positions.select("station").distinct()
     n_ids = ids.count()

@@ -30,25 +30,40 @@ def configure(spark: SparkSession) -> SparkSession:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder configured for this session.
+    """Return the shared checkpoint folder of this session, making sure it is set.
 
     Reads ``spark.checkpoint.dir`` from the session configuration, or the
-    folder set on the SparkContext.  Raises when neither is set: a job that
-    must write state needs a folder every executor can reach.
+    folder set on the SparkContext.  When neither is set and the session
+    runs in local mode (one machine, so a local folder is shared by all its
+    executor threads), a fresh temporary folder is created and set.  On a
+    cluster an unset folder is an error: state written to one machine's
+    disk would be lost with that machine.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    jsc = spark.sparkContext._jsc.sc()
+    if not root and jsc.getCheckpointDir().isDefined():
+        root = jsc.getCheckpointDir().get()
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a shared folder "
-            "(for example an HDFS or object-store path) before running jobs "
-            "that write state"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a shared folder "
+                "(for example an HDFS or object-store path) before running jobs "
+                "that write state"
+            )
+        import tempfile
+
+        root = tempfile.mkdtemp(prefix="stratus-checkpoints-")
+    if not jsc.getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoint_dir(df_or_spark) -> None:
+    """Make sure ``DataFrame.checkpoint`` has a folder to write to (see ``checkpoint_root``)."""
+    spark = getattr(df_or_spark, "sparkSession", df_or_spark)
+    checkpoint_root(spark)
+
+
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/stratus/{purpose}-{uuid.uuid4().hex[:12]}"
