@@ -260,3 +260,9 @@ def warm_counts_watermark_stream(
 def read_warm_counts(spark: SparkSession, table: str) -> DataFrame:
     df = last_update_per_key(read_batches(spark, table, WARM_COUNTS_SCHEMA), ["month_start"])
     return df.select("year", "month", "count")
+
+
+def compact_keyed_table(spark: SparkSession, table: str, out: str) -> DataFrame:
+    """Write the current rows of a keyed readings table as one merged Parquet snapshot at ``out``."""
+    read_keyed_table(spark, table).write.mode("errorifexists").parquet(out)
+    return spark.read.schema(READINGS_SCHEMA).parquet(out)
