@@ -1,4 +1,6 @@
-"""Command line: ``spark-submit --py-files stratus.zip -m stratus <job> --root ROOT [--out OUT]``.
+"""Command line: ``python -m stratus <job> --root ROOT [--out OUT]``.
+
+On a cluster: ``spark-submit --py-files stratus.zip stratus/__main__.py <job> --root ROOT --out OUT``.
 
 Runs one named job over the tables under ROOT.  Query jobs write their
 result to OUT (Parquet by default, ``--format text`` for ``;``-separated
@@ -12,8 +14,8 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from .jobs import JOBS, WRITERS, run_writer
-from .session import configure
+from stratus.jobs import JOBS, WRITERS, run_writer
+from stratus.session import configure
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -35,7 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.out is None:
         df.show(args.show, truncate=False)
     elif args.format == "text":
-        from .sources.text import write_text
+        from stratus.sources.text import write_text
 
         write_text(df, args.out)
     else:

@@ -65,25 +65,6 @@ class ForecastSpec:
     circular_days: bool = False
 
 
-def station_distance_table(
-    stations: DataFrame, latitude, longitude, swap_axes: bool = False, key_cols: tuple[str, ...] = ()
-) -> DataFrame:
-    """Smallest haversine distance (km) from a point to each station id.
-
-    ``latitude``/``longitude`` are numbers or column names (then ``key_cols``
-    name the columns that identify each point, e.g. a request id).  Rows
-    with a NULL coordinate are ignored.
-    """
-    s = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-    if swap_axes:
-        dist = haversine_km(longitude, latitude, F.col("longitude"), F.col("latitude"))
-    else:
-        dist = haversine_km(latitude, longitude, F.col("latitude"), F.col("longitude"))
-    return s.select(*key_cols, "station", dist.alias("distance_km")).groupBy(*key_cols, "station").agg(
-        F.min("distance_km").alias("distance_km")
-    )
-
-
 def forecast_cells(temperature: DataFrame, day_rule: str = "february_and_29th") -> DataFrame:
     """Readings usable by a forecast, reduced to (station, obs_date, hour) with count and value sum."""
     rows = exclude_days(non_null(temperature).where(F.col("obs_time").isNotNull()), day_rule)
