@@ -37,6 +37,7 @@ from ..functions.kernel import day_gap, gaussian_weight, hour_gap
 from ..operators.aggregates import non_null
 from ..operators.relational import broadcast_if_small, exclude_days
 from ..sources import tables
+from ..sources.text import write_text
 
 # Default forecast: place, day, bandwidths (distance in km, days, hours) and
 # the hours to predict, in output order.
@@ -120,7 +121,7 @@ def forecast_requests(
         "request_id",
         "target_date",
         "station",
-        gaussian_weight(_nearest_position_km(spec.swap_axes), spec.h_distance_km).alias("ks"),
+        gaussian_weight(nearest_position_km(spec.swap_axes), spec.h_distance_km).alias("ks"),
     )
     paired = cells.join(broadcast_if_small(weights), "station").where(cutoff("obs_date"))
     kd = gaussian_weight(day_gap("obs_date", "target_date", spec.circular_days), spec.h_days)
@@ -168,7 +169,7 @@ def station_positions(stations: DataFrame) -> DataFrame:
     )
 
 
-def _nearest_position_km(swap_axes: bool):
+def nearest_position_km(swap_axes: bool):
     """Distance from the request place (q_lat, q_lon) to the closest position of the station."""
 
     def dist(p):
@@ -218,8 +219,6 @@ def forecast(
 
 def write_predictions(predictions: DataFrame, path: str, column: str, mode: str = "error") -> str:
     """Write one line per target hour (``target_hour;prediction``) in the forecast's hour order."""
-    from ..sources.text import write_text
-
     ordered = predictions.orderBy("ordinal").select("target_hour", column)
     return write_text(ordered, path, mode=mode)
 

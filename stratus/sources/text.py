@@ -13,14 +13,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def hadoop_path(spark: SparkSession, path: str):
+    """The Hadoop FileSystem holding ``path`` and the path itself (JVM objects)."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(path)
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, jpath = _fs(spark, path)
+    fs, jpath = hadoop_path(spark, path)
     return bool(fs.exists(jpath))
 
 
@@ -57,8 +58,8 @@ def write_text(df: DataFrame, path: str, sep: str = ";", mode: str = "error") ->
     parent, _, name = target.rpartition("/")
     staging = f"{parent}/_staging-{name}-{uuid.uuid4().hex[:12]}"
     writer.mode("errorifexists").csv(staging)
-    fs, jstaging = _fs(spark, staging)
-    _, jtarget = _fs(spark, target)
+    fs, jstaging = hadoop_path(spark, staging)
+    _, jtarget = hadoop_path(spark, target)
     if not fs.rename(jstaging, jtarget):
         raise IOError(f"could not move {staging} to {target}")
     return target

@@ -123,7 +123,7 @@ def load_volume_stream(
         parts.append(
             s.select(
                 F.lit(feed).alias("feed"),
-                F.to_date("loaded_at").alias("load_date"),
+                F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int")).alias("load_date"),
                 (delay > late_days * 86400).alias("late"),
             )
         )

@@ -7,7 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..sources.text import _fs, is_complete
+from ..sources.text import hadoop_path, is_complete
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> bool:
@@ -22,8 +22,8 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> bool:
         return False
     staging = f"{table_path.rstrip('/')}/_staging-{batch_id}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(staging)
-    fs, jstaging = _fs(spark, staging)
-    _, jtarget = _fs(spark, target)
+    fs, jstaging = hadoop_path(spark, staging)
+    _, jtarget = hadoop_path(spark, target)
     if fs.exists(jtarget):
         # An earlier attempt committed meanwhile; keep it and leave the new copy hidden.
         return False

@@ -57,3 +57,13 @@ def test_daily_extremes_stream_counts_late_rows_once(spark, scratch_dir):
     jobs.daily_extremes_stream(spark, landing, table, ckpt)
     rows = jobs.read_daily_extremes(spark, table).collect()
     assert [(r.min_value, r.max_value, r.n_readings) for r in rows] == [(-4.0, 1.0, 3)]
+
+
+def test_compaction_writes_current_rows(spark, scratch_dir):
+    landing, table, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "table", "ckpt"))
+    os.makedirs(landing)
+    d = dt.date(2019, 12, 31)
+    _deliver(spark, [("1", d, "06:00:00", 1.0, "G", _t(1)), ("1", d, "06:00:00", 2.0, "G", _t(3))], landing, "a")
+    jobs.load_incremental(spark, landing, table, ckpt)
+    snap = jobs.compact_keyed_table(spark, table, os.path.join(scratch_dir, "snapshot"))
+    assert [(r.value, r.loaded_at) for r in snap.collect()] == [(2.0, _t(3))]
