@@ -36,6 +36,7 @@ from ..functions.geo import haversine_km
 from ..functions.kernel import day_gap, gaussian_weight, hour_gap
 from ..operators.aggregates import non_null
 from ..operators.relational import broadcast_if_small, exclude_days
+from ..session import materialize
 from ..sources import tables
 from ..sources.text import write_text
 
@@ -123,7 +124,9 @@ def forecast_requests(
         "station",
         gaussian_weight(nearest_position_km(spec.swap_axes), spec.h_distance_km).alias("ks"),
     )
-    paired = cells.join(broadcast_if_small(weights), "station").where(cutoff("obs_date"))
+    # Written once to the shared work folder: the size check and the join
+    # then read the small table instead of recomputing it from the readings.
+    paired = cells.join(broadcast_if_small(materialize(weights, "forecast-weights")), "station").where(cutoff("obs_date"))
     kd = gaussian_weight(day_gap("obs_date", "target_date", spec.circular_days), spec.h_days)
     by_hour = (
         paired.select("request_id", "hour", "n", "sv", "ks", kd.alias("kd"))

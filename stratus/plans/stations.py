@@ -17,7 +17,7 @@ from ..functions.dates import month_of, year_of
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km
 from ..operators.aggregates import non_null
 from ..operators.spatial import distinct_positions, pairs_within
-from ..session import ensure_checkpoint_dir, work_folder
+from ..session import materialize, work_folder
 from ..sources import tables
 
 POINT = (55.9, 12.7166)
@@ -88,10 +88,9 @@ def nearest_neighbours(stations: DataFrame, k: int = 5, start_radius_km: float =
     neighbour lies within the current radius is final, since all ids within
     the radius are found; the others are searched again at twice the
     radius, until the radius covers the whole sphere.  Each round handles
-    only the unresolved stations, and the unresolved set is checkpointed so
-    lineage stays short.
+    only the unresolved stations, and the unresolved set is written to the
+    shared work folder so lineage stays short.
     """
-    ensure_checkpoint_dir(stations)
     positions = distinct_positions(stations)
     ids = positions.select("station").distinct()
     n_ids = ids.count()
@@ -111,7 +110,7 @@ def nearest_neighbours(stations: DataFrame, k: int = 5, start_radius_km: float =
         done.append(cand.where(F.col("rank") <= k).join(ready, "station", "left_semi"))
         if covers_all:
             break
-        pending = pending.join(ready, "station", "left_anti").checkpoint()
+        pending = materialize(pending.join(ready, "station", "left_anti"), "nearest-pending")
         if pending.isEmpty():
             break
         radius *= 2

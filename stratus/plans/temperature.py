@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import epoch_day, hour_of, month_of, observation_epoch_seconds, season_of, season_year_of, year_of
 from ..operators.aggregates import daily_extremes, non_null
 from ..operators.relational import broadcast_if_small, only_stations
-from ..session import ensure_checkpoint_dir
+from ..session import materialize
 from ..operators.runs import consecutive_runs
 from ..sources import tables
 
@@ -288,18 +288,17 @@ def outliers(temperature: DataFrame, k: float = 4.0) -> DataFrame:
     """Readings more than ``k`` population standard deviations from their station's calendar-month mean.
 
     The per-group statistics are a table of at most stations x 12 rows.
-    It is written once to the checkpoint folder, its size is checked, and
+    It is written once to the shared work folder, its size is checked, and
     it is broadcast to the readings, so the readings are scanned twice and
     never shuffled; a window over (station, month) would instead hold a
     busy station's whole month in one task.
     """
-    ensure_checkpoint_dir(temperature)
     readings = non_null(temperature).withColumn("month", month_of())
-    stats = (
+    stats = materialize(
         readings.groupBy("station", "month")
         .agg(F.avg("value").alias("mean_value"), F.stddev_pop("value").alias("sd_value"))
-        .where(F.col("sd_value") > 0)
-        .checkpoint()
+        .where(F.col("sd_value") > 0),
+        "outlier-statistics",
     )
     return (
         readings.join(broadcast_if_small(stats), ["station", "month"])

@@ -68,3 +68,18 @@ def ensure_checkpoint_dir(df_or_spark) -> None:
 def work_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/stratus/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, purpose: str):
+    """Write ``df`` once as Parquet under the shared work folder and return it read back.
+
+    Used for small derived tables whose size must be known before a join
+    (``broadcast_if_small``) and for iterative jobs: the table is computed
+    once, later reads are cheap, and lineage is cut, so a lost executor
+    never forces recomputation from the raw readings.  (``checkpoint()``
+    would compute an unpersisted input twice: once for its action and once
+    for the write.)
+    """
+    path = work_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
