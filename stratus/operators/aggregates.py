@@ -75,8 +75,8 @@ def with_year_month(df: DataFrame, date_col: str = "obs_date") -> DataFrame:
 
 
 def mean_by_key(df: DataFrame, keys: list[str], column: str = "value", name: str = "mean_value") -> DataFrame:
-    """Arithmetic mean per key as sum over count."""
-    return df.groupBy(*keys).agg((F.sum(column) / F.count(column)).alias(name))
+    """Arithmetic mean per key as sum over count of non-null values; NULL for a key with none."""
+    return df.groupBy(*keys).agg(F.try_divide(F.sum(column), F.count(column)).alias(name))
 
 
 def weighted_mean(df: DataFrame, value: str, weight: str, keys: tuple[str, ...] = ()) -> DataFrame:

@@ -8,19 +8,20 @@ The weights are either added (sum kernel) or multiplied (product kernel).
 
 Plan.  Readings are first reduced to cells (station, day, hour) holding
 the count and sum of values; with fixed stations and calendar this table is
-bounded however many readings are delivered.  The distance weight is
-computed once per request and station (the smallest distance of a repeated
-id wins) for the stations whose history starts by the request's date, and
-the cells are equi-joined to that table on the station, keeping the cells
-up to each request's date.  Each reading weighs on each request, so this
-pairing is the forecast's own cost; when the (request, station) table is
-provably small it is broadcast and the cells are never shuffled, otherwise
-both sides are partitioned by station and adaptive execution splits a
-station with a large share of the cells.  Because the hour weight
-depends only on the observed and target hour, the weighted sums are first
-grouped per request and observed hour (24 rows per request) and only then
-combined with each target hour, so the history is never multiplied by the
-number of target hours.
+bounded however many readings are delivered.  Every history-dependent term
+of both kernels depends on a request only through its date, so the cells
+are paired with the distinct request dates (a broadcast nested-loop join on
+``obs_date <= target_date`` against a size-checked date list) and reduced
+to (date, station, observed hour) sums of counts, values and day-weighted
+counts and values.  The distance weight is computed once per request and
+station with history by that date (the smallest distance of a repeated id
+wins), for the stations whose history starts by that date, and joined to
+those sums on (date, station).  The cost is therefore distinct dates x cells plus
+requests x stations x 24, instead of requests x readings: forecasting many
+places for the same day reads the history once.  Because the hour weight
+depends only on the observed and target hour, sums are grouped per request
+and observed hour before the target hours are applied, so nothing is
+multiplied by the number of target hours.
 """
 
 from __future__ import annotations
@@ -36,7 +37,6 @@ from ..functions.geo import haversine_km
 from ..functions.kernel import day_gap, gaussian_weight, hour_gap
 from ..operators.aggregates import non_null
 from ..operators.relational import broadcast_if_small, exclude_days
-from ..session import materialize
 from ..sources import tables
 from ..sources.text import write_text
 
@@ -111,33 +111,52 @@ def forecast_requests(
         d, t = F.col(day), F.col("target_date")
         return d <= t if spec.inclusive else d < t
 
-    # Distance weight once per (request, station): a listed station takes
-    # part in a request when its history starts on or before the cutoff.
-    history_start = cells.groupBy("station").agg(F.min("obs_date").alias("first_day"))
-    listed = station_positions(stations).join(history_start, "station")
-    places = broadcast_if_small(
-        req.select("request_id", "target_date", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
+    # History sums per request date: every term that depends on the
+    # readings depends on the request only through its date, so cells of
+    # listed stations are paired with the distinct dates, not the requests.
+    positions = station_positions(stations)
+    listed_cells = cells.join(positions.select("station"), "station", "left_semi")
+    dates = broadcast_if_small(req.select("target_date").distinct())
+    kd = gaussian_weight(day_gap("obs_date", "target_date", spec.circular_days), spec.h_days)
+    per_date = (
+        listed_cells.join(dates, cutoff("obs_date"))
+        .select("target_date", "station", "hour", "n", "sv", kd.alias("kd"))
+        .groupBy("target_date", "station", "hour")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("sv").alias("sv"),
+            F.sum(F.col("kd") * F.col("n")).alias("kd_n"),
+            F.sum(F.col("kd") * F.col("sv")).alias("kd_sv"),
+        )
     )
-    weights = places.join(listed, cutoff("first_day")).select(
-        "request_id",
-        "target_date",
-        "station",
-        gaussian_weight(nearest_position_km(spec.swap_axes), spec.h_distance_km).alias("ks"),
+    # Distance weight once per (request, station) with history by the
+    # request's date.  The (date, station) pairs come from each station's
+    # first day (a join of two small tables), then an equi-join on the date
+    # attaches the requests.
+    history_start = listed_cells.groupBy("station").agg(F.min("obs_date").alias("first_day"))
+    date_stations = dates.join(history_start, cutoff("first_day")).select("target_date", "station")
+    places = req.select("request_id", "target_date", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
+    weights = (
+        places.join(date_stations, "target_date")
+        .join(positions, "station")
+        .select(
+            "request_id",
+            "target_date",
+            "station",
+            gaussian_weight(nearest_position_km(spec.swap_axes), spec.h_distance_km).alias("ks"),
+        )
     )
-    # Written once to the shared work folder: the size check and the join
-    # then read the small table instead of recomputing it from the readings.
-    paired = cells.join(broadcast_if_small(materialize(weights, "forecast-weights")), "station").where(cutoff("obs_date"))
-    kd = gaussian_weight(day_gap("obs_date", "target_date", spec.circular_days), spec.h_days)
+    ks = F.col("ks")
     by_hour = (
-        paired.select("request_id", "hour", "n", "sv", "ks", kd.alias("kd"))
+        weights.join(per_date, ["target_date", "station"])
         .groupBy("request_id", "hour")
         .agg(
             F.sum("n").alias("n"),
             F.sum("sv").alias("sv"),
-            F.sum((F.col("ks") + F.col("kd")) * F.col("n")).alias("a_w"),
-            F.sum((F.col("ks") + F.col("kd")) * F.col("sv")).alias("a_wv"),
-            F.sum(F.col("ks") * F.col("kd") * F.col("n")).alias("m_w"),
-            F.sum(F.col("ks") * F.col("kd") * F.col("sv")).alias("m_wv"),
+            F.sum(ks * F.col("n") + F.col("kd_n")).alias("a_w"),
+            F.sum(ks * F.col("sv") + F.col("kd_sv")).alias("a_wv"),
+            F.sum(ks * F.col("kd_n")).alias("m_w"),
+            F.sum(ks * F.col("kd_sv")).alias("m_wv"),
         )
     )
     kh = gaussian_weight(hour_gap("hour", "target_hour"), spec.h_hours)
