@@ -14,7 +14,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.dates import epoch_day, hour_of, month_of, observation_epoch_seconds, season_of, season_year_of, year_of
+from ..functions.dates import hour_of, month_of, observation_epoch_seconds, season_of, season_year_of, year_of
 from ..operators.aggregates import daily_extremes, non_null
 from ..operators.relational import broadcast_if_small, only_stations
 from ..session import materialize
