@@ -10,9 +10,10 @@ Plan.  Readings are first reduced to cells (station, day, hour) holding
 the count and sum of values; with fixed stations and calendar this table is
 bounded however many readings are delivered.  Every history-dependent term
 of both kernels depends on a request only through its date, so the cells
-are paired with the distinct request dates (a broadcast nested-loop join on
-``obs_date <= target_date`` against a size-checked date list) and reduced
-to (date, station, observed hour) sums of counts, values and day-weighted
+are summed per distinct request date (by default a broadcast nested-loop
+join on ``obs_date <= target_date`` against a size-checked date list; with
+many dates, prefix sums over 365-day periods by day-of-year class, see
+``_folded_history``) into (date, station, observed hour) sums of counts, values and day-weighted
 counts and values.  The distance weight is computed once per request and
 station with history by that date (the smallest distance of a repeated id
 wins), for the stations whose history starts by that date, and joined to
@@ -48,6 +49,10 @@ DEFAULT_DATE = "2014-07-10"
 DEFAULT_BANDWIDTHS = (500000.0, 100.0, 5.0)
 DEFAULT_HOURS = (0, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4)
 
+# With at most this many distinct request dates, pairing every date with the
+# whole history is cheaper than building period prefix sums.
+FOLD_ABOVE_DATES = 64
+
 
 @dataclass(frozen=True)
 class ForecastSpec:
@@ -55,7 +60,11 @@ class ForecastSpec:
 
     ``swap_axes=True`` computes station distances with each point's latitude
     and longitude exchanged, the historical behaviour of this forecast;
-    ``False`` uses true geographic distance.
+    ``False`` uses true geographic distance.  ``history`` picks how readings
+    are summed per request date: ``"paired"`` pairs the cells with each
+    date, ``"folded"`` folds history into day-of-year classes with prefix
+    sums over 365-day periods, ``"auto"`` folds when there are more than
+    ``FOLD_ABOVE_DATES`` distinct dates.
     """
 
     h_distance_km: float = DEFAULT_BANDWIDTHS[0]
@@ -65,6 +74,7 @@ class ForecastSpec:
     day_rule: str = "february_and_29th"
     inclusive: bool = True
     circular_days: bool = False
+    history: str = "auto"
 
 
 def forecast_cells(temperature: DataFrame, day_rule: str = "february_and_29th") -> DataFrame:
@@ -112,23 +122,15 @@ def forecast_requests(
         return d <= t if spec.inclusive else d < t
 
     # History sums per request date: every term that depends on the
-    # readings depends on the request only through its date, so cells of
-    # listed stations are paired with the distinct dates, not the requests.
+    # readings depends on the request only through its date, so the cells
+    # of listed stations are summed per distinct date, not per request.
     positions = station_positions(stations)
     listed_cells = cells.join(positions.select("station"), "station", "left_semi")
     dates = broadcast_if_small(req.select("target_date").distinct())
-    kd = gaussian_weight(day_gap("obs_date", "target_date", spec.circular_days), spec.h_days)
-    per_date = (
-        listed_cells.join(dates, cutoff("obs_date"))
-        .select("target_date", "station", "hour", "n", "sv", kd.alias("kd"))
-        .groupBy("target_date", "station", "hour")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("sv").alias("sv"),
-            F.sum(F.col("kd") * F.col("n")).alias("kd_n"),
-            F.sum(F.col("kd") * F.col("sv")).alias("kd_sv"),
-        )
-    )
+    fold = spec.history == "folded" or (spec.history == "auto" and dates.count() > FOLD_ABOVE_DATES)
+    if spec.history not in ("auto", "paired", "folded"):
+        raise ValueError(f"unknown history strategy {spec.history!r}")
+    per_date = (_folded_history if fold else _paired_history)(listed_cells, dates, spec)
     # Distance weight once per (request, station) with history by the
     # request's date.  The (date, station) pairs come from each station's
     # first day (a join of two small tables), then an equi-join on the date
@@ -179,6 +181,68 @@ def forecast_requests(
     )
 
 
+def _day_weight(gap, spec: ForecastSpec):
+    g = F.least(gap, 365 - gap) if spec.circular_days else gap
+    return gaussian_weight(g, spec.h_days)
+
+
+def _history_sums(rows: DataFrame, kd) -> DataFrame:
+    return (
+        rows.select("target_date", "station", "hour", "n", "sv", kd.alias("kd"))
+        .groupBy("target_date", "station", "hour")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("sv").alias("sv"),
+            F.sum(F.col("kd") * F.col("n")).alias("kd_n"),
+            F.sum(F.col("kd") * F.col("sv")).alias("kd_sv"),
+        )
+    )
+
+
+def _paired_history(cells: DataFrame, dates: DataFrame, spec: ForecastSpec) -> DataFrame:
+    """Per (date, station, observed hour) sums, pairing the cells with each date they precede."""
+    cutoff = F.col("obs_date") <= F.col("target_date") if spec.inclusive else F.col("obs_date") < F.col("target_date")
+    return _history_sums(cells.join(dates, cutoff), _day_weight(day_gap("obs_date", "target_date"), spec))
+
+
+def _folded_history(cells: DataFrame, dates: DataFrame, spec: ForecastSpec) -> DataFrame:
+    """The same sums, with history folded by day-of-year class.
+
+    Write epoch days as e = 365 p + c (0 <= c < 365).  For a reading on or
+    before the date T = 365 P + C, the day gap (T - e) mod 365 equals
+    (C - c) mod 365, and "on or before" means p < P, or p = P and c <= C.
+    So the cells are summed once per needed period P over all earlier
+    periods (prefix sums keyed by station, hour and class), each date reads
+    the prefix of its own period (an equi-join on P) plus the cells of its
+    current period up to its class.  Per date this costs stations x 24 x
+    365 cells at most, whatever the length of the history.
+    """
+    e = F.unix_date("obs_date")
+    folded = cells.select(
+        "station", "hour", "n", "sv", F.pmod(e, F.lit(365)).alias("obs_class"), F.floor(e / 365).alias("obs_period")
+    )
+    te = F.unix_date("target_date")
+    keyed = dates.select(
+        "target_date", F.pmod(te, F.lit(365)).alias("target_class"), F.floor(te / 365).alias("target_period")
+    )
+    periods = broadcast_if_small(keyed.select("target_period").distinct())
+    prefix = (
+        folded.join(periods, F.col("obs_period") < F.col("target_period"))
+        .groupBy("target_period", "station", "hour", "obs_class")
+        .agg(F.sum("n").alias("n"), F.sum("sv").alias("sv"))
+    )
+    columns = ["target_date", "target_class", "station", "hour", "obs_class", "n", "sv"]
+    earlier = broadcast_if_small(keyed).join(prefix, "target_period").select(*columns)
+    same_class = (
+        F.col("obs_class") <= F.col("target_class") if spec.inclusive else F.col("obs_class") < F.col("target_class")
+    )
+    current = folded.join(
+        broadcast_if_small(keyed), (F.col("obs_period") == F.col("target_period")) & same_class
+    ).select(*columns)
+    gap = F.pmod(F.col("target_class") - F.col("obs_class"), F.lit(365))
+    return _history_sums(earlier.unionByName(current), _day_weight(gap, spec))
+
+
 def _safe_ratio(num: str, den: str):
     return F.when(F.col(den) != 0, F.col(num) / F.col(den))
 
