@@ -15,7 +15,7 @@ from ..functions.dates import month_of, observation_epoch_seconds, year_bounds,
 from ..plans.kernel import ForecastSpec, forecast_requests
 from ..sources.lines import FEEDS, line_reasons
 from ..sources.tables import READINGS_SCHEMA, SCHEMAS
-from .sink import last_update_per_key, latest_per_key, read_batches, write_batch
+from .sink import last_update_per_key, read_batches, write_batch
 
 READING_KEY = ["station", "obs_date", "obs_time"]
 
@@ -38,14 +38,22 @@ def _run(query_df: DataFrame, checkpoint: str, handler, output_mode: str = "appe
 
 # --- keyed incremental load ------------------------------------------------------------------
 
-def _version_order():
-    """Greatest loaded_at wins, then greatest value (NULL lowest), then greatest quality text."""
-    return [F.col("loaded_at").desc_nulls_last(), F.col("value").desc_nulls_last(), F.col("quality").desc_nulls_last()]
-
-
 def latest_versions(readings: DataFrame) -> DataFrame:
-    """One row per (station, obs_date, obs_time): its latest delivered version."""
-    return latest_per_key(readings, READING_KEY, _version_order())
+    """One row per (station, obs_date, obs_time): its latest delivered version.
+
+    The greatest loaded_at wins, then the greatest value (NULL lowest),
+    then the greatest quality text: exactly the order of the struct
+    (loaded_at, value, quality), whose maximum an aggregate finds with a
+    map-side partial stage, so a key delivered very many times is reduced
+    before the shuffle.  Those three columns and the key are the whole row.
+    """
+    best = readings.groupBy(*READING_KEY).agg(F.max(F.struct("loaded_at", "value", "quality")).alias("v"))
+    return best.select(
+        *READING_KEY,
+        F.col("v.value").alias("value"),
+        F.col("v.quality").alias("quality"),
+        F.col("v.loaded_at").alias("loaded_at"),
+    )
 
 
 def load_incremental(
