@@ -36,7 +36,7 @@ def exclude_days(df: DataFrame, rule: str = "february_and_29th", date_col: str =
     """Drop calendar days by rule.
 
     ``february_and_29th`` drops all of February and every 29th of any month
-    (the forecast's historical filter); ``leap_day`` drops only 29 February;
+    (the forecast's default filter); ``leap_day`` drops only 29 February;
     ``none`` keeps everything.
     """
     d = F.col(date_col)

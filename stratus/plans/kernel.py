@@ -59,7 +59,7 @@ class ForecastSpec:
     """Parameters of a kernel forecast.
 
     ``swap_axes=True`` computes station distances with each point's latitude
-    and longitude exchanged, the historical behaviour of this forecast;
+    and longitude exchanged, the default convention of this forecast;
     ``False`` uses true geographic distance.  ``history`` picks how readings
     are summed per request date: ``"paired"`` pairs the cells with each
     date, ``"folded"`` folds history into day-of-year classes with prefix
