@@ -22,6 +22,7 @@ def test_matches_sql(spark, scale, job, sql):
     assert_same_rows(job(spark, root), duck(root), sql)
 
 
+# Made-up readings for the forecast checks.
 TEMPS = """100;1949-12-31;12:00:00;35.0
 100;1950-01-01;06:00:00;10.0
 100;1950-01-01;18:00:00;9.9

@@ -37,6 +37,7 @@ def test_column_jobs(spark):
 
 
 def test_keyed_operators(spark):
+    # Made-up readings with a null value and an exact repeat.
     df = spark.createDataFrame(
         [("b", dt.date(2000, 1, 2), "06:00:00", 2.0), ("a", dt.date(2000, 1, 2), "07:00:00", 3.0),
          ("a", dt.date(2000, 2, 1), "06:00:00", None), ("a", dt.date(2000, 1, 2), "07:00:00", 3.0)],

@@ -6,6 +6,9 @@ from stratus.streaming import jobs
 SCHEMA = "station string, obs_date date, obs_time string, value double, quality string, loaded_at timestamp"
 
 
+# Tests below deliver made-up readings as files into a landing folder.
+
+
 def _deliver(spark, rows, landing, name):
     spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(os.path.join(landing, "_tmp", name))
     src = os.path.join(landing, "_tmp", name)
