@@ -10,15 +10,15 @@ Plan.  Readings are first reduced to cells (station, day, hour) holding
 the count and sum of values; with fixed stations and calendar this table is
 bounded however many readings are delivered.  Every history-dependent term
 of both kernels depends on a request only through its date, so the cells
-are summed per distinct request date (by default a broadcast nested-loop
-join on ``obs_date <= target_date`` against a size-checked date list; with
-many dates, prefix sums over 365-day periods by day-of-year class, see
-``_folded_history``) into (date, station, observed hour) sums of counts, values and day-weighted
-counts and values.  The distance weight is computed once per request and
-station with history by that date (the smallest distance of a repeated id
-wins), for the stations whose history starts by that date, and joined to
-those sums on (date, station).  The cost is therefore distinct dates x cells plus
-requests x stations x 24, instead of requests x readings: forecasting many
+are summed per distinct request date into (date, station, observed hour)
+sums of counts, values and day-weighted counts and values: by default with
+a broadcast nested-loop join on ``obs_date <= target_date`` against a
+size-checked date list, and with many dates from prefix sums over 365-day
+periods by day-of-year class (``_folded_history``).  Each request is joined
+to the sums of its date, and every station is weighted by its distance from
+the request's place (the smallest distance of a repeated id wins).  The
+readings are scanned once, and the cost is distinct dates x cells plus
+requests x stations x 24 instead of requests x readings: forecasting many
 places for the same day reads the history once.  Because the hour weight
 depends only on the observed and target hour, sums are grouped per request
 and observed hour before the target hours are applied, so nothing is
@@ -117,10 +117,6 @@ def forecast_requests(
     if cells is None:
         cells = forecast_cells(temperature, spec.day_rule)
 
-    def cutoff(day: str):
-        d, t = F.col(day), F.col("target_date")
-        return d <= t if spec.inclusive else d < t
-
     # History sums per request date: every term that depends on the
     # readings depends on the request only through its date, so the cells
     # of listed stations are summed per distinct date, not per request.
@@ -131,35 +127,21 @@ def forecast_requests(
     if spec.history not in ("auto", "paired", "folded"):
         raise ValueError(f"unknown history strategy {spec.history!r}")
     per_date = (_folded_history if fold else _paired_history)(listed_cells, dates, spec)
-    # Distance weight once per (request, station) with history by the
-    # request's date.  The (date, station) pairs come from each station's
-    # first day (a join of two small tables), then an equi-join on the date
-    # attaches the requests.
-    history_start = listed_cells.groupBy("station").agg(F.min("obs_date").alias("first_day"))
-    date_stations = dates.join(history_start, cutoff("first_day")).select("target_date", "station")
-    places = req.select("request_id", "target_date", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
-    weights = (
-        places.join(date_stations, "target_date")
-        .join(positions, "station")
-        .select(
-            "request_id",
-            "target_date",
-            "station",
-            gaussian_weight(nearest_position_km(spec.swap_axes), spec.h_distance_km).alias("ks"),
-        )
+    # Attach the requests to the sums of their date and weigh each station by
+    # its distance from the request's place.  This reads the sums computed
+    # above, so the readings are scanned once.
+    places = broadcast_if_small(
+        req.select("request_id", "target_date", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
     )
-    ks = F.col("ks")
-    by_hour = (
-        weights.join(per_date, ["target_date", "station"])
-        .groupBy("request_id", "hour")
-        .agg(
-            F.sum("n").alias("n"),
-            F.sum("sv").alias("sv"),
-            F.sum(ks * F.col("n") + F.col("kd_n")).alias("a_w"),
-            F.sum(ks * F.col("sv") + F.col("kd_sv")).alias("a_wv"),
-            F.sum(ks * F.col("kd_n")).alias("m_w"),
-            F.sum(ks * F.col("kd_sv")).alias("m_wv"),
-        )
+    ks = gaussian_weight(nearest_position_km(spec.swap_axes), spec.h_distance_km)
+    weighted = per_date.join(places, "target_date").join(positions, "station").withColumn("ks", ks)
+    by_hour = weighted.groupBy("request_id", "hour").agg(
+        F.sum("n").alias("n"),
+        F.sum("sv").alias("sv"),
+        F.sum(F.col("ks") * F.col("n") + F.col("kd_n")).alias("a_w"),
+        F.sum(F.col("ks") * F.col("sv") + F.col("kd_sv")).alias("a_wv"),
+        F.sum(F.col("ks") * F.col("kd_n")).alias("m_w"),
+        F.sum(F.col("ks") * F.col("kd_sv")).alias("m_wv"),
     )
     kh = gaussian_weight(hour_gap("hour", "target_hour"), spec.h_hours)
     combined = (
