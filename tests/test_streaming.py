@@ -70,3 +70,20 @@ def test_compaction_writes_current_rows(spark, scratch_dir):
     jobs.load_incremental(spark, landing, table, ckpt)
     snap = jobs.compact_keyed_table(spark, table, os.path.join(scratch_dir, "snapshot"))
     assert [(r.value, r.loaded_at) for r in snap.collect()] == [(2.0, _t(3))]
+
+
+def test_watermark_closes_months(spark, scratch_dir):
+    landing, table, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "table", "ckpt"))
+    os.makedirs(landing)
+    warm = 15.0
+    _deliver(spark, [("1", dt.date(2000, 1, 10), "06:00:00", warm, "G", _t(1))], landing, "a")
+    jobs.warm_counts_watermark_stream(spark, landing, table, ckpt, lateness="70 days")
+    _deliver(spark, [("1", dt.date(2000, 4, 10), "06:00:00", warm, "G", _t(2))], landing, "b")
+    jobs.warm_counts_watermark_stream(spark, landing, table, ckpt, lateness="70 days")
+    late = [("2", dt.date(2000, 1, 20), "06:00:00", warm, "G", _t(3)), ("2", dt.date(2000, 2, 20), "06:00:00", warm, "G", _t(3))]
+    _deliver(spark, late, landing, "c")
+    jobs.warm_counts_watermark_stream(spark, landing, table, ckpt, lateness="70 days")
+    got = {(r.year, r.month): r["count"] for r in jobs.read_warm_counts(spark, table).collect()}
+    # Seeing April moves the watermark to 22 January (April 1 minus 70 days): January is closed and
+    # its late row is dropped, February is still open.
+    assert got == {(2000, 1): 1, (2000, 2): 1, (2000, 4): 1}
