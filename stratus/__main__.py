@@ -37,9 +37,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.out is None:
         df.show(args.show, truncate=False)
     elif args.format == "text":
+        from stratus.plans.climate import REPORT_ORDER
         from stratus.sources.text import write_text
 
-        write_text(df, args.out)
+        write_text(REPORT_ORDER.get(args.job, lambda d: d)(df), args.out)
     else:
         df.write.mode("errorifexists").parquet(args.out)
     return 0

@@ -65,6 +65,8 @@ JOBS = {
 # Jobs whose product is a written folder or table; run with an output path.
 WRITERS = {
     "climate_report": "write the seven climate analyses as ;-separated folders",
+    "yearly_extreme_station_text": "write the yearly maxima and minima with their stations as two ;-separated folders",
+    "kernel_forecast_text": "write the sum- and product-kernel predictions as two ;-separated folders in hour order",
     "export_temperature_text": "write the temperature readings as a ;-separated folder",
     "dedupe_temperature_readings": "write the distinct temperature rows as a Parquet table",
     "merge_station_updates": "write the current station dimension as a Parquet table",
@@ -82,6 +84,14 @@ def run_writer(spark, name: str, root: str, out: str):
 
     if name == "climate_report":
         return climate.climate_report(T.temperature(spark, root), T.precipitation(spark, root), T.county_stations(spark, root), out)
+    if name == "yearly_extreme_station_text":
+        return climate.write_yearly_extremes(climate.yearly_extreme_station(T.temperature(spark, root)), out)
+    if name == "kernel_forecast_text":
+        f = kernel.forecast(T.temperature(spark, root), T.stations(spark, root))
+        return (
+            kernel.write_predictions(f, f"{out}/sum", "prediction_sum"),
+            kernel.write_predictions(f, f"{out}/product", "prediction_product"),
+        )
     if name == "export_temperature_text":
         return quality.export_text(T.temperature(spark, root), out)
     if name == "dedupe_temperature_readings":

@@ -117,6 +117,19 @@ FROM e JOIN r ON r.year = e.year AND r.value = e.lo GROUP BY e.year, e.lo
 """
 
 
+def write_yearly_extremes(extremes: DataFrame, out_dir: str, mode: str = "error") -> tuple[str, str]:
+    """Write the maxima and the minima of ``yearly_extreme_station`` as two ``;`` folders.
+
+    Each folder (``max`` and ``min`` under ``out_dir``) holds
+    ``year;station_id;value`` lines ordered by value descending, then year.
+    """
+    paths = []
+    for kind in ("max", "min"):
+        rows = extremes.where(F.col("kind") == kind).select("year", "station_id", "value")
+        paths.append(write_text(by_measure(rows, "value", ["year"]), f"{out_dir.rstrip('/')}/{kind}", mode=mode))
+    return paths[0], paths[1]
+
+
 # --- warm readings per month -----------------------------------------------
 
 def _warm(temperature: DataFrame, threshold: float, years: tuple[int, int]) -> DataFrame:

@@ -45,3 +45,13 @@ def test_approx_warm_stations_within_five_percent(spark, scale):
     assert set(got) == set(exact)
     for k, c in exact.items():
         assert abs(got[k] - c) <= math.ceil(0.05 * c)
+
+
+def test_yearly_extremes_written_as_two_ordered_folders(spark, scratch_dir):
+    root = data_root("sf0.01")
+    ext = C.yearly_extreme_station(tables.temperature(spark, root))
+    hi, lo = C.write_yearly_extremes(ext, os.path.join(scratch_dir, "extremes"))
+    for path, kind in ((hi, "max"), (lo, "min")):
+        back = read_text(spark, path, "year bigint, station_id string, value double").collect()
+        want = sorted(((r.year, r.station_id, r.value) for r in ext.collect() if r.kind == kind), key=lambda t: (-t[2], t[0]))
+        assert [(r.year, r.station_id, r.value) for r in back] == want
