@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_of, observation_epoch_seconds, year_bounds, year_of
-from ..plans.kernel import ForecastSpec, forecast_requests
+from ..plans.kernel import ForecastSpec, forecast_cells, forecast_requests
+from ..session import materialize
 from ..sources.lines import FEEDS, line_reasons
 from ..sources.tables import READINGS_SCHEMA, SCHEMAS
+from ..sources.text import is_complete
 from .sink import last_update_per_key, read_batches, write_batch
 
 READING_KEY = ["station", "obs_date", "obs_time"]
@@ -208,16 +210,27 @@ def forecast_requests_stream(
     spec: ForecastSpec = ForecastSpec(),
     files_per_batch: int | None = 1,
     available_now: bool = True,
+    snapshot: str | None = None,
 ):
     """Answer forecast requests as they arrive, against a fixed snapshot of readings and stations.
 
-    The caller passes the snapshot; pin it (read a fixed table version, or
-    write it once to the shared folder) so every batch sees the same rows.
+    The readings are reduced to forecast cells once and written to
+    ``snapshot`` (or, without it, to the shared work folder): every batch
+    reads that same snapshot instead of scanning the readings again, and a
+    restart that passes the same ``snapshot`` answers from the same rows.
+    The station list is small and read as given; pin its version if it may
+    change.
     """
     stream = _stream(spark, landing, SCHEMAS["forecast_requests"], files_per_batch)
+    if snapshot is None:
+        cells = materialize(forecast_cells(temperature, spec.day_rule), "forecast-cells")
+    else:
+        if not is_complete(spark, snapshot):
+            forecast_cells(temperature, spec.day_rule).write.mode("errorifexists").parquet(snapshot)
+        cells = spark.read.parquet(snapshot)
 
     def handle(batch: DataFrame, batch_id: int):
-        write_batch(forecast_requests(temperature, stations, batch, spec), table, batch_id)
+        write_batch(forecast_requests(temperature, stations, batch, spec, cells=cells), table, batch_id)
 
     return _run(stream, checkpoint, handle, available_now=available_now)
 
