@@ -321,7 +321,12 @@ def spikes(temperature: DataFrame, jump: float = 15.0, within_hours: int = 6) ->
     """Jumps of more than ``jump`` degrees between a station's consecutive instants at most ``within_hours`` apart.
 
     Readings at one instant are merged into their mean first, so the
-    ordered pass runs over instants, not raw rows.
+    ordered pass runs over instants, not raw rows.  The pass is split by
+    station and year, so no task orders a station's whole record: the
+    first instant of a year takes as its predecessor the last instant of
+    the previous calendar year (a small join of one row per station-year).
+    A predecessor further back is more than ``within_hours`` earlier and
+    could not qualify anyway.
     """
     instants = (
         non_null(temperature)
@@ -329,10 +334,22 @@ def spikes(temperature: DataFrame, jump: float = 15.0, within_hours: int = 6) ->
         .groupBy("station", "obs_date", "obs_time")
         .agg(F.avg("value").alias("value"))
         .withColumn("t", observation_epoch_seconds())
+        .withColumn("y", F.year("obs_date"))
     )
-    w = Window.partitionBy("station").orderBy("t")
+    w = Window.partitionBy("station", "y").orderBy("t")
     paired = instants.withColumn("previous_value", F.lag("value").over(w)).withColumn("t_prev", F.lag("t").over(w))
-    return paired.where(
+    year_end = instants.groupBy("station", "y").agg(F.max(F.struct("t", "value")).alias("last")).select(
+        "station", (F.col("y") + 1).alias("y"), F.col("last.t").alias("t_last"), F.col("last.value").alias("v_last")
+    )
+    firsts = (
+        paired.where(F.col("t_prev").isNull())
+        .join(year_end, ["station", "y"], "left")
+        .withColumn("previous_value", F.col("v_last"))
+        .withColumn("t_prev", F.col("t_last"))
+        .drop("t_last", "v_last")
+    )
+    linked = paired.where(F.col("t_prev").isNotNull()).unionByName(firsts)
+    return linked.where(
         F.col("t_prev").isNotNull()
         & (F.col("t") - F.col("t_prev") <= within_hours * 3600)
         & (F.abs(F.col("value") - F.col("previous_value")) > F.lit(jump))

@@ -79,3 +79,20 @@ def test_seasonal_cycle_matches_least_squares(spark, scale):
             assert math.isclose(a, b, rel_tol=1e-6, abs_tol=1e-6)
         assert math.isclose(r.amplitude, math.hypot(coef[1], coef[2]), rel_tol=1e-6, abs_tol=1e-6)
     assert expected == len(got)
+
+
+def test_spike_across_new_year(spark):
+    import datetime as dt
+
+    # Made-up readings: a jump from New Year's Eve to just after midnight, and a slow change.
+    rows = [
+        ("1", dt.date(1999, 12, 31), "22:00:00", -20.0), ("1", dt.date(2000, 1, 1), "01:00:00", -2.0),
+        ("1", dt.date(2000, 1, 1), "09:00:00", 20.0), ("2", dt.date(1998, 12, 31), "23:00:00", -30.0),
+        ("2", dt.date(2000, 1, 1), "00:00:00", 0.0),
+    ]
+    df = spark.createDataFrame(
+        [(s, d, t, v, "G", dt.datetime(2020, 1, 1)) for s, d, t, v in rows],
+        "station string, obs_date date, obs_time string, value double, quality string, loaded_at timestamp",
+    )
+    got = [(r.station, str(r.obs_date), r.obs_time, r.previous_value, r.jump) for r in T.spikes(df).collect()]
+    assert got == [("1", "2000-01-01", "01:00:00", -20.0, 18.0)]
