@@ -2,6 +2,9 @@
 
 On a cluster: ``spark-submit --py-files stratus.zip stratus/__main__.py <job> --root ROOT --out OUT``.
 
+Streaming jobs: ``python -m stratus stream <job> --landing DIR --out DIR --checkpoint DIR
+[--continuous]``; the forecast stream also needs ``--root`` for its readings snapshot.
+
 Runs one named job over the tables under ROOT.  Query jobs write their
 result to OUT (Parquet by default, ``--format text`` for ``;``-separated
 text) or, without OUT, print the first rows.  Writing jobs need OUT.
@@ -18,7 +21,53 @@ from stratus.jobs import JOBS, WRITERS, run_writer
 from stratus.session import configure
 
 
+STREAMS = ("load_incremental", "daily_extremes", "load_volume", "ingest_lines", "forecast_requests", "warm_counts")
+
+
+def stream_main(argv: list[str]) -> int:
+    from stratus.sources import tables
+    from stratus.streaming import jobs
+
+    parser = argparse.ArgumentParser(prog="stratus stream", description=__doc__)
+    parser.add_argument("job", choices=STREAMS)
+    parser.add_argument("--landing", required=True, action="append",
+                        help="landing folder; for load_volume give feed=folder, once per feed")
+    parser.add_argument("--out", required=True, help="table folder the stream commits to")
+    parser.add_argument("--checkpoint", required=True, help="checkpoint folder of the stream")
+    parser.add_argument("--root", help="folder of the readings snapshot (forecast_requests)")
+    parser.add_argument("--files-per-batch", type=int, default=None)
+    parser.add_argument("--continuous", action="store_true", help="keep running instead of stopping when caught up")
+    args = parser.parse_args(argv)
+    spark = configure(SparkSession.builder.appName(f"stratus-stream-{args.job}").getOrCreate())
+    common = dict(files_per_batch=args.files_per_batch, available_now=not args.continuous)
+    landing = args.landing[0]
+    if args.job == "load_incremental":
+        q = jobs.load_incremental(spark, landing, args.out, args.checkpoint, **common)
+    elif args.job == "daily_extremes":
+        q = jobs.daily_extremes_stream(spark, landing, args.out, args.checkpoint, **common)
+    elif args.job == "load_volume":
+        feeds = dict(item.split("=", 1) for item in args.landing)
+        q = jobs.load_volume_stream(spark, feeds, args.out, args.checkpoint, **common)
+    elif args.job == "ingest_lines":
+        q = jobs.ingest_lines_stream(spark, landing, args.out, args.checkpoint, **common)
+    elif args.job == "forecast_requests":
+        if not args.root:
+            parser.error("forecast_requests needs --root")
+        q = jobs.forecast_requests_stream(
+            spark, landing, tables.temperature(spark, args.root), tables.stations(spark, args.root),
+            args.out, args.checkpoint, snapshot=f"{args.checkpoint.rstrip('/')}/cells", **common,
+        )
+    else:
+        q = jobs.warm_counts_watermark_stream(spark, landing, args.out, args.checkpoint, **common)
+    if args.continuous:
+        q.awaitTermination()
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
+    argv = sys.argv[1:] if argv is None else argv
+    if argv and argv[0] == "stream":
+        return stream_main(argv[1:])
     parser = argparse.ArgumentParser(prog="stratus", description=__doc__)
     parser.add_argument("job", choices=sorted([*JOBS, *WRITERS]))
     parser.add_argument("--root", required=True, help="folder holding <table>.parquet files")
