@@ -322,11 +322,11 @@ def spikes(temperature: DataFrame, jump: float = 15.0, within_hours: int = 6) ->
 
     Readings at one instant are merged into their mean first, so the
     ordered pass runs over instants, not raw rows.  The pass is split by
-    station and year, so no task orders a station's whole record: the
-    first instant of a year takes as its predecessor the last instant of
-    the previous calendar year (a small join of one row per station-year).
-    A predecessor further back is more than ``within_hours`` earlier and
-    could not qualify anyway.
+    station and year, so no task orders a station's whole record.  The
+    instants of a year's last ``within_hours`` are also copied into the
+    next year's partition (flagged, never reported), so the first instant
+    of a year still sees its predecessor whenever that predecessor is close
+    enough to matter; one that is further back could not qualify anyway.
     """
     instants = (
         non_null(temperature)
@@ -336,20 +336,17 @@ def spikes(temperature: DataFrame, jump: float = 15.0, within_hours: int = 6) ->
         .withColumn("t", observation_epoch_seconds())
         .withColumn("y", F.year("obs_date"))
     )
+    next_year_start = F.unix_date(F.make_date(F.col("y") + 1, F.lit(1), F.lit(1))).cast("long") * 86400
+    tail = instants.where(F.col("t") >= next_year_start - within_hours * 3600)
+    carried = tail.withColumn("y", F.col("y") + 1).withColumn("carried", F.lit(True))
+    rows = instants.withColumn("carried", F.lit(False)).unionByName(carried)
     w = Window.partitionBy("station", "y").orderBy("t")
-    paired = instants.withColumn("previous_value", F.lag("value").over(w)).withColumn("t_prev", F.lag("t").over(w))
-    year_end = instants.groupBy("station", "y").agg(F.max(F.struct("t", "value")).alias("last")).select(
-        "station", (F.col("y") + 1).alias("y"), F.col("last.t").alias("t_last"), F.col("last.value").alias("v_last")
+    paired = (
+        rows.withColumn("previous_value", F.lag("value").over(w))
+        .withColumn("t_prev", F.lag("t").over(w))
+        .where(~F.col("carried"))
     )
-    firsts = (
-        paired.where(F.col("t_prev").isNull())
-        .join(year_end, ["station", "y"], "left")
-        .withColumn("previous_value", F.col("v_last"))
-        .withColumn("t_prev", F.col("t_last"))
-        .drop("t_last", "v_last")
-    )
-    linked = paired.where(F.col("t_prev").isNotNull()).unionByName(firsts)
-    return linked.where(
+    return paired.where(
         F.col("t_prev").isNotNull()
         & (F.col("t") - F.col("t_prev") <= within_hours * 3600)
         & (F.abs(F.col("value") - F.col("previous_value")) > F.lit(jump))
