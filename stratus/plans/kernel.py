@@ -52,6 +52,9 @@ DEFAULT_HOURS = (0, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4)
 # With at most this many distinct request dates, pairing every date with the
 # whole history is cheaper than building period prefix sums.
 FOLD_ABOVE_DATES = 64
+# Distinct request dates are bounded by the calendar; above this many they
+# are not broadcast.
+MAX_BROADCAST_DATES = 200_000
 
 
 @dataclass(frozen=True)
@@ -122,10 +125,13 @@ def forecast_requests(
     # of listed stations are summed per distinct date, not per request.
     positions = station_positions(stations)
     listed_cells = cells.join(positions.select("station"), "station", "left_semi")
-    dates = broadcast_if_small(req.select("target_date").distinct())
-    fold = spec.history == "folded" or (spec.history == "auto" and dates.count() > FOLD_ABOVE_DATES)
     if spec.history not in ("auto", "paired", "folded"):
         raise ValueError(f"unknown history strategy {spec.history!r}")
+    distinct_dates = req.select("target_date").distinct()
+    # One bounded count decides both the broadcast of the dates and the strategy.
+    n_dates = distinct_dates.limit(MAX_BROADCAST_DATES + 1).count()
+    dates = F.broadcast(distinct_dates) if n_dates <= MAX_BROADCAST_DATES else distinct_dates
+    fold = spec.history == "folded" or (spec.history == "auto" and n_dates > FOLD_ABOVE_DATES)
     per_date = (_folded_history if fold else _paired_history)(listed_cells, dates, spec)
     # Attach the requests to the sums of their date and weigh each station by
     # its distance from the request's place.  This reads the sums computed
