@@ -21,7 +21,7 @@ def test_no_imports_outside_the_package():
     assert files
     for path in files:
         for name in _imports(path):
-            assert not name.split(".")[0] in FORBIDDEN, f"{path} imports {name}"
+            assert name.split(".")[0] not in FORBIDDEN, f"{path} imports {name}"
 
 
 def test_every_job_module_imports():
