@@ -122,3 +122,15 @@ def test_text_sink_round_trip(spark, scratch_dir, record):
     assert [(r.year, r.yearlymax) for r in back] == [(2014, 30.1), (2013, 15.0), (1950, 11.0)]
     with pytest.raises(FileExistsError):
         write_text(C.yearly_max(t), out)
+
+
+def test_station_readers_drop_odd_lines(spark, scratch_dir):
+    # Made-up station lists with a header, a decimal comma, too few fields and an empty name.
+    stations_text = "Id;Namn;Hojd;Latitud;Longitud\n7;Alpha;2.0;58,1;15.0\n8;;2.0;58.2;15.1\n9;Gamma;2.0\n"
+    region_text = "Id;Namn\n10; North \n11\n"
+    s = read_stations(spark, _write(scratch_dir, "st", stations_text), on_error="drop").collect()
+    assert [(r.station, r.name, r.latitude, r.longitude) for r in s] == [("8", None, 58.2, 15.1)]
+    r = read_region_stations(spark, _write(scratch_dir, "rg", region_text), on_error="drop").collect()
+    assert [(x.station, x.name) for x in r] == [("10", "North")]
+    with pytest.raises(ValueError):
+        read_stations(spark, _write(scratch_dir, "st2", stations_text))
