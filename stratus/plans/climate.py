@@ -18,6 +18,7 @@ from ..session import work_folder
 from ..sources import tables
 from ..sources.text import count_lines, is_complete, write_text
 
+# Default inclusive year ranges of the analyses, and the warm-reading threshold (°C).
 YEARS = (1950, 2014)
 MONTHLY_TEMPERATURE_YEARS = (1960, 2014)
 REGIONAL_YEARS = (1993, 2016)
