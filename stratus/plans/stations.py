@@ -147,7 +147,12 @@ def pair_correlation(
         .groupBy("station_a", "station_b")
         .agg(F.min("distance_km").alias("distance_km"))
     )
-    daily = non_null(temperature).groupBy("station", "obs_date").agg(F.avg("value").alias("m"))
+    # Only stations that belong to some close pair take part in the large join.
+    paired_ids = pairs.select(F.col("station_a").alias("station")).unionByName(
+        pairs.select(F.col("station_b").alias("station"))
+    )
+    readings = non_null(temperature).join(paired_ids, "station", "left_semi")
+    daily = readings.groupBy("station", "obs_date").agg(F.avg("value").alias("m"))
     a = daily.select(F.col("station").alias("station_a"), "obs_date", F.col("m").alias("x"))
     b = daily.select(F.col("station").alias("station_b"), "obs_date", F.col("m").alias("y"))
     joined = pairs.join(a, "station_a").join(b, ["station_b", "obs_date"])
