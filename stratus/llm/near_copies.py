@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from .arrays import summed
 from .components import components
 from .words import chunks, coded, ragged, words_of
 
 SKETCH_BITS = 20
-SLICE = 1 << 16
 BLOCK_SHINGLES = 2_000_000
 FACTORS = (np.uint64(0x9E3779B97F4A7C15) ** np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -60,21 +60,11 @@ def _sketch(docs: DataFrame, words_each: int) -> np.ndarray:
     def count(batches):
         slots = np.zeros(1 << SKETCH_BITS, np.int64)
         for batch in chunks(batches, "text"):
-            found = list(shingle_sets(batch.column("text"), words_each))
-            slots += np.bincount((np.concatenate(found) & np.uint64(len(slots) - 1)).astype(np.int64), minlength=len(slots))
-        parts = [(k, slots[k * SLICE : (k + 1) * SLICE]) for k in range(len(slots) // SLICE)]
-        parts = [(k, v.astype(np.min_scalar_type(int(v.max())))) for k, v in parts if v.any()]
-        yield pa.RecordBatch.from_pydict({"part": pa.array([k for k, _ in parts], pa.int32()), "width": pa.array([v.itemsize for _, v in parts], pa.int32()), "slots": pa.array([v.tobytes() for _, v in parts], pa.binary())})
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(s, f"u{w}").astype(np.int64) for w, s in zip(table["width"].to_pylist(), table["slots"].to_pylist(), strict=True))
-        return pa.table({"part": table["part"].slice(0, 1), "slots": pa.array([total.tobytes()], pa.binary())})
-
-    sums = docs.select("text").mapInArrow(count, "part int, width int, slots binary").groupBy("part").applyInArrow(add, "part int, slots binary")
-    sketch = np.zeros(1 << SKETCH_BITS, np.int64)
-    for row in sums.collect():
-        sketch[row.part * SLICE : (row.part + 1) * SLICE] = np.frombuffer(row.slots, np.int64)
-    return sketch
+            found = np.concatenate(list(shingle_sets(batch.column("text"), words_each)))
+            slots += np.bincount((found & np.uint64(len(slots) - 1)).astype(np.int64), minlength=len(slots))
+        return slots
+
+    return summed(docs.select("text"), count, 1 << SKETCH_BITS)
 
 
 def _signatures(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
