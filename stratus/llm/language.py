@@ -24,6 +24,8 @@ LANGUAGES = ("de", "en", "es", "fr")
 SLOTS = 1 << 15
 # Neighbouring triples repeat each other's evidence, so each counts for a third.
 TRIPLE_WEIGHT = 1 / 3
+# Triples take about 50 bytes of memory for each byte of text.
+CHUNK_BYTES = 1 << 20
 DECLARED_RIGHT = 0.9
 SMOOTHING = 20.0
 
@@ -46,7 +48,7 @@ def _likelihoods(docs: DataFrame, languages: tuple[str, ...]) -> np.ndarray:
 
     def count(batches):
         total = np.zeros(len(languages) * SLOTS, np.int64)
-        for batch in chunks(batches, "_text"):
+        for batch in chunks(batches, "_text", CHUNK_BYTES):
             kind = pc.fill_null(pc.index_in(batch.column("_declared"), value_set=pa.array(languages)), -1).to_numpy(zero_copy_only=False)
             text, slot = _triples(batch.column("_text"))
             known = kind[text] >= 0
@@ -76,7 +78,7 @@ def identify(docs: DataFrame, text: Column, declared: Column, host: Column, lang
     @F.arrow_udf(ArrayType(DoubleType()))
     def weigh(texts: pa.Array) -> pa.Array:
         sums = []
-        for batch in chunks([pa.RecordBatch.from_arrays([texts], names=["text"])], "text"):
+        for batch in chunks([pa.RecordBatch.from_arrays([texts], names=["text"])], "text", CHUNK_BYTES):
             owner, slot = _triples(batch.column("text"))
             by_language = np.stack([np.bincount(owner, row[slot], batch.num_rows) for row in table.value], axis=1) * TRIPLE_WEIGHT
             by_language[np.bincount(owner, minlength=batch.num_rows) == 0] = np.nan
