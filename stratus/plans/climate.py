@@ -16,7 +16,7 @@ from ..operators.aggregates import non_null, stations_by_key
 from ..operators.relational import by_keys_desc, by_measure, only_stations, within
 from ..session import work_folder
 from ..sources import tables
-from ..sources.text import count_lines, is_complete, write_text
+from ..sources.text import count_lines, is_complete, read_text, save_text, write_text
 
 # Default inclusive year ranges of the analyses, and the warm-reading threshold (°C).
 YEARS = (1950, 2014)
@@ -391,24 +391,34 @@ def climate_report(
 
 # --- runners ---------------------------------------------------------------------
 
+def _saved(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
+    """Write an analysis as an ordered text folder in the shared work area and return its rows."""
+    return save_text(REPORT_ORDER[name](df), work_folder(spark, name))
+
+
 def run_yearly_max_temperature(spark: SparkSession, root: str) -> DataFrame:
-    return yearly_max(tables.temperature(spark, root))
+    return _saved(spark, "yearly_max_temperature", yearly_max(tables.temperature(spark, root)))
 
 
 def run_yearly_min_temperature(spark: SparkSession, root: str) -> DataFrame:
-    return yearly_min(tables.temperature(spark, root))
+    return _saved(spark, "yearly_min_temperature", yearly_min(tables.temperature(spark, root)))
 
 
 def run_yearly_extreme_station(spark: SparkSession, root: str) -> DataFrame:
-    return yearly_extreme_station(tables.temperature(spark, root))
+    """Write the maxima and the minima as two ordered text folders and return the rows of both."""
+    extremes = yearly_extreme_station(tables.temperature(spark, root))
+    schema = extremes.select("year", "station_id", "value").schema
+    folders = write_yearly_extremes(extremes, work_folder(spark, "yearly_extreme_station"))
+    high, low = (read_text(spark, f, schema).withColumn("kind", F.lit(k)).select(*extremes.columns) for f, k in zip(folders, ("max", "min"), strict=True))
+    return high.unionByName(low)
 
 
 def run_monthly_warm_readings(spark: SparkSession, root: str) -> DataFrame:
-    return warm_readings(tables.temperature(spark, root))
+    return _saved(spark, "monthly_warm_readings", warm_readings(tables.temperature(spark, root)))
 
 
 def run_monthly_warm_stations(spark: SparkSession, root: str) -> DataFrame:
-    return warm_stations(tables.temperature(spark, root))
+    return _saved(spark, "monthly_warm_stations", warm_stations(tables.temperature(spark, root)))
 
 
 def run_approx_monthly_warm_stations(spark: SparkSession, root: str) -> DataFrame:
@@ -420,7 +430,7 @@ def run_top20_warm_months(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_monthly_station_temperature(spark: SparkSession, root: str) -> DataFrame:
-    return monthly_mean_temperature(tables.temperature(spark, root))
+    return _saved(spark, "monthly_station_temperature", monthly_mean_temperature(tables.temperature(spark, root)))
 
 
 def run_monthly_station_temperature_observed(spark: SparkSession, root: str) -> DataFrame:
@@ -428,11 +438,11 @@ def run_monthly_station_temperature_observed(spark: SparkSession, root: str) ->
 
 
 def run_warm_wet_stations(spark: SparkSession, root: str) -> DataFrame:
-    return warm_wet_stations(tables.temperature(spark, root), tables.precipitation(spark, root))
+    return _saved(spark, "warm_wet_stations", warm_wet_stations(tables.temperature(spark, root), tables.precipitation(spark, root)))
 
 
 def run_regional_monthly_precipitation(spark: SparkSession, root: str) -> DataFrame:
-    return regional_precipitation(tables.precipitation(spark, root), tables.county_stations(spark, root))
+    return _saved(spark, "regional_monthly_precipitation", regional_precipitation(tables.precipitation(spark, root), tables.county_stations(spark, root)))
 
 
 def run_climate_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:

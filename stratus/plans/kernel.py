@@ -30,16 +30,17 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import hour_of
 from ..functions.geo import haversine_km
 from ..functions.kernel import day_gap, gaussian_weight, hour_gap
 from ..operators.aggregates import non_null
-from ..operators.relational import broadcast_if_small, exclude_days
+from ..operators.relational import broadcast_if_small, exclude_days, up_to
 from ..sources import tables
-from ..sources.text import write_text
+from ..session import materialize, work_folder
+from ..sources.text import read_text, write_text
 
 # Default forecast: place, day, bandwidths (distance in km, days, hours) and
 # the hours to predict, in output order.
@@ -49,9 +50,6 @@ DEFAULT_DATE = "2014-07-10"
 DEFAULT_BANDWIDTHS = (500000.0, 100.0, 5.0)
 DEFAULT_HOURS = (0, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4)
 
-# With at most this many distinct request dates, pairing every date with the
-# whole history is cheaper than building period prefix sums.
-FOLD_ABOVE_DATES = 64
 # Distinct request dates are bounded by the calendar; above this many they
 # are not broadcast.
 MAX_BROADCAST_DATES = 200_000
@@ -63,11 +61,7 @@ class ForecastSpec:
 
     ``swap_axes=True`` computes station distances with each point's latitude
     and longitude exchanged, the default convention of this forecast;
-    ``False`` uses true geographic distance.  ``history`` picks how readings
-    are summed per request date: ``"paired"`` pairs the cells with each
-    date, ``"folded"`` folds history into day-of-year classes with prefix
-    sums over 365-day periods, ``"auto"`` folds when there are more than
-    ``FOLD_ABOVE_DATES`` distinct dates.
+    ``False`` uses true geographic distance.
     """
 
     h_distance_km: float = DEFAULT_BANDWIDTHS[0]
@@ -77,7 +71,6 @@ class ForecastSpec:
     day_rule: str = "february_and_29th"
     inclusive: bool = True
     circular_days: bool = False
-    history: str = "auto"
 
 
 def forecast_cells(temperature: DataFrame, day_rule: str = "february_and_29th") -> DataFrame:
@@ -125,14 +118,8 @@ def forecast_requests(
     # of listed stations are summed per distinct date, not per request.
     positions = station_positions(stations)
     listed_cells = cells.join(positions.select("station"), "station", "left_semi")
-    if spec.history not in ("auto", "paired", "folded"):
-        raise ValueError(f"unknown history strategy {spec.history!r}")
     distinct_dates = req.select("target_date").distinct()
-    # One bounded count decides both the broadcast of the dates and the strategy.
-    n_dates = distinct_dates.limit(MAX_BROADCAST_DATES + 1).count()
-    dates = F.broadcast(distinct_dates) if n_dates <= MAX_BROADCAST_DATES else distinct_dates
-    fold = spec.history == "folded" or (spec.history == "auto" and n_dates > FOLD_ABOVE_DATES)
-    per_date = (_folded_history if fold else _paired_history)(listed_cells, dates, spec)
+    per_date = _history_per_date(listed_cells, broadcast_if_small(distinct_dates, MAX_BROADCAST_DATES), spec)
     # Attach the requests to the sums of their date and weigh each station by
     # its distance from the request's place.  This reads the sums computed
     # above, so the readings are scanned once.
@@ -141,6 +128,11 @@ def forecast_requests(
     )
     ks = gaussian_weight(nearest_position_km(spec.swap_axes), spec.h_distance_km)
     weighted = per_date.join(places, "target_date").join(positions, "station").withColumn("ks", ks)
+    return _predictions(weighted, targets, spec)
+
+
+def _predictions(weighted: DataFrame, targets: DataFrame, spec: ForecastSpec) -> DataFrame:
+    """Both predictions for each target hour, from sums by request, station and observed hour."""
     by_hour = weighted.groupBy("request_id", "hour").agg(
         F.sum("n").alias("n"),
         F.sum("sv").alias("sv"),
@@ -187,20 +179,14 @@ def _history_sums(rows: DataFrame, kd) -> DataFrame:
     )
 
 
-def _paired_history(cells: DataFrame, dates: DataFrame, spec: ForecastSpec) -> DataFrame:
-    """Per (date, station, observed hour) sums, pairing the cells with each date they precede."""
-    cutoff = F.col("obs_date") <= F.col("target_date") if spec.inclusive else F.col("obs_date") < F.col("target_date")
-    return _history_sums(cells.join(dates, cutoff), _day_weight(day_gap("obs_date", "target_date"), spec))
-
-
-def _folded_history(cells: DataFrame, dates: DataFrame, spec: ForecastSpec) -> DataFrame:
-    """The same sums, with history folded by day-of-year class.
+def _history_per_date(cells: DataFrame, dates: DataFrame, spec: ForecastSpec) -> DataFrame:
+    """Sums per (date, station, observed hour), with history folded by day-of-year class.
 
     Write epoch days as e = 365 p + c (0 <= c < 365).  For a reading on or
     before the date T = 365 P + C, the day gap (T - e) mod 365 equals
     (C - c) mod 365, and "on or before" means p < P, or p = P and c <= C.
-    So the cells are summed once per needed period P over all earlier
-    periods (prefix sums keyed by station, hour and class), each date reads
+    So the cells are summed over all periods before P (running sums keyed
+    by station, hour and class), each date reads
     the prefix of its own period (an equi-join on P) plus the cells of its
     current period up to its class.  Per date this costs stations x 24 x
     365 cells at most, whatever the length of the history.
@@ -213,12 +199,15 @@ def _folded_history(cells: DataFrame, dates: DataFrame, spec: ForecastSpec) -> D
     keyed = dates.select(
         "target_date", F.pmod(te, F.lit(365)).alias("target_class"), F.floor(te / 365).alias("target_period")
     )
-    periods = broadcast_if_small(keyed.select("target_period").distinct())
-    prefix = (
-        folded.join(periods, F.col("obs_period") < F.col("target_period"))
-        .groupBy("target_period", "station", "hour", "obs_class")
-        .agg(F.sum("n").alias("n"), F.sum("sv").alias("sv"))
-    )
+    # A running sum holds from the period after its last cell up to the next cell's period.
+    last = keyed.agg(F.max("target_period")).first()[0]
+    by_period = Window.partitionBy("station", "hour", "obs_class").orderBy("obs_period")
+    until = F.least(F.coalesce(F.lead("obs_period").over(by_period), F.lit(last)), F.lit(last))
+    running = folded.select(
+        "station", "hour", "obs_class", "obs_period", until.alias("until"),
+        F.sum("n").over(by_period).alias("n"), F.sum("sv").over(by_period).alias("sv"),
+    ).where("obs_period < until")
+    prefix = running.withColumn("target_period", F.explode(F.sequence(F.col("obs_period") + 1, "until"))).drop("obs_period", "until")
     columns = ["target_date", "target_class", "station", "hour", "obs_class", "n", "sv"]
     earlier = broadcast_if_small(keyed).join(prefix, "target_period").select(*columns)
     same_class = (
@@ -281,8 +270,16 @@ def forecast(
     prediction_product.
     """
     spark = temperature.sparkSession
-    req = single_request(spark, latitude, longitude, date, hours)
-    preds = forecast_requests(temperature, stations, req, spec).drop("request_id")
+    day = date if isinstance(date, _dt.date) else _dt.date.fromisoformat(date)
+    # With one date, the day weight is an expression and the readings are summed to stations and hours at once.
+    rows = exclude_days(up_to(non_null(temperature).where(F.col("obs_time").isNotNull()), day, spec.inclusive), spec.day_rule)
+    kd = _day_weight(day_gap("obs_date", "target_date"), spec)
+    rows = rows.withColumn("hour", hour_of()).where(F.col("hour").isNotNull()).withColumn("target_date", F.lit(day))
+    sums = _history_sums(rows.withColumn("n", F.lit(1.0)).withColumnRenamed("value", "sv"), kd)
+    place = {"request_id": F.lit(0).cast("bigint"), "q_lat": F.lit(float(latitude)), "q_lon": F.lit(float(longitude))}
+    located = station_positions(stations).withColumns(place).withColumn("ks", gaussian_weight(nearest_position_km(spec.swap_axes), spec.h_distance_km))
+    targets = single_request(spark, latitude, longitude, date, hours).select("request_id", F.explode(F.array_distinct("target_hours")).alias("target_hour"))
+    preds = _predictions(sums.join(located, "station"), targets.where(F.col("target_hour").between(0, 23)), spec).drop("request_id")
     order = spark.range(1).select(
         F.posexplode(F.array(*[F.lit(int(h)) for h in hours])).alias("ordinal", "target_hour")
     ).dropDuplicates(["target_hour"])
@@ -304,14 +301,18 @@ def _single(spark: SparkSession, root: str, spec: ForecastSpec) -> DataFrame:
 # --- runners -----------------------------------------------------------------------------------
 
 
+def _saved(spark: SparkSession, predictions: DataFrame, column: str) -> DataFrame:
+    """Write one kind of prediction as a text folder in hour order and return its lines."""
+    folder = write_predictions(predictions, work_folder(spark, column), column)
+    return read_text(spark, folder, "target_hour int, prediction double")
+
+
 def run_kernel_forecast_sum(spark: SparkSession, root: str) -> DataFrame:
-    f = _single(spark, root, ForecastSpec())
-    return f.orderBy("ordinal").select("target_hour", F.col("prediction_sum").alias("prediction"))
+    return _saved(spark, _single(spark, root, ForecastSpec()), "prediction_sum")
 
 
 def run_kernel_forecast_product(spark: SparkSession, root: str) -> DataFrame:
-    f = _single(spark, root, ForecastSpec())
-    return f.orderBy("ordinal").select("target_hour", F.col("prediction_product").alias("prediction"))
+    return _saved(spark, _single(spark, root, ForecastSpec()), "prediction_product")
 
 
 CORRECTED_SPEC = replace(ForecastSpec(), swap_axes=False, h_distance_km=500.0)
@@ -323,9 +324,11 @@ def run_kernel_forecast_corrected(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_kernel_forecast_requests(spark: SparkSession, root: str) -> DataFrame:
-    return forecast_requests(
+    """Write the predictions of all stored requests to a table, one row per request and hour, and return it."""
+    answers = forecast_requests(
         tables.temperature(spark, root), tables.stations(spark, root), tables.forecast_requests(spark, root)
     )
+    return materialize(answers, "forecast-requests")
 
 
 # --- SQL statements of the same forecasts ----------------------------------------------------------

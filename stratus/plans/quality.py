@@ -60,15 +60,15 @@ GROUP BY 1, 2, 3 HAVING count(DISTINCT value) > 1
 
 
 def late_arrivals(readings: DataFrame, late_days: int = 7) -> DataFrame:
-    """Rows loaded more than ``late_days`` after observation, per station and year."""
-    delay = F.unix_seconds("loaded_at") - observation_epoch_seconds()
+    """Rows loaded more than ``late_days`` after observation, to the microsecond, per station and year."""
+    delay = F.unix_micros("loaded_at") - observation_epoch_seconds() * 1_000_000
     return (
         readings.withColumn("delay", delay)
         .groupBy("station", year_of().alias("year"))
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count(F.when(F.col("delay") > late_days * 86400, 1)).alias("late_rows"),
-            F.floor(F.max("delay") / 86400).cast("bigint").alias("max_delay_days"),
+            F.count(F.when(F.col("delay") > late_days * 86_400_000_000, 1)).alias("late_rows"),
+            F.floor(F.max("delay") / 86_400_000_000).cast("bigint").alias("max_delay_days"),
         )
     )
 

@@ -147,6 +147,8 @@ def pair_correlation(
         .groupBy("station_a", "station_b")
         .agg(F.min("distance_km").alias("distance_km"))
     )
+    # The pair list is needed twice: to pick the readings and to pair them.
+    pairs = materialize(pairs, "close-pairs")
     # Only stations that belong to some close pair take part in the large join.
     paired_ids = pairs.select(F.col("station_a").alias("station")).unionByName(
         pairs.select(F.col("station_b").alias("station"))
@@ -160,12 +162,15 @@ def pair_correlation(
         joined.groupBy("station_a", "station_b", "distance_km")
         .agg(
             F.count(F.lit(1)).alias("n_days"),
-            F.corr("x", "y").alias("correlation"),
+            F.covar_pop("x", "y").alias("covariance"),
             F.var_pop("x").alias("vx"),
             F.var_pop("y").alias("vy"),
         )
         .where((F.col("n_days") >= min_days) & (F.col("vx") > 0) & (F.col("vy") > 0))
-        .select("station_a", "station_b", "distance_km", "n_days", "correlation")
+        .select(
+            "station_a", "station_b", "distance_km", "n_days",
+            F.try_divide("covariance", F.sqrt(F.col("vx") * F.col("vy"))).alias("correlation"),
+        )
     )
 
 

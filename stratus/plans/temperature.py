@@ -385,7 +385,7 @@ def annual_trend(temperature: DataFrame, min_years: int = 10) -> DataFrame:
             F.count(F.lit(1)).alias("n_years"),
             F.min("year").alias("first_year"),
             F.max("year").alias("last_year"),
-            (F.covar_pop("x", "y") / F.var_pop("x") * 10).alias("slope_per_decade"),
+            (F.try_divide(F.covar_pop("x", "y"), F.var_pop("x")) * 10).alias("slope_per_decade"),
         )
         .where(F.col("n_years") >= min_years)
     )

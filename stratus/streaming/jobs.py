@@ -129,12 +129,12 @@ def load_volume_stream(
     parts = []
     for feed, path in landings.items():
         s = _stream(spark, path, READINGS_SCHEMA, files_per_batch)
-        delay = F.unix_seconds("loaded_at") - observation_epoch_seconds()
+        delay = F.unix_micros("loaded_at") - observation_epoch_seconds() * 1_000_000
         parts.append(
             s.select(
                 F.lit(feed).alias("feed"),
                 F.date_from_unix_date(F.floor(F.unix_seconds("loaded_at") / 86400).cast("int")).alias("load_date"),
-                (delay > late_days * 86400).alias("late"),
+                (delay > late_days * 86_400_000_000).alias("late"),
             )
         )
     rows = parts[0]

@@ -24,9 +24,14 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> bool:
     df.write.mode("errorifexists").parquet(staging)
     fs, jstaging = hadoop_path(spark, staging)
     _, jtarget = hadoop_path(spark, target)
-    if fs.exists(jtarget):
+    if is_complete(spark, target):
         # An earlier attempt committed meanwhile; keep it and leave the new copy hidden.
         return False
+    if fs.exists(jtarget):
+        # A rename that stopped half-way left a part of the batch; hide it from readers.
+        _, aside = hadoop_path(spark, f"{table_path.rstrip('/')}/_incomplete-{batch_id}-{uuid.uuid4().hex[:12]}")
+        if not fs.rename(jtarget, aside):
+            raise IOError(f"could not move the incomplete {target} aside")
     if not fs.rename(jstaging, jtarget):
         raise IOError(f"could not commit batch {batch_id} to {target}")
     return True

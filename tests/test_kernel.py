@@ -126,14 +126,12 @@ def test_requests_repeated_and_invalid_hours(spark):
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
-@pytest.mark.parametrize("history", ["paired", "folded"])
-def test_requests_history_strategies_match_sql(spark, scale, history):
+def test_requests_match_sql(spark, scale):
     from stratus.sources import tables
 
     root = data_root(scale)
-    spec = K.ForecastSpec(history=history)
     df = K.forecast_requests(
-        tables.temperature(spark, root), tables.stations(spark, root), tables.forecast_requests(spark, root), spec
+        tables.temperature(spark, root), tables.stations(spark, root), tables.forecast_requests(spark, root)
     )
     assert_same_rows(df, duck(root), K.KERNEL_FORECAST_REQUESTS_SQL)
 
@@ -142,20 +140,21 @@ def test_requests_history_strategies_match_sql(spark, scale, history):
     "options",
     [{}, {"inclusive": False}, {"circular_days": True}, {"day_rule": "leap_day"}, {"h_distance_km": 500.0, "swap_axes": False}],
 )
-def test_folded_equals_paired_on_fixture(spark, options):
+def test_requests_equal_single_forecasts(spark, options):
     temp, st = _small(spark)
     req = spark.createDataFrame(
         [(1, 55.9, 12.7166, dt.date(2014, 7, 10), [0, 4, 14]), (2, 60.0, 15.0, dt.date(1950, 1, 2), [6, 12]),
          (3, 59.0, 18.0, dt.date(2014, 7, 11), [23]), (4, 50.0, 10.0, dt.date(1949, 12, 31), [12])],
         "request_id bigint, latitude double, longitude double, target_date date, target_hours array<int>",
     )
-    runs = {}
-    for history in ("paired", "folded"):
-        spec = K.ForecastSpec(history=history, **options)
-        runs[history] = {(r.request_id, r.target_hour): r for r in K.forecast_requests(temp, st, req, spec).collect()}
-    assert runs["paired"].keys() == runs["folded"].keys()
-    for key, a in runs["paired"].items():
-        b = runs["folded"][key]
+    spec = K.ForecastSpec(**options)
+    together = {(r.request_id, r.target_hour): r for r in K.forecast_requests(temp, st, req, spec).collect()}
+    alone = {}
+    for q in req.collect():
+        rows = K.forecast(temp, st, q.latitude, q.longitude, q.target_date, q.target_hours, spec).collect()
+        alone |= {(q.request_id, r.target_hour): r for r in rows}
+    assert together.keys() == alone.keys()
+    for key, a in together.items():
         for col in ("prediction_sum", "prediction_product"):
-            x, y = a[col], b[col]
+            x, y = a[col], alone[key][col]
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-12), (key, col, x, y)

@@ -7,6 +7,7 @@ import re
 import pytest
 
 from stratus.plans import climate, kernel, precipitation, quality, stations, temperature
+from stratus.sources import tables
 from tests.conftest import data_root
 
 BATCH_JOBS = [
@@ -41,7 +42,7 @@ def test_no_python_evaluation(spark, job):
 
 
 def test_year_bounds_reach_the_scan(spark):
-    df = climate.run_yearly_max_temperature(spark, data_root("sf0.001"))
+    df = climate.yearly_max(tables.temperature(spark, data_root("sf0.001")))
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
         df.explain("formatted")
@@ -53,5 +54,6 @@ def test_year_bounds_reach_the_scan(spark):
 
 
 def test_forecast_scans_readings_once(spark):
-    plan = _plan(kernel.run_kernel_forecast_sum(spark, data_root("sf0.001")))
+    root = data_root("sf0.001")
+    plan = _plan(kernel.forecast(tables.temperature(spark, root), tables.stations(spark, root)))
     assert len(re.findall(r"FileScan parquet[^\n]*temperature_readings", plan)) == 1
