@@ -26,7 +26,7 @@ from .arrays import summed
 from .components import components
 from .words import chunks, coded, ragged, words_of
 
-SKETCH_BITS = 20
+SKETCH_BITS = 23
 BLOCK_SHINGLES = 2_000_000
 FACTORS = (np.uint64(0x9E3779B97F4A7C15) ** np.arange(1, 65, dtype=np.uint64)) | np.uint64(1)
 
@@ -58,10 +58,10 @@ def _sketch(docs: DataFrame, words_each: int) -> np.ndarray:
     """How many documents have a shingle of each hash slot: one fixed-size array, whatever the corpus."""
 
     def count(batches):
-        slots = np.zeros(1 << SKETCH_BITS, np.int64)
+        slots = np.zeros(1 << SKETCH_BITS, np.int32)
         for batch in chunks(batches, "text"):
             found = np.concatenate(list(shingle_sets(batch.column("text"), words_each)))
-            slots += np.bincount((found & np.uint64(len(slots) - 1)).astype(np.int64), minlength=len(slots))
+            np.add.at(slots, (found & np.uint64(len(slots) - 1)).astype(np.int64), 1)
         return slots
 
     return summed(docs.select("text"), count, 1 << SKETCH_BITS)
@@ -69,7 +69,7 @@ def _sketch(docs: DataFrame, words_each: int) -> np.ndarray:
 
 def _signatures(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """Each row's set size, a 128-bit signature of its set, and its first shingles in the common order."""
-    levels = np.ceil(np.log2(_sketch(docs, words_each) + 1)).astype(np.uint64) << np.uint64(58)
+    levels = np.frexp(_sketch(docs, words_each))[1].astype(np.uint8)
     shared = docs.sparkSession.sparkContext.broadcast(levels)
 
     def sign(batches):
@@ -77,7 +77,8 @@ def _signatures(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
             sizes, signatures, firsts = [], [], []
             for found in shingle_sets(batch.column("text"), words_each):
                 n = len(found)
-                ranked = np.sort(shared.value[(found & np.uint64((1 << SKETCH_BITS) - 1)).astype(np.int64)] | (found >> np.uint64(6)))
+                level = shared.value[(found & np.uint64((1 << SKETCH_BITS) - 1)).astype(np.int64)].astype(np.uint64)
+                ranked = np.sort(level << np.uint64(58) | (found >> np.uint64(6)))
                 sizes.append(n)
                 signatures.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest() if n else None)
                 firsts.append(ranked[: n + (-percent * n // 100) + 1 if n else 0].view(np.int64))
@@ -115,6 +116,8 @@ def connect(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> li
     Positions count through ``left`` and then ``right``; with an empty ``right``, ``left`` is compared with itself.
     """
     all_sets = left + right
+    if not left or len(all_sets) < 2:
+        return []
     column_from = len(left) if right else 0
     columns = all_sets[column_from:]
     sizes = np.array([len(s) for s in all_sets])
@@ -149,18 +152,15 @@ def connect(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> li
 def _links(docs: DataFrame, members: DataFrame, words_each: int, percent: int) -> DataFrame:
     """Verified links between the signatures of each cluster."""
 
-    def expand(batches):
-        for batch in chunks(batches, "text"):
-            found = [s.tobytes() for s in shingle_sets(batch.column("text"), words_each)]
-            right = [hashlib.blake2b(s, digest_size=16).digest() == k for s, k in zip(found, batch.column("signature").to_pylist(), strict=True)]
-            kept = batch.select(["cluster", "signature", "block", "blocks"]).append_column("shingles", pa.array(found, pa.binary()))
-            yield kept.filter(pa.array(right, pa.bool_()))
-
     def verify(table: pa.Table) -> pa.Table:
         i, j = table["i"][0].as_py(), table["j"][0].as_py()
         sides = {i: {}, j: {}}
-        for block, signature, shingles in zip(table["block"].to_pylist(), table["signature"].to_pylist(), table["shingles"].to_pylist(), strict=True):
-            sides[block][signature] = np.frombuffer(shingles, np.uint64)
+        batches = table.combine_chunks().to_batches()
+        for batch in chunks(iter(batches), "text"):
+            for block, signature, found in zip(batch.column("block").to_pylist(), batch.column("signature").to_pylist(), shingle_sets(batch.column("text"), words_each), strict=True):
+                # A row of the same doc_id with another text isn't the one asked for.
+                if hashlib.blake2b(found.tobytes(), digest_size=16).digest() == signature:
+                    sides[block][signature] = found
         left, right = sides[i], sides[j] if i != j else {}
         names = [*left, *right]
         found = connect([*left.values()], [*right.values()], percent)
@@ -169,8 +169,7 @@ def _links(docs: DataFrame, members: DataFrame, words_each: int, percent: int) -
     blocks = members.groupBy("cluster").agg((F.max("block") + 1).alias("blocks"))
     wanted = materialize(members.join(blocks, "cluster"), "near-copies-members")
     texts = docs.select(F.col("doc_id").alias("text_id"), "text").join(wanted, F.col("text_id").eqNullSafe(F.col("doc_id")))
-    sets = texts.select("cluster", "signature", "block", "blocks", "text").mapInArrow(expand, "cluster long, signature binary, block long, blocks long, shingles binary")
-    sets = sets.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+    sets = texts.select("cluster", "signature", "block", "blocks", "text").withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     sets = sets.withColumns({"i": F.least("block", "other"), "j": F.greatest("block", "other")})
     return sets.groupBy("cluster", "i", "j").applyInArrow(verify, "a binary, b binary")
 
