@@ -76,10 +76,12 @@ def fit_spelling(words: DataFrame) -> Model:
     model.counts = summed(words, sightings, 2 << SLOT_BITS).astype(np.float32)
     shared = context.broadcast((model.code, model.counts))
     learned = summed(words, weights, GATES * len(ORDERS) + 1)
+    shared.destroy()
     if learned[-1]:
         model.weights = (learned[:-1] / learned[-1]).reshape(GATES, -1).astype(np.float32)
     shared = context.broadcast((model.code, model.counts, model.weights))
     model.correct(summed(words, outcomes, GATES * STEPS * 2))
+    shared.destroy()
     return model
 
 
@@ -99,7 +101,9 @@ def _scored(words: DataFrame, model: Model, totals: np.ndarray, distinct: int) -
             yield pa.RecordBatch.from_arrays([batch.column("token"), pa.array(total), pa.array((total > 0).astype(np.float64)), pa.array(base), *map(pa.array, by_class)], names=names)
 
     names = ["token", "n", *_values(classes)]
-    return materialize(words.mapInArrow(score, "token string, n long, " + ", ".join(f"{c} double" for c in _values(classes))), "text-model-scores")
+    scored = materialize(words.mapInArrow(score, "token string, n long, " + ", ".join(f"{c} double" for c in _values(classes))), "text-model-scores")
+    shared.destroy()
+    return scored
 
 
 def _values(classes: int) -> list[str]:
