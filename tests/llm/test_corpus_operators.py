@@ -62,9 +62,18 @@ def test_near_copies_equal_brute_force(docs, size, percent):
 def test_large_clusters_are_compared_in_blocks(docs, monkeypatch):
     whole = near_copies.near_copies(docs, 3, 60).select("doc_id", "component_id").collect()
     monkeypatch.setattr(near_copies, "BLOCK_SHINGLES", 50)
+    monkeypatch.setattr(near_copies, "BLOCK_BITMAPS", 2)
     assert sorted(map(_key, near_copies.near_copies(docs, 3, 60).select("doc_id", "component_id").collect())) == sorted(map(_key, whole))
 
 
+def test_bitmaps_never_differ_more_than_their_sets():
+    dice = np.random.default_rng(3)
+    for shared, own in ((0, 1), (900, 40), (5000, 2000)):
+        a, b = (np.unique(np.concatenate([np.arange(shared, dtype=np.uint64) << np.uint64(33), dice.integers(0, 2**63, own, np.uint64)])) for _ in range(2))
+        bits = [np.frombuffer(near_copies.parity_bitmap(x), np.uint8) for x in (a, b)]
+        assert np.bitwise_count(bits[0] ^ bits[1]).sum() <= len(np.setxor1d(a, b))
+
+
 def test_exact_copies_equal_brute_force(docs):
     groups = {}
     for i, t, *_ in _rows():
