@@ -36,6 +36,7 @@ JOBS = {
     "daily_precipitation_totals": precipitation.run_daily_precipitation_totals,
     "station_monthly_precipitation": precipitation.run_station_monthly_precipitation,
     "yearly_precipitation_totals": precipitation.run_yearly_precipitation_totals,
+    "precipitation_return_levels": precipitation.run_precipitation_return_levels,
     "monthly_wet_days": precipitation.run_monthly_wet_days,
     "rolling_precipitation_7day": precipitation.run_rolling_precipitation_7day,
     "dry_spells": precipitation.run_dry_spells,

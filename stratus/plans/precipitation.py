@@ -8,6 +8,8 @@ doubles only at the end.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -208,6 +210,37 @@ FROM p WHERE next_date = obs_date + 1 GROUP BY 1, 2
 """
 
 
+EULER_GAMMA = 0.5772156649
+
+
+def return_levels(precipitation: DataFrame, periods: tuple[int, ...] = (10, 50, 100), min_years: int = 20) -> DataFrame:
+    """Daily total (mm) that each station exceeds once in 10, 50 and 100 years on average.
+
+    A Gumbel distribution is fitted to the largest daily total of every year
+    by the method of moments.  Stations with fewer than ``min_years`` years
+    get no row.
+    """
+    yearly = daily_tenths_totals(precipitation).groupBy("station", year_of().alias("year")).agg(F.max("total_t").alias("t"))
+    fitted = (
+        yearly.groupBy("station")
+        .agg(F.count(F.lit(1)).alias("n_years"), F.avg(from_tenths("t")).alias("mean"), F.stddev_samp(from_tenths("t")).alias("deviation"))
+        .where(F.col("n_years") >= min_years)
+    )
+    scale = F.col("deviation") * (math.sqrt(6) / math.pi)
+    level = lambda years: F.col("mean") - scale * (EULER_GAMMA + math.log(-math.log(1 - 1 / years)))
+    return fitted.select("station", "n_years", *[level(years).alias(f"level_{years}") for years in periods])
+
+
+PRECIPITATION_RETURN_LEVELS_SQL = f"""
+WITH m AS (SELECT station, year(obs_date) AS year, CAST(max(t) AS DOUBLE) / 10 AS x FROM ({_DAILY_T}) GROUP BY 1, 2),
+f AS (SELECT station, count(*) AS n_years, avg(x) AS mean, stddev_samp(x) * sqrt(6) / pi() AS scale FROM m GROUP BY 1 HAVING count(*) >= 20),
+g AS (SELECT *, mean - {EULER_GAMMA} * scale AS location FROM f)
+SELECT station, n_years, location - scale * ln(-ln(1 - 1 / 10.0)) AS level_10,
+       location - scale * ln(-ln(1 - 1 / 50.0)) AS level_50, location - scale * ln(-ln(1 - 1 / 100.0)) AS level_100
+FROM g
+"""
+
+
 # --- runners --------------------------------------------------------------------------------
 
 
@@ -245,3 +278,7 @@ def run_approx_daily_precipitation_percentiles(spark: SparkSession, root: str) -
 
 def run_precipitation_occurrence_markov(spark: SparkSession, root: str) -> DataFrame:
     return occurrence_markov(tables.precipitation(spark, root))
+
+
+def run_precipitation_return_levels(spark: SparkSession, root: str) -> DataFrame:
+    return return_levels(tables.precipitation(spark, root))

@@ -406,7 +406,9 @@ def seasonal_cycle(temperature: DataFrame, min_distinct_days: int = 3) -> DataFr
     The regressors depend only on the day of year, so readings are first
     summed per station and day of year (at most 366 rows per station), and
     the nine sums of the normal equations come from those rows.  The 3 x 3
-    system is solved by Cramer's rule inside the same projection.
+    system is solved by Cramer's rule inside the same projection.  Angles are
+    measured from the station's mean day and turned back afterwards, so that
+    a few adjacent days don't lose their digits to cancellation.
     """
     by_day = (
         non_null(temperature)
@@ -414,14 +416,18 @@ def seasonal_cycle(temperature: DataFrame, min_distinct_days: int = 3) -> DataFr
         .agg(F.count(F.lit(1)).cast("double").alias("k"), F.sum("value").alias("y"))
     )
     t = F.lit(2 * math.pi) * (F.col("doy") - 1) / F.lit(365.25)
-    rows = by_day.select("station", "k", "y", F.sin(t).alias("s"), F.cos(t).alias("c"))
+    of_station = Window.partitionBy("station")
+    mean_angle = F.atan2(F.sum(F.col("k") * F.sin(t)).over(of_station), F.sum(F.col("k") * F.cos(t)).over(of_station))
+    turned = by_day.withColumn("t0", mean_angle).withColumn("u", t - F.col("t0"))
+    # The cosine column is cos u - 1, written so that it is exact near 0.
+    rows = turned.select("station", "k", "y", "t0", F.sin("u").alias("s"), (-2 * F.pow(F.sin(F.col("u") / 2), 2)).alias("c"))
     k, s_, c_, y_ = F.col("k"), F.col("s"), F.col("c"), F.col("y")
     sums = rows.groupBy("station").agg(
         F.sum(k).alias("n"),
         F.sum(k * s_).alias("ss1"), F.sum(k * c_).alias("sc1"),
         F.sum(k * s_ * s_).alias("sss"), F.sum(k * c_ * c_).alias("scc"), F.sum(k * s_ * c_).alias("ssc"),
         F.sum(y_).alias("sy"), F.sum(y_ * s_).alias("sys"), F.sum(y_ * c_).alias("syc"),
-        F.count(F.lit(1)).alias("n_doy"),
+        F.count(F.lit(1)).alias("n_doy"), F.first("t0").alias("t0"),
     ).where(F.col("n_doy") >= min_distinct_days)
 
     def det3(a, b, c, d, e, f, g, h, i):
@@ -433,11 +439,12 @@ def seasonal_cycle(temperature: DataFrame, min_distinct_days: int = 3) -> DataFr
     a = det3(y, s1, c1, ys, ss, sc, yc, sc, cc) / det
     b = det3(n, y, c1, s1, ys, sc, c1, yc, cc) / det
     c = det3(n, s1, y, s1, ss, ys, c1, sc, yc) / det
+    t0 = F.col("t0")
     return sums.select(
         "station",
-        a.alias("level"),
-        b.alias("sin_coef"),
-        c.alias("cos_coef"),
+        (a - c).alias("level"),
+        (b * F.cos(t0) + c * F.sin(t0)).alias("sin_coef"),
+        (c * F.cos(t0) - b * F.sin(t0)).alias("cos_coef"),
         F.sqrt(b * b + c * c).alias("amplitude"),
         F.col("n").cast("bigint").alias("n_readings"),
     )

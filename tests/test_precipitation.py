@@ -9,6 +9,7 @@ CASES = [
     (P.run_daily_precipitation_totals, P.DAILY_PRECIPITATION_TOTALS_SQL),
     (P.run_station_monthly_precipitation, P.STATION_MONTHLY_PRECIPITATION_SQL),
     (P.run_yearly_precipitation_totals, P.YEARLY_PRECIPITATION_TOTALS_SQL),
+    (P.run_precipitation_return_levels, P.PRECIPITATION_RETURN_LEVELS_SQL),
     (P.run_monthly_wet_days, P.MONTHLY_WET_DAYS_SQL),
     (P.run_rolling_precipitation_7day, P.ROLLING_PRECIPITATION_7DAY_SQL),
     (P.run_dry_spells, P.DRY_SPELLS_SQL),

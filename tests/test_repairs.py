@@ -1,11 +1,12 @@
 """Small hand-worked cases: lost blanks, constant series, single years, long chains, half-written batches."""
 
 import datetime as dt
+import math
 import os
 
 import pytest
 
-from stratus.plans import models, quality, stations, temperature
+from stratus.plans import models, precipitation, quality, stations, temperature
 from stratus.sources.text import read_text, save_text, write_text
 from stratus.streaming import sink
 
@@ -69,3 +70,23 @@ def test_half_written_batch_is_replaced(spark, scratch_dir):
     os.makedirs(f"{scratch_dir}/t/batch_id=0")
     assert sink.write_batch(spark.range(3), f"{scratch_dir}/t", 0)
     assert sink.read_batches(spark, f"{scratch_dir}/t").count() == 3
+
+
+def test_seasonal_cycle_of_three_adjacent_days(spark):
+    """Three days fix the curve, so it must pass through all of them, at the turn of the year too."""
+    days = {"1": {99: 4.0, 100: 5.5, 101: 5.0}, "2": {0: -3.0, 1: -1.0, 365: -2.0}}
+    for row in temperature.seasonal_cycle(_daily(spark, days)).collect():
+        for day, value in days[row.station].items():
+            t = 2 * math.pi * day / 365.25
+            assert row.level + row.sin_coef * math.sin(t) + row.cos_coef * math.cos(t) == pytest.approx(value, abs=1e-6)
+
+
+def test_return_levels_of_alternating_maxima(spark):
+    """Yearly maxima of 10 and 20 mm in turn: mean 15, sample deviation 5 * sqrt(20 / 19)."""
+    rows = [(s, dt.date(1980 + k, 6, 1), "06:00:00", v, "G", dt.datetime(2010, 1, 1)) for k in range(20) for s, v in (("1", 10.0 + 10 * (k % 2)), ("2", 7.5))]
+    rows += [("3", *r[1:]) for r in rows[:38:2]]
+    got = {r.station: r for r in precipitation.return_levels(spark.createDataFrame(rows, READING)).collect()}
+    assert set(got) == {"1", "2"}
+    scale = 5 * math.sqrt(20 / 19) * math.sqrt(6) / math.pi
+    assert got["1"].level_10 == pytest.approx(15 + scale * (2.2503673 - 0.5772157), abs=1e-5)
+    assert got["2"].level_10 == got["2"].level_50 == got["2"].level_100 == 7.5
