@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame
 SLICE = 1 << 16
 
 
-def summed(rows: DataFrame, add_up: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+def summed(rows: DataFrame, add_up: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int, finish: Callable[[np.ndarray], np.ndarray] | None = None, kind: str = "f8") -> np.ndarray:
     """Add up the one-dimensional arrays of fixed ``size`` that ``add_up`` makes of each partition.
 
     The arrays travel in slices, each in the smallest type that holds it, and
-    the slices are added in parallel.  Only the sum reaches the driver.
+    the slices are added in parallel.  Only the sum reaches the driver, or what
+    ``finish`` makes of each number in it (0 must stay 0), as type ``kind``.
     """
 
     def slices(batches):
@@ -28,9 +29,10 @@ def summed(rows: DataFrame, add_up: Callable[[Iterator[pa.RecordBatch]], np.ndar
 
     def add(table: pa.Table) -> pa.Table:
         total = sum(np.frombuffer(d, k).astype(np.float64) for k, d in zip(table["kind"].to_pylist(), table["data"].to_pylist(), strict=True))
-        return pa.table({"part": table["part"].slice(0, 1), "data": pa.array([total.tobytes()], pa.binary())})
+        total = finish(total) if finish else total
+        return pa.table({"part": table["part"].slice(0, 1), "data": pa.array([total.astype(kind).tobytes()], pa.binary())})
 
-    result = np.zeros(size)
+    result = np.zeros(size, kind)
     for row in rows.mapInArrow(slices, "part int, kind string, data binary").groupBy("part").applyInArrow(add, "part int, data binary").collect():
-        result[row.part * SLICE : (row.part + 1) * SLICE] = np.frombuffer(row.data)
+        result[row.part * SLICE : (row.part + 1) * SLICE] = np.frombuffer(row.data, kind)
     return result

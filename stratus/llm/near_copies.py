@@ -60,7 +60,7 @@ def shingle_sets(texts: pa.Array, words_each: int) -> Iterator[np.ndarray]:
 
 
 def _sketch(docs: DataFrame, words_each: int) -> np.ndarray:
-    """How many documents have a shingle of each hash slot: one fixed-size array, whatever the corpus."""
+    """In how many documents each hash slot has a shingle, as a power of two: one fixed-size array of bytes, whatever the corpus."""
 
     def count(batches):
         slots = np.zeros(1 << SKETCH_BITS, np.int32)
@@ -69,7 +69,7 @@ def _sketch(docs: DataFrame, words_each: int) -> np.ndarray:
             np.add.at(slots, (found & np.uint64(len(slots) - 1)).astype(np.int64), 1)
         return slots
 
-    return summed(docs.select("text"), count, 1 << SKETCH_BITS)
+    return summed(docs.select("text"), count, 1 << SKETCH_BITS, lambda total: np.frexp(total)[1], "u1")
 
 
 def parity_bitmap(found: np.ndarray) -> bytes:
@@ -80,8 +80,7 @@ def parity_bitmap(found: np.ndarray) -> bytes:
 
 def _signatures(docs: DataFrame, words_each: int, percent: int) -> DataFrame:
     """Each row's set size, a 128-bit signature and a parity bitmap of its set, and its first shingles in the common order."""
-    levels = np.frexp(_sketch(docs, words_each))[1].astype(np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(levels)
+    shared = docs.sparkSession.sparkContext.broadcast(_sketch(docs, words_each))
 
     def sign(batches):
         for batch in chunks(batches, "text"):
