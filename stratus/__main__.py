@@ -18,6 +18,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from stratus.jobs import JOBS, WRITERS, run_writer
+from stratus.plans import kernel
 from stratus.session import configure
 
 
@@ -55,7 +56,7 @@ def stream_main(argv: list[str]) -> int:
             parser.error("forecast_requests needs --root")
         q = jobs.forecast_requests_stream(
             spark, landing, tables.temperature(spark, args.root), tables.stations(spark, args.root),
-            args.out, args.checkpoint, snapshot=f"{args.checkpoint.rstrip('/')}/cells", **common,
+            args.out, args.checkpoint, snapshot=f"{args.checkpoint.rstrip('/')}/snapshot", **common,
         )
     else:
         q = jobs.warm_counts_watermark_stream(spark, landing, args.out, args.checkpoint, **common)
@@ -74,13 +75,29 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="output folder")
     parser.add_argument("--format", choices=["parquet", "text"], default="parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when no --out is given")
+    report = parser.add_argument_group("climate_report")
+    report.add_argument("--run-id", help="name of the report run; a rerun with the same name writes what is missing")
+    report.add_argument("--overwrite", action="store_true", help="replace the results of another run")
+    place = parser.add_argument_group("kernel_forecast_text")
+    place.add_argument("--latitude", type=float, default=kernel.DEFAULT_LATITUDE)
+    place.add_argument("--longitude", type=float, default=kernel.DEFAULT_LONGITUDE)
+    place.add_argument("--date", default=kernel.DEFAULT_DATE, help="day to forecast, YYYY-MM-DD")
+    place.add_argument("--hours", type=int, nargs="+", default=kernel.DEFAULT_HOURS)
+    place.add_argument("--bandwidths", type=float, nargs=3, default=kernel.DEFAULT_BANDWIDTHS, metavar=("KM", "DAYS", "HOURS"))
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"stratus-{args.job}").getOrCreate())
     if args.job in WRITERS:
         if not args.out:
             parser.error(f"{args.job} needs --out")
-        run_writer(spark, args.job, args.root, args.out)
+        run_writer(
+            spark, args.job, args.root, args.out,
+            report={"run_id": args.run_id, "overwrite": args.overwrite},
+            forecast={
+                "latitude": args.latitude, "longitude": args.longitude, "date": args.date, "hours": args.hours,
+                "spec": kernel.ForecastSpec(*args.bandwidths),
+            },
+        )
         return 0
     df = JOBS[args.job](spark, args.root)
     if args.out is None:

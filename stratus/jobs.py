@@ -79,16 +79,20 @@ WRITERS = {
 }
 
 
-def run_writer(spark, name: str, root: str, out: str):
-    """Run a writing job with its output at ``out``; returns the written result."""
+def run_writer(spark, name: str, root: str, out: str, report: dict | None = None, forecast: dict | None = None):
+    """Run a writing job with its output at ``out``; returns the written result.
+
+    ``report`` and ``forecast`` are keyword arguments for ``climate_report``
+    and ``kernel.forecast``.
+    """
     from .sources import tables as T
 
     if name == "climate_report":
-        return climate.climate_report(T.temperature(spark, root), T.precipitation(spark, root), T.county_stations(spark, root), out)
+        return climate.climate_report(T.temperature(spark, root), T.precipitation(spark, root), T.county_stations(spark, root), out, **(report or {}))
     if name == "yearly_extreme_station_text":
         return climate.write_yearly_extremes(climate.yearly_extreme_station(T.temperature(spark, root)), out)
     if name == "kernel_forecast_text":
-        f = kernel.forecast(T.temperature(spark, root), T.stations(spark, root))
+        f = kernel.forecast(T.temperature(spark, root), T.stations(spark, root), **(forecast or {}))
         return (
             kernel.write_predictions(f, f"{out}/sum", "prediction_sum"),
             kernel.write_predictions(f, f"{out}/product", "prediction_product"),

@@ -7,6 +7,8 @@ regional monthly precipitation, plus the report job that writes them all.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,7 +18,7 @@ from ..operators.aggregates import non_null, stations_by_key
 from ..operators.relational import by_keys_desc, by_measure, only_stations, within
 from ..session import work_folder
 from ..sources import tables
-from ..sources.text import count_lines, is_complete, read_text, save_text, write_text
+from ..sources.text import count_lines, hadoop_path, is_complete, path_exists, read_text, save_text, write_text
 
 # Default inclusive year ranges of the analyses, and the warm-reading threshold (°C).
 YEARS = (1950, 2014)
@@ -359,33 +361,65 @@ def report_analyses(temperature: DataFrame, precipitation: DataFrame, region: Da
     return {name: REPORT_ORDER[name](df) for name, df in results.items()}
 
 
+def _report_run(spark: SparkSession, out_dir: str) -> str | None:
+    """The run that a report folder belongs to."""
+    fs, marker = hadoop_path(spark, f"{out_dir}/_run")
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        return stream.readUTF()
+    finally:
+        stream.close()
+
+
+def _set_report_run(spark: SparkSession, out_dir: str, run_id: str) -> None:
+    fs, marker = hadoop_path(spark, f"{out_dir}/_run")
+    stream = fs.create(marker, True)
+    stream.writeUTF(run_id)
+    stream.close()
+
+
 def climate_report(
     temperature: DataFrame,
     precipitation: DataFrame,
     region: DataFrame,
     out_dir: str,
     overwrite: bool = False,
+    run_id: str | None = None,
 ) -> DataFrame:
     """Write each report analysis as a ``;``-separated folder under ``out_dir``.
 
-    Every folder is committed atomically (see ``write_text``).  A folder that
-    is already complete is kept and counted, so a rerun after a stop
-    finishes the missing analyses and ends with each folder written exactly
-    once.  An existing incomplete target is refused unless ``overwrite``.
+    Every folder is committed atomically (see ``write_text``).  To finish a
+    report after a stop, give both runs the same ``run_id``: folders that are
+    complete are kept and counted, and the missing ones are written, so each
+    is written exactly once.  A folder with results of any other run is
+    refused unless ``overwrite``.
     Returns one row per analysis with the number of rows written.
 
     The caller should pass inputs read once (one snapshot); on a table
     format with versions, pin the version before calling.
     """
     spark = temperature.sparkSession
+    out_dir = out_dir.rstrip("/")
+    run_id = run_id or uuid.uuid4().hex
+    if overwrite:
+        # Until all folders are replaced they belong to no run, so none may keep them.
+        _set_report_run(spark, out_dir, "")
+    elif _report_run(spark, out_dir) != run_id:
+        if any(path_exists(spark, f"{out_dir}/{name}") for name in REPORT_ORDER):
+            raise FileExistsError(f"{out_dir} holds results of another run; pass overwrite=True to replace them")
+        _set_report_run(spark, out_dir, run_id)
     counts = []
     for name, df in report_analyses(temperature, precipitation, region).items():
-        target = f"{out_dir.rstrip('/')}/{name}"
+        target = f"{out_dir}/{name}"
         if overwrite:
             write_text(df, target, mode="overwrite")
         elif not is_complete(spark, target):
             write_text(df, target, mode="error")
         counts.append((name, count_lines(spark, target)))
+    if overwrite:
+        _set_report_run(spark, out_dir, run_id)
     return spark.createDataFrame(counts, "analysis string, rows bigint")
 
 

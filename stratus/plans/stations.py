@@ -17,7 +17,7 @@ from ..functions.dates import month_of, year_of
 from ..functions.geo import EARTH_RADIUS_KM, haversine_km
 from ..operators.aggregates import non_null
 from ..operators.spatial import distinct_positions, pairs_within
-from ..session import materialize, work_folder
+from ..session import materialize
 from ..sources import tables
 
 POINT = (55.9, 12.7166)
@@ -81,21 +81,37 @@ def _neighbour_distances(positions: DataFrame, targets: DataFrame, radius_km: fl
     return near.groupBy("station", "neighbor").agg(F.min("distance_km").alias("distance_km"))
 
 
-def nearest_neighbours(stations: DataFrame, k: int = 5, start_radius_km: float = 100.0) -> DataFrame:
+def _usual_radius_km(box, k: int) -> float:
+    """Radius of a circle with about ``2 * k`` ids if all ids were spread evenly over their bounding box."""
+    if not box.n_ids:
+        return 1.0
+    height = math.radians(box.north - box.south) * EARTH_RADIUS_KM
+    width = math.radians(box.east - box.west) * EARTH_RADIUS_KM * math.cos(math.radians((box.north + box.south) / 2))
+    return max(1.0, math.sqrt(2 * k * height * width / (math.pi * box.n_ids)))
+
+
+def nearest_neighbours(stations: DataFrame, k: int = 5, start_radius_km: float | None = None) -> DataFrame:
     """The ``k`` nearest other station ids of every station id, ranked by distance then id.
 
     Exact k-nearest search by widening radius: every station whose k-th
     neighbour lies within the current radius is final, since all ids within
     the radius are found; the others are searched again at twice the
-    radius, until the radius covers the whole sphere.  Each round handles
-    only the unresolved stations, and the unresolved set is written to the
-    shared work folder so lineage stays short.
+    radius, until the radius covers the whole sphere.  The first radius
+    follows from how dense the stations are, so a dense network does not
+    pair each station with hundreds of others.  Each round handles only the
+    unresolved stations, and the unresolved set is written to the shared
+    work folder so lineage stays short.
     """
     positions = distinct_positions(stations)
     ids = positions.select("station").distinct()
-    n_ids = ids.count()
+    box = positions.agg(
+        F.count_distinct("station").alias("n_ids"),
+        F.min("latitude").alias("south"), F.max("latitude").alias("north"),
+        F.min("longitude").alias("west"), F.max("longitude").alias("east"),
+    ).first()
+    n_ids = box.n_ids
     half_circumference = math.pi * EARTH_RADIUS_KM
-    radius = start_radius_km
+    radius = start_radius_km or _usual_radius_km(box, k)
     pending = ids
     done = []
     w = Window.partitionBy("station").orderBy("distance_km", "neighbor")
@@ -263,6 +279,7 @@ FROM l JOIN m USING (station) WHERE l.d <= 100 GROUP BY 1, 2, 3, 4
 # --- station dimension -----------------------------------------------------------------------------
 
 DIMENSION_SCHEMA = "station string, name string, latitude double, longitude double, elevation double, updated_at timestamp"
+HISTORY_SCHEMA = DIMENSION_SCHEMA + ", update_id bigint, present boolean"
 
 
 def initial_dimension(weather_stations: DataFrame) -> DataFrame:
@@ -280,50 +297,36 @@ def initial_dimension(weather_stations: DataFrame) -> DataFrame:
     )
 
 
-def apply_updates(dimension: DataFrame, updates: DataFrame) -> DataFrame:
-    """Apply upserts and deletes in (updated_at, update_id) order to a station dimension.
+def apply_changes(history: DataFrame, updates: DataFrame) -> DataFrame:
+    """The last known version of every station, deleted ones included (``HISTORY_SCHEMA``).
 
-    The outcome for a station depends only on its last applicable change:
-    an upsert sets all four attributes (NULLs included), a delete removes
-    the station.  Rows already in the dimension rank below any change with
-    a later or equal timestamp.  Applying the same changes again leaves the
-    result unchanged.
+    Changes count in (updated_at, update_id) order, whenever they arrive, so
+    the last one decides: an upsert sets all four attributes (NULLs
+    included), a delete leaves a row with ``present`` false.  Because of
+    that row, an older upsert that arrives in a later batch can't bring a
+    deleted station back.  Other actions are ignored, and applying the same
+    changes again leaves the result unchanged.
     """
-    changes = updates.where(F.col("action").isin("upsert", "delete")).select(
-        "station",
-        F.struct(
-            F.col("updated_at").alias("t"),
-            F.lit(1).alias("src"),
-            F.col("update_id").alias("id"),
-            F.col("action").alias("action"),
-            "name",
-            "latitude",
-            "longitude",
-            "elevation",
-        ).alias("c"),
-    )
-    current = dimension.select(
-        "station",
-        F.struct(
-            F.col("updated_at").alias("t"),
-            F.lit(0).alias("src"),
-            F.lit(None).cast("bigint").alias("id"),
-            F.lit("upsert").alias("action"),
-            "name",
-            "latitude",
-            "longitude",
-            "elevation",
-        ).alias("c"),
-    )
-    last = current.unionByName(changes).groupBy("station").agg(F.max("c").alias("c"))
-    return last.where(F.col("c.action") == "upsert").select(
-        "station",
-        F.col("c.name").alias("name"),
-        F.col("c.latitude").alias("latitude"),
-        F.col("c.longitude").alias("longitude"),
-        F.col("c.elevation").alias("elevation"),
-        F.col("c.t").alias("updated_at"),
-    )
+    versions = ["updated_at", "update_id", "present", "name", "latitude", "longitude", "elevation"]
+    changes = updates.where(F.col("action").isin("upsert", "delete")).withColumn("present", F.col("action") == "upsert")
+    both = history.select("station", *versions).unionByName(changes.select("station", *versions))
+    last = both.groupBy("station").agg(F.max(F.struct(*versions)).alias("v"))
+    return last.select("station", "v.name", "v.latitude", "v.longitude", "v.elevation", "v.updated_at", "v.update_id", "v.present")
+
+
+def as_history(dimension: DataFrame) -> DataFrame:
+    """A current station dimension as the start of a history: no update ids, every station present."""
+    return dimension.select("*", F.lit(None).cast("bigint").alias("update_id"), F.lit(True).alias("present"))
+
+
+def current_stations(history: DataFrame) -> DataFrame:
+    """The stations of a history that aren't deleted, with the columns of the dimension."""
+    return history.where("present").drop("update_id", "present")
+
+
+def apply_updates(dimension: DataFrame, updates: DataFrame) -> DataFrame:
+    """Apply upserts and deletes to a current station dimension (see ``apply_changes``)."""
+    return current_stations(apply_changes(as_history(dimension), updates))
 
 
 def merge_station_updates(weather_stations: DataFrame, updates: DataFrame) -> DataFrame:
@@ -350,12 +353,16 @@ SELECT station, name, latitude, longitude, elevation, CAST(updated_at AS TIMESTA
 """
 
 
-def merge_into_table(spark: SparkSession, dimension_path: str, updates: DataFrame, out_path: str) -> DataFrame:
-    """Apply ``updates`` to the dimension table at ``dimension_path`` and write the new version to ``out_path``."""
-    current = spark.read.schema(DIMENSION_SCHEMA).parquet(dimension_path)
-    merged = apply_updates(current, updates)
-    merged.write.mode("errorifexists").parquet(out_path)
-    return spark.read.schema(DIMENSION_SCHEMA).parquet(out_path)
+def merge_into_table(spark: SparkSession, table_path: str, updates: DataFrame, out_path: str) -> DataFrame:
+    """Apply ``updates`` to the station table at ``table_path``, write its next version to ``out_path`` and return the current stations.
+
+    Both tables hold the last version of every station, deleted ones
+    included.  A table with the columns of the dimension only is read as one
+    without deleted stations.
+    """
+    history = spark.read.schema(HISTORY_SCHEMA).parquet(table_path).fillna(True, subset=["present"])
+    apply_changes(history, updates).write.mode("errorifexists").parquet(out_path)
+    return current_stations(spark.read.schema(HISTORY_SCHEMA).parquet(out_path))
 
 
 # --- runners -------------------------------------------------------------------------------------------
@@ -382,7 +389,7 @@ def run_idw_monthly_grid(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_merge_station_updates(spark: SparkSession, root: str) -> DataFrame:
-    merged = merge_station_updates(tables.stations(spark, root), tables.station_updates(spark, root))
-    out = work_folder(spark, "station-dimension")
-    merged.write.mode("errorifexists").parquet(out)
-    return spark.read.schema(DIMENSION_SCHEMA).parquet(out)
+    """Write the station list as a station table, merge all updates into it and return the current stations."""
+    table = materialize(as_history(initial_dimension(tables.stations(spark, root))), "station-table")
+    merged = materialize(apply_changes(table, tables.station_updates(spark, root)), "station-table")
+    return current_stations(merged)

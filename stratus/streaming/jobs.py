@@ -16,8 +16,7 @@ from ..plans.kernel import ForecastSpec, forecast_cells, forecast_requests
 from ..session import materialize
 from ..sources.lines import FEEDS, line_reasons
 from ..sources.tables import READINGS_SCHEMA, SCHEMAS
-from ..sources.text import is_complete
-from .sink import last_update_per_key, read_batches, write_batch
+from .sink import commit, last_update_per_key, read_batches, write_batch
 
 READING_KEY = ["station", "obs_date", "obs_time"]
 
@@ -214,20 +213,20 @@ def forecast_requests_stream(
 ):
     """Answer forecast requests as they arrive, against a fixed snapshot of readings and stations.
 
-    The readings are reduced to forecast cells once and written to
-    ``snapshot`` (or, without it, to the shared work folder): every batch
-    reads that same snapshot instead of scanning the readings again, and a
-    restart that passes the same ``snapshot`` answers from the same rows.
-    The station list is small and read as given; pin its version if it may
-    change.
+    The readings are reduced to forecast cells once and written with the
+    station list to ``snapshot`` (or, without it, to the shared work
+    folder): every batch reads that same snapshot instead of scanning the
+    readings again, and a restart that passes the same ``snapshot`` answers
+    from the same rows, also after a stop while it was being written.
     """
     stream = _stream(spark, landing, SCHEMAS["forecast_requests"], files_per_batch)
+    cells = forecast_cells(temperature, spec.day_rule)
     if snapshot is None:
-        cells = materialize(forecast_cells(temperature, spec.day_rule), "forecast-cells")
+        cells, stations = materialize(cells, "forecast-cells"), materialize(stations, "forecast-stations")
     else:
-        if not is_complete(spark, snapshot):
-            forecast_cells(temperature, spec.day_rule).write.mode("errorifexists").parquet(snapshot)
-        cells = spark.read.parquet(snapshot)
+        commit(stations, snapshot, "stations")
+        commit(cells, snapshot, "cells")
+        cells, stations = spark.read.parquet(f"{snapshot}/cells"), spark.read.parquet(f"{snapshot}/stations")
 
     def handle(batch: DataFrame, batch_id: int):
         write_batch(forecast_requests(temperature, stations, batch, spec, cells=cells), table, batch_id)

@@ -11,16 +11,22 @@ from ..sources.text import hadoop_path, is_complete
 
 
 def write_batch(df: DataFrame, table_path: str, batch_id: int) -> bool:
-    """Commit ``df`` as ``<table_path>/batch_id=<batch_id>``; skip if that batch is already committed.
+    """Commit ``df`` as ``<table_path>/batch_id=<batch_id>``; skip if that batch is already committed."""
+    return commit(df, table_path, f"batch_id={batch_id}")
+
+
+def commit(df: DataFrame, folder: str, name: str) -> bool:
+    """Write ``df`` as Parquet to ``<folder>/<name>``; skip if that is already complete.
 
     Rows are written to a hidden staging folder and renamed into place, so a
-    reader never sees half a batch.  Returns True when the batch was written.
+    reader never sees a half-written one.  Returns True when rows were written.
     """
     spark = df.sparkSession
-    target = f"{table_path.rstrip('/')}/batch_id={batch_id}"
+    folder = folder.rstrip("/")
+    target = f"{folder}/{name}"
     if is_complete(spark, target):
         return False
-    staging = f"{table_path.rstrip('/')}/_staging-{batch_id}-{uuid.uuid4().hex[:12]}"
+    staging = f"{folder}/_staging-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"
     df.write.mode("errorifexists").parquet(staging)
     fs, jstaging = hadoop_path(spark, staging)
     _, jtarget = hadoop_path(spark, target)
@@ -28,12 +34,12 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> bool:
         # An earlier attempt committed meanwhile; keep it and leave the new copy hidden.
         return False
     if fs.exists(jtarget):
-        # A rename that stopped half-way left a part of the batch; hide it from readers.
-        _, aside = hadoop_path(spark, f"{table_path.rstrip('/')}/_incomplete-{batch_id}-{uuid.uuid4().hex[:12]}")
+        # A rename that stopped half-way left a part of the rows; hide it from readers.
+        _, aside = hadoop_path(spark, f"{folder}/_incomplete-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}")
         if not fs.rename(jtarget, aside):
             raise IOError(f"could not move the incomplete {target} aside")
     if not fs.rename(jstaging, jtarget):
-        raise IOError(f"could not commit batch {batch_id} to {target}")
+        raise IOError(f"could not move {staging} to {target}")
     return True
 
 

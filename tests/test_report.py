@@ -14,14 +14,16 @@ def test_climate_report_writes_each_folder_once(spark, scratch_dir):
     root = data_root("sf0.01")
     t, p, r = tables.temperature(spark, root), tables.precipitation(spark, root), tables.county_stations(spark, root)
     out = os.path.join(scratch_dir, "report")
-    first = {row.analysis: row.rows for row in C.climate_report(t, p, r, out).collect()}
+    first = {row.analysis: row.rows for row in C.climate_report(t, p, r, out, run_id="july").collect()}
     expected = {name: df.count() for name, df in C.report_analyses(t, p, r).items()}
     assert first == expected
     stamp = {n: os.path.getmtime(os.path.join(out, n, "_SUCCESS")) for n in expected}
-    again = {row.analysis: row.rows for row in C.climate_report(t, p, r, out).collect()}
+    again = {row.analysis: row.rows for row in C.climate_report(t, p, r, out, run_id="july").collect()}
     assert again == expected
     assert stamp == {n: os.path.getmtime(os.path.join(out, n, "_SUCCESS")) for n in expected}
-    assert not [f for f in os.listdir(out) if not f.startswith("_") and f not in expected]
+    assert not [f for f in os.listdir(out) if not f.startswith(("_", "._")) and f not in expected]
+    with pytest.raises(FileExistsError):
+        C.climate_report(t.limit(5), p, r, out)
     ordered = read_text(spark, os.path.join(out, "yearly_max_temperature"), "year bigint, yearlymax double").collect()
     values = [(-row.yearlymax, row.year) for row in ordered]
     assert values == sorted(values)

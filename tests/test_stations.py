@@ -81,3 +81,24 @@ def test_merge_is_idempotent_and_deletes(spark):
     assert rows["3"].elevation is None
     twice = S.apply_updates(once, upd)
     assert sorted(map(tuple, twice.collect())) == sorted(map(tuple, once.collect()))
+
+
+def test_late_upsert_does_not_revive_a_deleted_station(spark, scratch_dir):
+    # Made-up changes: the delete of 2010 arrives before an upsert of 2009.
+    fields = "update_id bigint, station string, updated_at timestamp, action string, name string, latitude double, longitude double, elevation double"
+
+    def change(number, year, action):
+        return spark.createDataFrame([(number, "1", dt.datetime(year, 1, 1), action, "A", 60.0, 15.0, 1.0)], fields)
+
+    start, second, third, fourth = (f"{scratch_dir}/v{i}" for i in range(4))
+    spark.createDataFrame([("1", "A", 60.0, 15.0, 1.0, None, None, True)], S.HISTORY_SCHEMA).write.parquet(start)
+    assert S.merge_into_table(spark, start, change(2, 2010, "delete"), second).count() == 0
+    assert S.merge_into_table(spark, second, change(1, 2009, "upsert"), third).count() == 0
+    assert S.merge_into_table(spark, third, change(3, 2011, "upsert"), fourth).count() == 1
+
+
+def test_nearest_starts_from_the_density_of_the_network(spark):
+    dense = spark.range(400).selectExpr("CAST(id AS STRING) AS station", "60 + (id DIV 20) * 0.01 AS latitude", "15 + (id % 20) * 0.01 AS longitude")
+    got = S.nearest_neighbours(dense.selectExpr("station", "CAST(latitude AS DOUBLE) AS latitude", "CAST(longitude AS DOUBLE) AS longitude"))
+    assert got.groupBy("station").count().where("count = 5").count() == 400
+    assert got.agg({"distance_km": "max"}).first()[0] < 3

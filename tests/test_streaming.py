@@ -1,6 +1,7 @@
 import datetime as dt
 import os
 
+from stratus.sources.tables import SCHEMAS
 from stratus.streaming import jobs
 
 SCHEMA = "station string, obs_date date, obs_time string, value double, quality string, loaded_at timestamp"
@@ -87,3 +88,27 @@ def test_watermark_closes_months(spark, scratch_dir):
     # Seeing April moves the watermark to 22 January (April 1 minus 70 days): January is closed and
     # its late row is dropped, February is still open.
     assert got == {(2000, 1): 1, (2000, 2): 1, (2000, 4): 1}
+
+
+def test_forecast_stream_starts_again_after_a_half_written_snapshot(spark, scratch_dir):
+    landing, table, ckpt, snapshot = (os.path.join(scratch_dir, x) for x in ("landing", "table", "ckpt", "snapshot"))
+    os.makedirs(landing)
+    os.makedirs(os.path.join(snapshot, "cells"))  # what a write that was stopped leaves
+    temperature = spark.createDataFrame([("1", dt.date(2000, 7, 1), "12:00:00", 20.0, "G", _t(1))], SCHEMA)
+    stations = spark.createDataFrame([("1", 59.0, 15.0)], "station string, latitude double, longitude double")
+
+    def request(number, name):
+        row = (number, 59.0, 15.0, dt.date(2000, 7, 2), [12], _t(1))
+        source = os.path.join(scratch_dir, name)
+        spark.createDataFrame([row], SCHEMAS["forecast_requests"]).coalesce(1).write.parquet(source)
+        for f in os.listdir(source):
+            if f.endswith(".parquet"):
+                os.rename(os.path.join(source, f), os.path.join(landing, f))
+
+    request(1, "a")
+    jobs.forecast_requests_stream(spark, landing, temperature, stations, table, ckpt, snapshot=snapshot)
+    request(2, "b")
+    # Readings and stations have changed meanwhile; the answers still come from the snapshot.
+    jobs.forecast_requests_stream(spark, landing, temperature.limit(0), stations.limit(0), table, ckpt, snapshot=snapshot)
+    got = sorted((r.request_id, r.prediction_sum) for r in jobs.read_forecasts(spark, table).collect())
+    assert got == [(1, 20.0), (2, 20.0)]
