@@ -9,14 +9,17 @@ compared word by word in that position.  All steps are Spark expressions.
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.relational import broadcast_if_small
 from ..session import materialize
 
-# 1: the word counts, 0: it is ignored.
-SEEDS = ("111010011", "110010111")
+# 1: the word counts, 0: it is ignored.  Whichever two of 12 consecutive words are replaced, one of these masks fits between them.
+SEEDS = ("111010011", "110101011", "100111101")
 WINDOW = 12
 
 
@@ -31,17 +34,26 @@ def word_hashes(text: Column) -> Column:
     return F.transform(F.filter(words, lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
-def _seeded(rows: DataFrame, keys: list[str], seeds: tuple[str, ...]) -> DataFrame:
-    """One row for each place and seed: the hash of the words under the mask, and the place."""
-    span = len(seeds[0])
+def _masked(place: Column | int, mask: str) -> Column:
+    """Hash of the mask and of the words under it when it starts at ``place``."""
+    return F.xxhash64(F.lit(int(mask, 2)), *[F.get("words", F.lit(j) + place) for j, on in enumerate(mask) if on == "1"])
+
+
+def _seeded(rows: DataFrame, keys: list[str], masks: list[str]) -> DataFrame:
+    """One row for each place and mask: the place, and the hash of the words under the mask."""
+    places = rows.select(*keys, "words", F.posexplode("words").alias("place", "word"))
+    fits = lambda mask: F.when(F.col("place") + len(mask) <= F.size("words"), _masked(F.col("place"), mask))
+    return places.select(*keys, "place", F.explode(F.array(*map(fits, masks))).alias("hash")).where("hash IS NOT NULL")
 
-    def masked(words: Column) -> Column:
-        places = F.when(F.size(words) >= span, F.sequence(F.lit(0), F.size(words) - span))
-        under = lambda i, seed: [F.get(words, i + j) for j, on in enumerate(seed) if on == "1"]
-        return F.flatten(F.transform(places, lambda i: F.array(*[F.xxhash64(F.lit(k), *under(i, seed)) for k, seed in enumerate(seeds)])))
 
-    flat = rows.select(*keys, _once(F.col("words"), masked).alias("hashes"))
-    return flat.select(*keys, F.posexplode("hashes").alias("n", "hash")).withColumn("place", F.floor(F.col("n") / len(seeds)).cast("int")).drop("n")
+def short_masks(size: int, percent: int) -> list[str]:
+    """Masks over a whole item of ``size`` words; one fits whenever ``percent`` % of the words are equal.
+
+    The item is cut into two parts more than words may differ, so two parts are
+    always intact.  Each mask shows two parts.
+    """
+    parts = size * (100 - percent) // 100 + 2
+    return ["".join("01"[k * parts // size in pair] for k in range(size)) for pair in combinations(range(parts), 2)]
 
 
 def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: tuple[str, ...] = SEEDS, percent: int = 80) -> DataFrame:
@@ -51,17 +63,22 @@ def find_overlaps(docs: DataFrame, benchmark: DataFrame, seeds: tuple[str, ...]
     some 12 consecutive words are equal (of all words, in items with fewer).
     ``place`` is where the item starts in the document, in words; it is
     negative if the item's beginning is missing.  ``n_equal`` counts equal
-    words.  Items and documents shorter than a seed, and null texts, overlap
-    with nothing.  Rows with a repeated id are one document or item of which
-    each text is compared.  Other columns are not read.
+    words.  Texts without words overlap with nothing.  The default seeds miss
+    no overlap of 80 % or more.  Rows with a repeated id are one document or
+    item of which each text is compared.  Other columns are not read.
     """
-    masks = {len(s) for s in seeds}
-    if len(masks) != 1:
-        raise ValueError("all seeds need the same length")
     texts = docs.select("doc_id", F.xxhash64("text").alias("version"), word_hashes(F.col("text")).alias("words"))
     items = materialize(benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).distinct(), "overlap-items")
-    wanted = _seeded(items.withColumn("item", F.xxhash64("words")), ["item"], seeds).withColumnRenamed("place", "item_place").distinct()
-    hits = _seeded(texts, ["doc_id", "version"], seeds).join(broadcast_if_small(materialize(wanted, "overlap-seeds")), "hash")
+    named = items.select(F.xxhash64("words").alias("item"), "words")
+    wanted, masks = [_seeded(named.where(F.size("words") >= WINDOW), ["item"], list(seeds))], set(seeds)
+    for (size,) in items.select(F.size("words")).where(F.size("words").between(1, WINDOW - 1)).distinct().collect():
+        # Without its outer zeros a mask also fits where the document lacks the item's first or last words.
+        short = [(mask.index("1"), mask.strip("0")) for mask in short_masks(size, percent) if "1" in mask]
+        found = F.inline(F.array(*[F.struct(F.lit(k).alias("place"), _masked(k, mask).alias("hash")) for k, mask in short]))
+        wanted.append(named.where(F.size("words") == size).select("item", found))
+        masks |= {mask for _, mask in short}
+    wanted = reduce(DataFrame.unionByName, wanted).withColumnRenamed("place", "item_place").distinct()
+    hits = _seeded(texts, ["doc_id", "version"], sorted(masks)).join(broadcast_if_small(materialize(wanted, "overlap-seeds")), "hash")
     hits = hits.select("doc_id", "version", "item", (F.col("place") - F.col("item_place")).alias("place")).distinct()
     hits = materialize(hits, "overlap-hits").withColumnsRenamed({"doc_id": "hit_id", "version": "hit_version"})
     pairs = texts.distinct().join(hits, F.col("doc_id").eqNullSafe(F.col("hit_id")) & (F.col("version") == F.col("hit_version")))

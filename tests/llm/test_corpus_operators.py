@@ -2,6 +2,7 @@
 
 import datetime as dt
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -148,6 +149,19 @@ def test_replaced_words_do_not_hide_a_passage(spark, docs):
     assert benchmark_overlap.without_overlaps(docs, items).count() == len(_rows()) - 1
 
 
+def test_every_choice_of_replaced_words_is_found(spark):
+    # Invented words; "x" stands for a replaced one.
+    words, items, texts = [f"w{k}" for k in range(12)], [], []
+    for size, replaced in ((12, 2), (11, 2), (10, 2), (9, 1), (8, 1), (5, 1), (4, 0), (1, 0)):
+        own = [f"{w}of{size}" for w in words[:size]]
+        items.append((size, " ".join(own)))
+        texts += [(size, " ".join(["before", *("x" if k in out else w for k, w in enumerate(own)), "after"])) for out in itertools.combinations(range(size), replaced)]
+    texts += [(10, " ".join(f"w{k}of10" for k in range(2, 10))), (5, "w0of5 w1of5 w2of5 w3of5")]
+    rows = [(k, text) for k, (_, text) in enumerate(texts)]
+    found = benchmark_overlap.find_overlaps(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, size) for k, (size, _) in enumerate(texts)]
+
+
 def test_languages_from_text_markup_and_host(spark):
     english, french = "the house of the king and the river that they were in", "la maison du roi et la rivière qui est dans les jardins"
     rows = [(k, (english, french)[k % 2], ("en", "fr")[k % 2], ("x.uk", "y.fr")[k % 2]) for k in range(40)]
