@@ -1,10 +1,11 @@
 """Log probabilities of texts under a language model learned from the corpus.
 
 The words of all training documents are counted in each class (the declared
-language).  New words are scored by a spelling model, an online logistic
-mixture of hashed-context bit predictors (``bit_mixing``), and both are
-interpolated.  A text starts with the classes' shares as weights, and every
-word shifts them towards the classes that expected it.
+language), and a spelling model (``bit_mixing``) adds what new words are worth.
+These counts are one input of a mixture of bit predictors that reads the
+running text and also knows the words before (``word_mixing``); its output is
+the score.  Rare words are one symbol there; which rare word it is, the counts
+and the spelling tell, in the classes that the text's other words fit.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
+from . import word_mixing
 from .arrays import summed
 from .bit_mixing import GATES, ORDERS, SLOT_BITS, STEPS, Model, huffman
 from .words import chunks, coded, words_of
@@ -110,44 +112,84 @@ def _values(classes: int) -> list[str]:
     return ["known", "base", *[f"class_{k}" for k in range(classes)]]
 
 
-def _texts(docs: DataFrame, scored: DataFrame, classes: int) -> DataFrame:
-    """Sums of the words' values for each text.
+def _total(logs: list[Column]) -> Column:
+    """log10 of the sum of probabilities given as log10."""
+    best = F.greatest(*logs)
+    return best + F.log10(sum(F.pow(F.lit(10.0), c - best) for c in logs))
+
+
+def _texts(docs: DataFrame, scored: DataFrame, shares: np.ndarray) -> DataFrame:
+    """Sums of the words' values for each text, and its ``score``; ``shares`` are the classes' log10 shares.
 
     Frequent words (a table of bounded size) are looked up where the text is
-    read; the others are joined.
+    read; the others are joined.  Words seen once count as rare, so that the
+    model learns how often new words come.
     """
+    classes = len(shares)
     names = _values(classes)
-    often = scored.where(F.octet_length("token") <= FREQUENT_BYTES).orderBy(F.col("n").desc(), "token").limit(FREQUENT).toArrow().combine_chunks()
+    often = scored.where((F.octet_length("token") <= FREQUENT_BYTES) & (F.col("n") > 1) & (F.col("token") != END)).orderBy(F.col("n").desc(), "token").limit(FREQUENT).toArrow().combine_chunks()
     end = scored.where(F.col("token") == END).select(*names).first()
     ends = np.array(end if end else [0.0] * len(names))
-    shared = docs.sparkSession.sparkContext.broadcast((often["token"].combine_chunks() if often.num_rows else pa.array([], pa.string()), np.stack([np.append(often[c].to_numpy(), 0.0) for c in names])))
+    table = np.stack([np.append(often[c].to_numpy(), 0.0) for c in names])
+    rare, last = often.num_rows, often.num_rows + 1
+    chances = np.column_stack([10 ** table[2:], 10 ** ends[2:]])
+    chances[:, rare] = np.maximum(1 - chances[:, :rare].sum(axis=1) - chances[:, last], 1e-9)
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((often["token"].combine_chunks() if often.num_rows else pa.array([], pa.string()), table))
+
+    def kinds(doc: np.ndarray, starts: np.ndarray, values: np.ndarray) -> np.ndarray:
+        """The class that the words before each word fit with 90 % certainty, or ``classes``."""
+        sums = np.cumsum(values, axis=1) - values
+        sums += shares[:, None] - sums[:, np.minimum(starts, values.shape[1] - 1)][:, doc]
+        best = sums.max(axis=0)
+        return np.where((10 ** (sums - best)).sum(axis=0) < 1 / 0.9, sums.argmax(axis=0), classes)
 
     def add_up(batches):
         row = TaskContext.get().partitionId() << 33
         tokens, values = shared.value
         for batch in chunks(batches, "text"):
             bounds, words = words_of(pc.ascii_lower(batch.column("text")))
+            bounds = bounds - bounds[0]
             codes, distinct = coded(words)
-            place = pc.fill_null(pc.index_in(distinct, value_set=tokens), len(tokens)).to_numpy(zero_copy_only=False)
+            place = pc.fill_null(pc.index_in(distinct, value_set=tokens), rare).to_numpy(zero_copy_only=False)
             doc = np.repeat(np.arange(batch.num_rows), np.diff(bounds))
             sums = [np.bincount(doc, v[place][codes], batch.num_rows) + e for v, e in zip(values, ends, strict=True)]
-            rare = place[codes] == len(tokens)
-            keys, n = np.unique(doc[rare] * max(1, len(distinct)) + codes[rare], return_counts=True)
+            # Every text's words, then its end.
+            symbols = np.insert(place[codes].astype(np.int64), bounds[1:], last)
+            whole, starts = np.repeat(np.arange(batch.num_rows), np.diff(bounds) + 1), bounds + np.arange(batch.num_rows + 1)
+            kind = kinds(whole, starts[:-1], values[2:, np.minimum(symbols, rare)])
+            symbols = pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array((kind << word_mixing.SYMBOL_BITS | symbols).astype(np.int32)))
+            unknown = place[codes] == rare
+            keys, n = np.unique(doc[unknown] * max(1, len(distinct)) + codes[unknown], return_counts=True)
             where, which = np.divmod(keys, max(1, len(distinct)))
             offsets = np.searchsorted(where, np.arange(batch.num_rows + 1)).astype(np.int32)
             rest = pa.StructArray.from_arrays([distinct.take(pa.array(which)), pa.array(n)], names=["token", "n"])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(row, row + batch.num_rows)), batch.column("doc_id"), batch.column("held_out"), batch.column("n_bytes"), pa.array(np.diff(bounds) + 1), *map(pa.array, sums), pa.ListArray.from_arrays(pa.array(offsets), rest)],
-                names=["row", "doc_id", "held_out", "n_bytes", "n_tokens", *names, "rest"],
+                [pa.array(np.arange(row, row + batch.num_rows)), batch.column("doc_id"), batch.column("held_out"), batch.column("n_bytes"), pa.array(np.diff(bounds) + 1), *map(pa.array, sums), symbols, pa.ListArray.from_arrays(pa.array(offsets), rest)],
+                names=["row", "doc_id", "held_out", "n_bytes", "n_tokens", *names, "symbols", "rest"],
             )
             row += batch.num_rows
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"row long, doc_id {kind}, held_out boolean, n_bytes long, n_tokens long, {', '.join(f'{c} double' for c in names)}, rest array<struct<token: string, n: long>>"
-    rows = materialize(docs.select("doc_id", "text", "held_out", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes")).mapInArrow(add_up, schema), "text-model-texts")
-    rest = rows.select("row", F.inline("rest").alias("token", "times")).join(scored, "token").groupBy("row").agg(*[F.sum(F.col("times") * F.col(c)).alias(f"more_{c}") for c in names])
-    joined = rows.drop("rest").join(rest, "row", "left")
-    return joined.select("doc_id", "held_out", "n_bytes", "n_tokens", *[(F.col(c) + F.coalesce(f"more_{c}", F.lit(0.0))).alias(c) for c in names])
+    plain = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_bytes long, n_tokens long, {', '.join(f'{c} double' for c in names)}"
+    rows = materialize(docs.select("doc_id", "text", "held_out", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes")).mapInArrow(add_up, f"{plain}, symbols array<int>, rest array<struct<token: string, n: long>>"), "text-model-texts")
+    overall = 10**shares @ chances
+    fitted = word_mixing.fit(rows.where("NOT held_out").select("symbols"), word_mixing.untrained(np.vstack([chances, overall])))
+
+    def read(batches):
+        model = fitted()
+        for batch in batches:
+            total = np.zeros(batch.num_rows)
+            for text, symbols, kind, contexts in word_mixing.pieces(batch.column("symbols"), last):
+                total += np.bincount(text, model.score(symbols, kind, contexts), batch.num_rows)
+            yield batch.drop_columns(["symbols"]).append_column("running", pa.array(total))
+
+    running = rows.drop("rest").mapInArrow(read, f"{plain}, running double")
+    more = [F.sum(F.col("times") * F.col(c)).alias(f"more_{c}") for c in names]
+    rest = rows.select("row", F.inline("rest").alias("token", "times")).join(scored, "token").groupBy("row").agg(F.sum("times").alias("n_rare"), *more)
+    joined = running.join(rest, "row", "left").fillna(0, ["n_rare", *[f"more_{c}" for c in names]])
+    fits = [F.col(f"class_{k}") + float(s) for k, s in enumerate(shares)]
+    named = [fit + F.col(f"more_class_{k}") - F.col("n_rare") * float(np.log10(chances[k, rare])) for k, fit in enumerate(fits)]
+    return joined.select("doc_id", "held_out", "n_bytes", "n_tokens", *[(F.col(c) + F.col(f"more_{c}")).alias(c) for c in ("known", "base")], (F.col("running") + _total(named) - _total(fits)).alias("score"))
 
 
 def score_texts(docs: DataFrame, held_out: Column, classes: tuple[str, ...] = ("de", "en", "es", "fr")) -> DataFrame:
@@ -168,12 +210,10 @@ def score_texts(docs: DataFrame, held_out: Column, classes: tuple[str, ...] = ("
     known = words.where(" + ".join(f"n_{k}" for k in range(n)) + " > 0")
     sums = known.agg(F.count(F.lit(1)), *[F.coalesce(F.sum(f"n_{k}"), F.lit(0)) for k in range(n)]).first()
     totals = np.array(sums[1:], np.int64)
-    texts = _texts(marked, _scored(words, fit_spelling(known.select("token")), totals, sums[0]), n)
     shares = np.log10((totals + 1) / (totals.sum() + n))
-    by_class = [F.col(f"class_{k}") + F.lit(float(s)) for k, s in enumerate(shares)]
-    best = F.greatest(*by_class)
-    score = best + F.log10(sum(F.pow(F.lit(10.0), c - best) for c in by_class))
-    return texts.select("doc_id", "held_out", "n_tokens", F.round("known").cast("long").alias("n_known"), F.lit(int(totals.sum())).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), score.alias("score"), (-score / np.log10(2) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
+    texts = _texts(marked, _scored(words, fit_spelling(known.select("token")), totals, sums[0]), shares)
+    score = F.col("score")
+    return texts.select("doc_id", "held_out", "n_tokens", F.round("known").cast("long").alias("n_known"), F.lit(int(totals.sum())).cast("long").alias("train_tokens"), F.col("base").alias("base_score"), score, (-score / np.log10(2) / F.greatest("n_bytes", F.lit(1))).alias("bits_per_byte"))
 
 
 def run_text_scores(spark: SparkSession, root: str) -> DataFrame:

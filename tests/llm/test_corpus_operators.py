@@ -206,6 +206,17 @@ def test_text_scores_have_the_right_base(docs):
     assert all(r.score < 0 for r in got)
 
 
+def test_text_scores_depend_on_the_order_of_words(spark):
+    # Made-up sentences in which each word fixes the next one.
+    dice, chain = random.Random(4), [f"word{k}" for k in range(40)]
+    fluent = lambda: " ".join((chain * 2)[(a := dice.randrange(40)) : a + 30])
+    shuffled = lambda text: " ".join(dice.sample(text.split(), 30))
+    held = [fluent() for _ in range(20)]
+    rows = [(k, t, "en") for k, t in enumerate([*held, *map(shuffled, held), *(fluent() for _ in range(400))])]
+    got = {r.doc_id: r.score for r in text_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string"), F.col("doc_id") < 40).collect()}
+    assert all(got[k] > got[k + 20] + 5 for k in range(20))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert near_copies.near_copies(none).count() == 0
