@@ -5,6 +5,10 @@ On a cluster: ``spark-submit --py-files stratus.zip stratus/__main__.py <job> --
 Streaming jobs: ``python -m stratus stream <job> --landing DIR --out DIR --checkpoint DIR
 [--continuous]``; the forecast stream also needs ``--root`` for its readings snapshot.
 
+Straight from text files: ``python -m stratus text climate_report --temperature FILES
+--precipitation FILES --region FILES --out DIR`` and ``python -m stratus text kernel_forecast
+--temperature FILES --stations FILES --out DIR``.
+
 Runs one named job over the tables under ROOT.  Query jobs write their
 result to OUT (Parquet by default, ``--format text`` for ``;``-separated
 text) or, without OUT, print the first rows.  Writing jobs need OUT.
@@ -65,10 +69,52 @@ def stream_main(argv: list[str]) -> int:
     return 0
 
 
+def add_forecast_options(place) -> None:
+    place.add_argument("--latitude", type=float, default=kernel.DEFAULT_LATITUDE)
+    place.add_argument("--longitude", type=float, default=kernel.DEFAULT_LONGITUDE)
+    place.add_argument("--date", default=kernel.DEFAULT_DATE, help="day to forecast, YYYY-MM-DD")
+    place.add_argument("--hours", type=int, nargs="+", default=kernel.DEFAULT_HOURS)
+    place.add_argument("--bandwidths", type=float, nargs=3, default=kernel.DEFAULT_BANDWIDTHS, metavar=("KM", "DAYS", "HOURS"))
+    place.add_argument("--true-distance", action="store_true", help="measure distances without exchanging latitude and longitude")
+
+
+def forecast_settings(args: argparse.Namespace) -> dict:
+    """Arguments of ``kernel.forecast`` from the command line."""
+    spec = kernel.ForecastSpec(*args.bandwidths, swap_axes=not args.true_distance)
+    return {"latitude": args.latitude, "longitude": args.longitude, "date": args.date, "hours": args.hours, "spec": spec}
+
+
+def text_main(argv: list[str]) -> int:
+    from stratus.plans import text_jobs
+
+    parser = argparse.ArgumentParser(prog="stratus text", description=__doc__)
+    jobs = parser.add_subparsers(dest="job", required=True)
+    report = jobs.add_parser("climate_report")
+    report.add_argument("--precipitation", required=True, help="precipitation reading files")
+    report.add_argument("--region", required=True, help="station list files of the region")
+    report.add_argument("--run-id", help="name of the run; a rerun with the same name writes what is missing")
+    report.add_argument("--overwrite", action="store_true", help="replace the results of another run")
+    place = jobs.add_parser("kernel_forecast")
+    place.add_argument("--stations", required=True, help="station list files")
+    add_forecast_options(place)
+    for job in (report, place):
+        job.add_argument("--temperature", required=True, help="temperature reading files")
+        job.add_argument("--out", required=True, help="output folder")
+    args = parser.parse_args(argv)
+    spark = configure(SparkSession.builder.appName(f"stratus-text-{args.job}").getOrCreate())
+    if args.job == "climate_report":
+        text_jobs.text_climate_report(spark, args.temperature, args.precipitation, args.region, args.out, args.run_id, args.overwrite)
+    else:
+        text_jobs.text_kernel_forecast(spark, args.temperature, args.stations, args.out, **forecast_settings(args))
+    return 0
+
+
 def main(argv: list[str] | None = None) -> int:
     argv = sys.argv[1:] if argv is None else argv
     if argv and argv[0] == "stream":
         return stream_main(argv[1:])
+    if argv and argv[0] == "text":
+        return text_main(argv[1:])
     parser = argparse.ArgumentParser(prog="stratus", description=__doc__)
     parser.add_argument("job", choices=sorted([*JOBS, *WRITERS]))
     parser.add_argument("--root", required=True, help="folder holding <table>.parquet files")
@@ -78,12 +124,7 @@ def main(argv: list[str] | None = None) -> int:
     report = parser.add_argument_group("climate_report")
     report.add_argument("--run-id", help="name of the report run; a rerun with the same name writes what is missing")
     report.add_argument("--overwrite", action="store_true", help="replace the results of another run")
-    place = parser.add_argument_group("kernel_forecast_text")
-    place.add_argument("--latitude", type=float, default=kernel.DEFAULT_LATITUDE)
-    place.add_argument("--longitude", type=float, default=kernel.DEFAULT_LONGITUDE)
-    place.add_argument("--date", default=kernel.DEFAULT_DATE, help="day to forecast, YYYY-MM-DD")
-    place.add_argument("--hours", type=int, nargs="+", default=kernel.DEFAULT_HOURS)
-    place.add_argument("--bandwidths", type=float, nargs=3, default=kernel.DEFAULT_BANDWIDTHS, metavar=("KM", "DAYS", "HOURS"))
+    add_forecast_options(parser.add_argument_group("kernel_forecast_text"))
     args = parser.parse_args(argv)
 
     spark = configure(SparkSession.builder.appName(f"stratus-{args.job}").getOrCreate())
@@ -93,10 +134,7 @@ def main(argv: list[str] | None = None) -> int:
         run_writer(
             spark, args.job, args.root, args.out,
             report={"run_id": args.run_id, "overwrite": args.overwrite},
-            forecast={
-                "latitude": args.latitude, "longitude": args.longitude, "date": args.date, "hours": args.hours,
-                "spec": kernel.ForecastSpec(*args.bandwidths),
-            },
+            forecast=forecast_settings(args),
         )
         return 0
     df = JOBS[args.job](spark, args.root)

@@ -106,7 +106,7 @@ def run_writer(spark, name: str, root: str, out: str, report: dict | None = None
     if name.startswith("ingest_"):
         feed = {"ingest_temperature_lines": "temperature", "ingest_precipitation_lines": "precipitation",
                 "ingest_station_lines": "stations", "ingest_county_station_lines": "county_stations"}[name]
-        return ingest.ingest_to_tables(T.reading_lines(spark, root), feed, f"{out}/rows", f"{out}/quarantine")
+        return ingest.ingest_to_table(T.reading_lines(spark, root), feed, out)
     if name == "quarantine_bad_lines":
         return quality.write_table(ingest.quarantine_all(T.reading_lines(spark, root)), out)
     raise KeyError(name)

@@ -479,11 +479,12 @@ def run_regional_monthly_precipitation(spark: SparkSession, root: str) -> DataFr
     return _saved(spark, "regional_monthly_precipitation", regional_precipitation(tables.precipitation(spark, root), tables.county_stations(spark, root)))
 
 
-def run_climate_report(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Write the report under ``out_dir`` (default: a fresh folder in the shared work area)."""
+def run_climate_report(spark: SparkSession, root: str, out_dir: str | None = None, run_id: str | None = None) -> DataFrame:
+    """Write the report under ``out_dir`` (default: a fresh folder in the shared work area); ``run_id`` lets a rerun finish it."""
     return climate_report(
         tables.temperature(spark, root),
         tables.precipitation(spark, root),
         tables.county_stations(spark, root),
         out_dir or work_folder(spark, "climate-report"),
+        run_id=run_id,
     )

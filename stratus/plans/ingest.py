@@ -3,8 +3,7 @@
 Each feed's lines are parsed by field position (see ``sources.lines``).
 Valid lines become typed rows of the feed's table; every other line goes to
 the quarantine with its feed, line number, text and the first rule it
-broke.  Writing is idempotent per target folder: a target is created once
-and never overwritten unless asked.
+broke.  A target folder is created once and never overwritten.
 """
 
 from __future__ import annotations
@@ -14,37 +13,27 @@ from pyspark.sql import functions as F
 
 from ..session import work_folder
 from ..sources import tables
-from ..sources.lines import line_reasons, parse_feed, rejected_lines, valid_rows, FEEDS
+from ..sources.lines import line_reasons, parse_feed, rejected_lines, FEEDS
+from ..streaming.sink import commit
 
 
-def ingest_feed(lines: DataFrame, feed: str) -> DataFrame:
-    """Typed rows of the valid lines of one feed."""
-    return valid_rows(lines, feed)
+def ingest_to_table(lines: DataFrame, feed: str, path: str, resume: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Parse a feed's lines in one pass and write them to one table; returns its typed rows and its quarantine.
 
-
-def quarantine_of(lines: DataFrame, feed: str) -> DataFrame:
-    """Rejected lines of one feed with a reason."""
-    return parse_feed(lines, feed).where(F.col("reason").isNotNull()).select(
-        "line_id", "feed", "line_no", "line", "reason"
-    )
-
-
-def ingest_to_tables(lines: DataFrame, feed: str, table_path: str, quarantine_path: str, mode: str = "errorifexists") -> DataFrame:
-    """Write a feed's typed rows and its quarantined lines; return the typed table read back.
-
-    The lines are parsed once and cached for the two writes.
+    The table at ``path`` is split by ``outcome``: ``valid`` lines have typed
+    columns, ``rejected`` ones keep their text, position and the first rule they
+    broke.  It appears under its name only when complete, so a run can be
+    repeated after a stop.  A complete table is refused, or with ``resume``
+    taken as it is.
     """
-    spark = lines.sparkSession
-    parsed = parse_feed(lines, feed).persist()
-    try:
-        _, typed = FEEDS[feed]
-        typed(parsed.where(F.col("reason").isNull())).write.mode(mode).parquet(table_path)
-        parsed.where(F.col("reason").isNotNull()).select("line_id", "feed", "line_no", "line", "reason").write.mode(
-            mode
-        ).parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
-    return spark.read.parquet(table_path)
+    bad = F.col("reason").isNotNull()
+    outcome = F.when(bad, "rejected").otherwise("valid").alias("outcome")
+    rows = FEEDS[feed][1](parse_feed(lines, feed), F.when(bad, F.struct("feed", "line_no", "line", "reason")).alias("rejected"), outcome)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    if not commit(rows, folder, name, ("outcome",)) and not resume:
+        raise FileExistsError(f"{path} already exists")
+    table = lines.sparkSession.read.schema(rows.schema).parquet(path)
+    return table.where("outcome = 'valid'").drop("rejected", "outcome"), table.where("outcome = 'rejected'").select("line_id", "rejected.*")
 
 
 def quarantine_all(lines: DataFrame) -> DataFrame:
@@ -62,8 +51,7 @@ def route_all(lines: DataFrame) -> DataFrame:
 
 
 def _run(spark: SparkSession, root: str, feed: str) -> DataFrame:
-    out = work_folder(spark, f"ingest-{feed}")
-    return ingest_to_tables(tables.reading_lines(spark, root), feed, f"{out}/rows", f"{out}/quarantine")
+    return ingest_to_table(tables.reading_lines(spark, root), feed, work_folder(spark, f"ingest-{feed}"))[0]
 
 
 def run_ingest_temperature_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -112,8 +112,8 @@ def _null_if_empty(c: str) -> Column:
     return F.when(F.col(c) != "", F.col(c))
 
 
-def typed_readings(parsed: DataFrame) -> DataFrame:
-    """Typed reading rows from parsed, valid reading lines."""
+def typed_readings(parsed: DataFrame, *also: Column) -> DataFrame:
+    """Typed reading rows from parsed reading lines, with the columns in ``also`` added."""
     time = _null_if_empty("f_time")
     return parsed.select(
         "line_id",
@@ -122,21 +122,23 @@ def typed_readings(parsed: DataFrame) -> DataFrame:
         time.alias("obs_time"),
         F.substring(time, 1, 2).try_cast("int").alias("obs_hour"),
         F.col("f_value").try_cast("double").alias("value"),
+        *also,
     )
 
 
-def typed_stations(parsed: DataFrame) -> DataFrame:
+def typed_stations(parsed: DataFrame, *also: Column) -> DataFrame:
     return parsed.select(
         "line_id",
         F.col("f_station").alias("station"),
         _null_if_empty("f_name").alias("name"),
         F.col("f_latitude").try_cast("double").alias("latitude"),
         F.col("f_longitude").try_cast("double").alias("longitude"),
+        *also,
     )
 
 
-def typed_county(parsed: DataFrame) -> DataFrame:
-    return parsed.select("line_id", F.col("f_station").alias("station"), _null_if_empty("f_name").alias("name"))
+def typed_county(parsed: DataFrame, *also: Column) -> DataFrame:
+    return parsed.select("line_id", F.col("f_station").alias("station"), _null_if_empty("f_name").alias("name"), *also)
 
 
 FEEDS = {

@@ -14,11 +14,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .lines import county_reason, reading_reason, station_reason, typed_county, typed_readings, typed_stations, all_named_fields
+from .lines import parse_feed, typed_county, typed_readings, typed_stations
 
 
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).select(F.monotonically_increasing_id().alias("line_id"), F.col("value").alias("line"))
+def text_lines(spark: SparkSession, path: str, feed: str) -> DataFrame:
+    """The lines of text files as raw lines of ``feed``; only a line feed ends a line.  Lines have no numbers in their file."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(F.monotonically_increasing_id().alias("line_id"), F.lit(feed).alias("feed"), F.lit(None).cast("bigint").alias("line_no"), F.col("value").alias("line"))
 
 
 def _checked(parsed: DataFrame, on_error: str) -> DataFrame:
@@ -34,25 +36,25 @@ def _checked(parsed: DataFrame, on_error: str) -> DataFrame:
 
 def read_temperature(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
     """Typed temperature readings (station, obs_date, obs_time, obs_hour, value) from text files."""
-    parsed = all_named_fields(_lines(spark, path)).withColumn("reason", reading_reason(False))
+    parsed = parse_feed(text_lines(spark, path, "temperature"), "temperature")
     return typed_readings(_checked(parsed, on_error)).drop("line_id")
 
 
 def read_precipitation(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
     """Typed precipitation readings from text files; the time field may be empty."""
-    parsed = all_named_fields(_lines(spark, path)).withColumn("reason", reading_reason(True))
+    parsed = parse_feed(text_lines(spark, path, "precipitation"), "precipitation")
     return typed_readings(_checked(parsed, on_error)).drop("line_id")
 
 
 def read_stations(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
     """Station id, name, latitude (field 4) and longitude (field 5) from text files."""
-    parsed = all_named_fields(_lines(spark, path)).withColumn("reason", station_reason())
+    parsed = parse_feed(text_lines(spark, path, "stations"), "stations")
     return typed_stations(_checked(parsed, on_error)).drop("line_id")
 
 
 def read_region_stations(spark: SparkSession, path: str, on_error: str = "fail") -> DataFrame:
     """A region's station list (id and name) from text files."""
-    parsed = all_named_fields(_lines(spark, path)).withColumn("reason", county_reason())
+    parsed = parse_feed(text_lines(spark, path, "county_stations"), "county_stations")
     return typed_county(_checked(parsed, on_error)).drop("line_id")
 
 

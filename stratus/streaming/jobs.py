@@ -161,21 +161,18 @@ def ingest_lines_stream(
 ):
     """Parse raw lines as they arrive; append typed rows per feed and rejected lines to a quarantine.
 
-    Each batch is parsed once (persisted), then committed to
+    Each batch is parsed once, into the shared work folder, then committed to
     ``<out>/<feed>`` for each feed and to ``<out>/quarantine``.
     """
     stream = _stream(spark, landing, SCHEMAS["reading_lines"], files_per_batch)
 
     def handle(batch: DataFrame, batch_id: int):
-        parsed = line_reasons(batch).persist()
-        try:
-            for feed, (_, typed) in FEEDS.items():
-                ok = parsed.where((F.col("feed") == feed) & F.col("reason").isNull())
-                write_batch(typed(ok), f"{out}/{feed}", batch_id)
-            bad = parsed.where(F.col("reason").isNotNull()).select("line_id", "feed", "line_no", "line", "reason")
-            write_batch(bad, f"{out}/quarantine", batch_id)
-        finally:
-            parsed.unpersist()
+        parsed = materialize(line_reasons(batch), "parsed-lines")
+        for feed, (_, typed) in FEEDS.items():
+            ok = parsed.where((F.col("feed") == feed) & F.col("reason").isNull())
+            write_batch(typed(ok), f"{out}/{feed}", batch_id)
+        bad = parsed.where(F.col("reason").isNotNull()).select("line_id", "feed", "line_no", "line", "reason")
+        write_batch(bad, f"{out}/quarantine", batch_id)
 
     return _run(stream, checkpoint, handle, available_now=available_now)
 

@@ -15,7 +15,7 @@ def write_batch(df: DataFrame, table_path: str, batch_id: int) -> bool:
     return commit(df, table_path, f"batch_id={batch_id}")
 
 
-def commit(df: DataFrame, folder: str, name: str) -> bool:
+def commit(df: DataFrame, folder: str, name: str, partition_by: tuple[str, ...] = ()) -> bool:
     """Write ``df`` as Parquet to ``<folder>/<name>``; skip if that is already complete.
 
     Rows are written to a hidden staging folder and renamed into place, so a
@@ -27,7 +27,7 @@ def commit(df: DataFrame, folder: str, name: str) -> bool:
     if is_complete(spark, target):
         return False
     staging = f"{folder}/_staging-{name.replace('=', '-')}-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(staging)
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(staging)
     fs, jstaging = hadoop_path(spark, staging)
     _, jtarget = hadoop_path(spark, target)
     if is_complete(spark, target):
