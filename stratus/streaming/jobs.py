@@ -16,6 +16,7 @@ from ..plans.kernel import ForecastSpec, forecast_cells, forecast_requests
 from ..session import materialize
 from ..sources.lines import FEEDS, line_reasons
 from ..sources.tables import READINGS_SCHEMA, SCHEMAS
+from . import keyed_table
 from .sink import commit, last_update_per_key, read_batches, write_batch
 
 READING_KEY = ["station", "obs_date", "obs_time"]
@@ -39,7 +40,7 @@ def _run(query_df: DataFrame, checkpoint: str, handler, output_mode: str = "appe
 
 # --- keyed incremental load ------------------------------------------------------------------
 
-def latest_versions(readings: DataFrame) -> DataFrame:
+def latest_versions(readings: DataFrame, keys: list[str] = READING_KEY) -> DataFrame:
     """One row per (station, obs_date, obs_time): its latest delivered version.
 
     The greatest loaded_at wins, then the greatest value (NULL lowest),
@@ -48,9 +49,9 @@ def latest_versions(readings: DataFrame) -> DataFrame:
     map-side partial stage, so a key delivered very many times is reduced
     before the shuffle.  Those three columns and the key are the whole row.
     """
-    best = readings.groupBy(*READING_KEY).agg(F.max(F.struct("loaded_at", "value", "quality")).alias("v"))
+    best = readings.groupBy(*keys).agg(F.max(F.struct("loaded_at", "value", "quality")).alias("v"))
     return best.select(
-        *READING_KEY,
+        *keys,
         F.col("v.value").alias("value"),
         F.col("v.quality").alias("quality"),
         F.col("v.loaded_at").alias("loaded_at"),
@@ -58,25 +59,26 @@ def latest_versions(readings: DataFrame) -> DataFrame:
 
 
 def load_incremental(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = 1, available_now: bool = True
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = 1, available_now: bool = True, slices: int = 1
 ):
-    """Stream readings from ``landing`` and upsert them into the keyed table at ``table``.
+    """Stream readings from ``landing`` into the keyed table at ``table``, which keeps the latest version of each.
 
-    Each micro-batch is reduced to its latest version per key before it is
-    committed; ``read_keyed_table`` merges the committed batches.
+    See ``keyed_table.upsert`` for ``slices``.
     """
-    stream = _stream(spark, landing, READINGS_SCHEMA, files_per_batch)
+    return _keep(_stream(spark, landing, READINGS_SCHEMA, files_per_batch), table, checkpoint, READING_KEY, latest_versions, available_now, slices)
 
-    def handle(batch: DataFrame, batch_id: int):
-        write_batch(latest_versions(batch), table, batch_id)
 
-    return _run(stream, checkpoint, handle, available_now=available_now)
+def _keep(stream: DataFrame, table: str, checkpoint: str, keys: list[str], merge, available_now: bool, slices: int):
+    """Merge a stream into a keyed table."""
+    query = _run(stream, checkpoint, lambda batch, batch_id: keyed_table.upsert(batch, table, batch_id, keys, merge, slices), available_now=available_now)
+    if available_now:
+        keyed_table.tidy(stream.sparkSession, table)
+    return query
 
 
 def read_keyed_table(spark: SparkSession, table: str) -> DataFrame:
-    """Current rows of a keyed readings table: the latest version of each key over all batches."""
-    df = read_batches(spark, table, READINGS_SCHEMA).drop("batch_id")
-    return latest_versions(df)
+    """Current rows of a keyed readings table."""
+    return keyed_table.read(spark, table, READINGS_SCHEMA)
 
 
 # --- live daily extremes --------------------------------------------------------------------------
@@ -84,30 +86,26 @@ def read_keyed_table(spark: SparkSession, table: str) -> DataFrame:
 DAILY_EXTREMES_SCHEMA = "station string, obs_date date, min_value double, max_value double, n_readings bigint"
 
 
+def merged_extremes(days: DataFrame, keys: list[str]) -> DataFrame:
+    """One row per station and day from several that each cover a part of its readings."""
+    return days.groupBy(*keys).agg(F.min("min_value").alias("min_value"), F.max("max_value").alias("max_value"), F.sum("n_readings").alias("n_readings"))
+
+
 def daily_extremes_stream(
-    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = 1, available_now: bool = True
+    spark: SparkSession, landing: str, table: str, checkpoint: str, files_per_batch: int | None = 1, available_now: bool = True, slices: int = 1
 ):
     """Keep daily lowest/highest temperature per station up to date as readings stream in.
 
-    A streaming aggregation in update mode: state holds one row per station
-    and day (no watermark, so late rows still update their day), and each
-    batch commits the days it changed.
+    Each batch is merged into the days it has readings for, late ones
+    included.  The keyed table is the only state, so memory doesn't grow with the record.
     """
-    stream = _stream(spark, landing, READINGS_SCHEMA, files_per_batch)
-    agg = (
-        stream.where(F.col("value").isNotNull())
-        .groupBy("station", "obs_date")
-        .agg(F.min("value").alias("min_value"), F.max("value").alias("max_value"), F.count(F.lit(1)).alias("n_readings"))
-    )
-
-    def handle(batch: DataFrame, batch_id: int):
-        write_batch(batch, table, batch_id)
-
-    return _run(agg, checkpoint, handle, output_mode="update", available_now=available_now)
+    stream = _stream(spark, landing, READINGS_SCHEMA, files_per_batch).where(F.col("value").isNotNull())
+    days = stream.select("station", "obs_date", F.col("value").alias("min_value"), F.col("value").alias("max_value"), F.lit(1).cast("bigint").alias("n_readings"))
+    return _keep(days, table, checkpoint, ["station", "obs_date"], merged_extremes, available_now, slices)
 
 
 def read_daily_extremes(spark: SparkSession, table: str) -> DataFrame:
-    return last_update_per_key(read_batches(spark, table, DAILY_EXTREMES_SCHEMA), ["station", "obs_date"])
+    return keyed_table.read(spark, table, DAILY_EXTREMES_SCHEMA)
 
 
 # --- load volume ---------------------------------------------------------------------------------

@@ -1,8 +1,10 @@
 import datetime as dt
 import os
 
+import pytest
+
 from stratus.sources.tables import SCHEMAS
-from stratus.streaming import jobs
+from stratus.streaming import jobs, keyed_table
 
 SCHEMA = "station string, obs_date date, obs_time string, value double, quality string, loaded_at timestamp"
 
@@ -112,3 +114,31 @@ def test_forecast_stream_starts_again_after_a_half_written_snapshot(spark, scrat
     jobs.forecast_requests_stream(spark, landing, temperature.limit(0), stations.limit(0), table, ckpt, snapshot=snapshot)
     got = sorted((r.request_id, r.prediction_sum) for r in jobs.read_forecasts(spark, table).collect())
     assert got == [(1, 20.0), (2, 20.0)]
+
+
+def test_keyed_table_holds_each_key_once_after_a_stop(spark, scratch_dir, monkeypatch):
+    landing, table, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "table", "ckpt"))
+    os.makedirs(landing)
+    old, new = dt.date(2018, 5, 1), dt.date(2019, 12, 31)
+    _deliver(spark, [("1", old, "06:00:00", 1.0, "G", _t(1)), ("1", new, "06:00:00", 1.0, "G", _t(1)), ("2", new, None, 4.0, "G", _t(1))], landing, "a")
+    jobs.load_incremental(spark, landing, table, ckpt, slices=3)
+    _deliver(spark, [("1", new, "06:00:00", 7.0, "G", _t(2)), ("3", new, "06:00:00", 8.0, "G", _t(2))], landing, "b")
+    written = keyed_table.commit
+
+    def stopped(df, folder, name, partition_by=()):
+        if folder.endswith("_state"):
+            raise RuntimeError("stopped before the batch counts")
+        return written(df, folder, name, partition_by)
+
+    monkeypatch.setattr(keyed_table, "commit", stopped)
+    with pytest.raises(Exception, match="stopped"):
+        jobs.load_incremental(spark, landing, table, ckpt, slices=3)
+    before = {(r.station, r.obs_date): r.value for r in jobs.read_keyed_table(spark, table).collect()}
+    assert before == {("1", old): 1.0, ("1", new): 1.0, ("2", new): 4.0}
+    monkeypatch.undo()
+    jobs.load_incremental(spark, landing, table, ckpt, slices=3)
+    want = {("1", old): 1.0, ("1", new): 7.0, ("2", new): 4.0, ("3", new): 8.0}
+    folder = spark.read.parquet(table)
+    assert folder.count() == jobs.read_keyed_table(spark, table).count() == len(want)
+    assert {(r.station, r.obs_date): r.value for r in folder.collect()} == want
+    assert folder.where(folder.obs_date == old).first().version == 0  # a batch rewrites only the years it has rows for
