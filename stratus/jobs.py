@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import climate, ingest, kernel, models, precipitation, quality, stations, temperature
+from .plans import climate, history, ingest, kernel, models, neighbours, precipitation, quality, regression, stations, temperature
 
 JOBS = {
     "yearly_max_temperature": climate.run_yearly_max_temperature,
@@ -57,6 +57,10 @@ JOBS = {
     "nearest_stations": stations.run_nearest_stations,
     "station_pair_correlation": stations.run_station_pair_correlation,
     "idw_monthly_grid": stations.run_idw_monthly_grid,
+    "readings_at_station_position": history.run_readings_at_station_position,
+    "station_homogeneity_test": neighbours.run_station_homogeneity_test,
+    "neighbor_consistency_check": neighbours.run_neighbor_consistency_check,
+    "temperature_regression_model": regression.run_temperature_regression_model,
     "forecast_backtest": models.run_forecast_backtest,
     "bandwidth_cv_search": models.run_bandwidth_cv_search,
     "station_kmeans_clusters": models.run_station_kmeans_clusters,

@@ -136,12 +136,16 @@ def nearest_neighbours(stations: DataFrame, k: int = 5, start_radius_km: float |
     return out.select("station", F.col("rank").cast("int").alias("rank"), "neighbor", "distance_km")
 
 
-NEAREST_STATIONS_SQL = f"""
+NEIGHBOUR_DISTANCE_SQL = f"""
 WITH p AS (SELECT DISTINCT station, latitude, longitude FROM weather_stations
-           WHERE latitude IS NOT NULL AND longitude IS NOT NULL),
-d AS (SELECT a.station, b.station AS neighbor,
-             min({_hav_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')}) AS distance_km
-      FROM p a, p b WHERE a.station <> b.station GROUP BY 1, 2),
+           WHERE latitude IS NOT NULL AND longitude IS NOT NULL)
+SELECT a.station, b.station AS neighbor,
+       min({_hav_sql('a.latitude', 'a.longitude', 'b.latitude', 'b.longitude')}) AS distance_km
+FROM p a, p b WHERE a.station <> b.station GROUP BY 1, 2
+"""
+
+NEAREST_STATIONS_SQL = f"""
+WITH d AS ({NEIGHBOUR_DISTANCE_SQL}),
 r AS (SELECT *, row_number() OVER (PARTITION BY station ORDER BY distance_km, neighbor) AS rank FROM d)
 SELECT station, CAST(rank AS INTEGER) AS rank, neighbor, distance_km FROM r WHERE rank <= 5
 """
