@@ -81,22 +81,22 @@ def exact_copies(batches: list[DataFrame]) -> DataFrame:
     rows with one doc_id, one is kept.  Other columns are not read.
     """
     snapshots: list[tuple[DataFrame, DataFrame, int]] = []
-    merged = []
+    groups = None
     for docs in batches:
-        texts = materialize(distinct_texts(docs), "copies-batch")
-        fresh = texts
+        fresh = materialize(distinct_texts(docs), "copies-batch")
         for stored, filters, buckets in snapshots:
             maybe = screen(fresh, filters, buckets)
-            positives = fresh.join(maybe, "text_sha256").select("text_sha256", F.col("bare").alias("new_bare"))
-            known = materialize(positives.join(stored.select("text_sha256", "bare"), "text_sha256").where("new_bare = bare").select("text_sha256"), "copies-known")
+            positives = fresh.join(maybe, "text_sha256").withColumnRenamed("bare", "new_bare")
+            known = positives.join(stored.select("text_sha256", "bare"), "text_sha256").where("new_bare = bare")
+            known = materialize(known.select("text_sha256", F.col("best").alias("new_best"), F.col("copies").alias("more")), "copies-known")
+            # Only texts that a snapshot has change its groups; the others are groups of their own.
+            groups = groups.join(known, "text_sha256", "left").select("text_sha256", F.least("best", "new_best").alias("best"), (F.col("copies") + F.coalesce("more", F.lit(0))).alias("copies"))
             fresh = fresh.join(known, "text_sha256", "left_anti")
-        merged.append(texts.select("text_sha256", "best", "copies"))
-        if len(merged) < len(batches):
+        own = fresh.select("text_sha256", "best", "copies")
+        groups = own if groups is None else groups.unionByName(own)
+        if len(snapshots) < len(batches) - 1:
             snapshots.append(take_snapshot(fresh))
-    groups = merged[0]
-    for more in merged[1:]:
-        groups = groups.unionByName(more)
-    groups = groups.groupBy("text_sha256").agg(F.min("best").alias("best"), F.sum("copies").alias("group_size"))
+    groups = groups.withColumnRenamed("copies", "group_size")
     rows = batches[0].select("doc_id", "text")
     for more in batches[1:]:
         rows = rows.unionByName(more.select("doc_id", "text"))

@@ -13,6 +13,8 @@ from .words import coded, ragged, words_of
 
 # A word that ends in one of these marks, after a letter or digit, falls into two parts that are encoded apart.
 PUNCTUATED = r"^(?P<stem>.*[\pL\pN])(?P<marks>[.,;:!?]+)$"
+# Its small form ends in a combining dot, which belongs to the marks after it.
+DOTTED_CAPITAL = r"İ[.,;:!?]+$"
 SMALL_LETTERS = "^[a-zß-öø-ÿ]+$"
 
 
@@ -64,7 +66,8 @@ def encode(texts: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndar
     codes, distinct = coded(words)
     lowered = pc.ascii_lower(distinct)
     split = pc.extract_regex(lowered, PUNCTUATED)
-    cut = pc.and_(split.is_valid(), pc.invert(pc.match_substring(lowered, "<|"))).to_numpy(zero_copy_only=False)
+    whole = pc.or_(pc.match_substring(lowered, "<|"), pc.match_substring_regex(lowered, DOTTED_CAPITAL))
+    cut = pc.and_(split.is_valid(), pc.invert(whole)).to_numpy(zero_copy_only=False)
     stems = pc.if_else(pa.array(cut), pc.struct_field(split, "stem"), pc.if_else(pc.match_substring(lowered, "<|"), distinct, lowered))
     marks = pc.struct_field(split, "marks").filter(pa.array(cut))
     part_codes, parts = coded(pa.concat_arrays([stems, marks]))

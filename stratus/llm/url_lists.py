@@ -42,7 +42,9 @@ def validity(entries: DataFrame) -> DataFrame:
     a null in any of the three are ignored.
     """
     rank = F.array_position(F.array(*map(F.lit, ("remove", "allow", "block"))), F.col("action"))
-    rule = F.regexp_replace(F.lower(F.trim("rule")), r"^\.+|/+$", "")
+    bare = F.regexp_replace(F.trim("rule"), r"^\.+|/+$", "")
+    # Hosts are written in small letters, paths as they are.
+    rule = F.concat(F.lower(F.substring_index(bare, "/", 1)), F.regexp_extract(bare, "/.*", 0))
     dated = entries.select(rule.alias("rule"), "listed_at", rank.alias("rank")).where("rule != '' AND listed_at IS NOT NULL AND rank > 0")
     single = dated.groupBy("rule", "listed_at").agg(F.max("rank").alias("rank"))
     after = Window.partitionBy("rule").orderBy("listed_at")
