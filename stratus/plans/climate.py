@@ -16,7 +16,7 @@ from ..functions.dates import month_of, year_bounds, year_of
 from ..functions.exact import from_tenths, ratio_half_away, to_tenths
 from ..operators.aggregates import non_null, stations_by_key
 from ..operators.relational import by_keys_desc, by_measure, only_stations, within
-from ..session import work_folder
+from ..session import materialize, work_folder
 from ..sources import tables
 from ..sources.text import count_lines, hadoop_path, is_complete, path_exists, read_text, save_text, write_text
 
@@ -31,6 +31,11 @@ def _in_range(readings: DataFrame, years: tuple[int, int]) -> DataFrame:
     return non_null(readings.where(year_bounds(*years)))
 
 
+def _together(calendar: DataFrame) -> DataFrame:
+    """A result with one row per year or month in one partition, which is sorted without sampling it first."""
+    return calendar.repartition(1)
+
+
 # --- yearly extremes -------------------------------------------------------
 
 def yearly_max(temperature: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
@@ -127,9 +132,10 @@ def write_yearly_extremes(extremes: DataFrame, out_dir: str, mode: str = "error"
     ``year;station_id;value`` lines ordered by value descending, then year.
     """
     paths = []
+    extremes = materialize(extremes, "yearly-extremes")
     for kind in ("max", "min"):
         rows = extremes.where(F.col("kind") == kind).select("year", "station_id", "value")
-        paths.append(write_text(by_measure(rows, "value", ["year"]), f"{out_dir.rstrip('/')}/{kind}", mode=mode))
+        paths.append(write_text(by_measure(_together(rows), "value", ["year"]), f"{out_dir.rstrip('/')}/{kind}", mode=mode))
     return paths[0], paths[1]
 
 
@@ -337,13 +343,13 @@ FROM a
 
 # Output ordering of each written analysis.
 REPORT_ORDER = {
-    "yearly_max_temperature": lambda df: by_measure(df, "yearlymax", ["year"]),
-    "yearly_min_temperature": lambda df: by_measure(df, "yearlymin", ["year"]),
-    "monthly_warm_readings": lambda df: by_measure(df, "count", ["year", "month"]),
-    "monthly_warm_stations": lambda df: by_measure(df, "count", ["year", "month"]),
+    "yearly_max_temperature": lambda df: by_measure(_together(df), "yearlymax", ["year"]),
+    "yearly_min_temperature": lambda df: by_measure(_together(df), "yearlymin", ["year"]),
+    "monthly_warm_readings": lambda df: by_measure(_together(df), "count", ["year", "month"]),
+    "monthly_warm_stations": lambda df: by_measure(_together(df), "count", ["year", "month"]),
     "monthly_station_temperature": lambda df: by_measure(df, "avgMonthlyTemperature", ["year", "month", "station"]),
     "warm_wet_stations": lambda df: df,
-    "regional_monthly_precipitation": lambda df: by_keys_desc(df, ["year", "month"]),
+    "regional_monthly_precipitation": lambda df: by_keys_desc(_together(df), ["year", "month"]),
 }
 
 
