@@ -6,19 +6,20 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark import TaskContext
 
 BLOCK_BYTES = 3 << 20
 
 
 def pack(numbers: np.ndarray) -> bytes:
-    """Whole numbers below 2**32 as four planes of bytes; the upper planes are mostly zero and compress well."""
-    return numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+    """Whole numbers below 2**32 as four compressed planes of bytes; the upper planes are mostly zero."""
+    return zstandard.compress(numbers.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
 
 
 def unpack(data: bytes) -> np.ndarray:
     """The numbers that ``pack`` wrote."""
-    return np.frombuffer(data, np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(4, -1).T.copy().view("<u4").ravel().astype(np.int64)
 
 
 def numbered(batches: Iterator[pa.RecordBatch], rows_of: Callable[[pa.RecordBatch], Iterator[dict]]) -> Iterator[pa.RecordBatch]:
