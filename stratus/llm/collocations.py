@@ -20,6 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..operators.relational import broadcast_if_small
 from ..session import materialize
 from . import quotient_filter
 from .blocks import BLOCK_BYTES, numbered, one_list, pack, unpack
@@ -31,6 +32,7 @@ LETTERS = bytes.maketrans(bytes(range(65, 91)) + b"\t" + PIECE_ENDS, bytes(range
 BITMAP_BITS = 26
 TASK_PHRASES = 4_000_000
 RANGE_BITS = 20
+VOCABULARY_ROWS = 1_000_000
 
 
 def piece_words(texts: pa.Array) -> tuple[np.ndarray, pa.Array]:
@@ -80,7 +82,8 @@ def _with_ids(blocks: DataFrame, vocabulary: DataFrame) -> DataFrame:
                 yield pa.RecordBatch.from_pydict({"ids": pa.array([pack(ids[codes])], pa.binary())})
 
     words = blocks.select("block", "lang", F.posexplode("words").alias("code", "word"))
-    known = words.join(vocabulary.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
+    numbers = broadcast_if_small(vocabulary.select("lang", "word", "id"), VOCABULARY_ROWS)
+    known = words.join(numbers, ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("code", "id")).alias("known"))
     return materialize(blocks.select("block", "codes").join(known, "block").select("codes", "known").mapInArrow(renumber, "ids binary"), "phrases-ids")
 
 
