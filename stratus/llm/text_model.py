@@ -75,7 +75,7 @@ def fit_spelling(words: DataFrame) -> Model:
         return sum((own.outcomes(w) for w in _batches(batches)), np.zeros(GATES * STEPS * 2, np.int64))
 
     model = Model(huffman(summed(words, letters, 256)), np.zeros(0, np.float32))
-    model.counts = summed(words, sightings, 2 << SLOT_BITS).astype(np.float32)
+    model.counts = summed(words, sightings, 2 << SLOT_BITS, kind="f4")
     shared = context.broadcast((model.code, model.counts))
     learned = summed(words, weights, GATES * len(ORDERS) + 1)
     shared.destroy()
@@ -172,8 +172,9 @@ def _texts(docs: DataFrame, scored: DataFrame, shares: np.ndarray) -> DataFrame:
 
     plain = f"row long, doc_id {docs.schema['doc_id'].dataType.simpleString()}, held_out boolean, n_bytes long, n_tokens long, {', '.join(f'{c} double' for c in names)}"
     rows = materialize(docs.select("doc_id", "text", "held_out", F.octet_length(F.coalesce("text", F.lit(""))).cast("long").alias("n_bytes")).mapInArrow(add_up, f"{plain}, symbols array<int>, rest array<struct<token: string, n: long>>"), "text-model-texts")
+    shared.destroy()
     overall = 10**shares @ chances
-    fitted = word_mixing.fit(rows.where("NOT held_out").select("symbols"), word_mixing.untrained(np.vstack([chances, overall])))
+    fitted, parts = word_mixing.fit(rows.where("NOT held_out").select("symbols"), word_mixing.untrained(np.vstack([chances, overall])))
 
     def read(batches):
         model = fitted()
@@ -183,7 +184,9 @@ def _texts(docs: DataFrame, scored: DataFrame, shares: np.ndarray) -> DataFrame:
                 total += np.bincount(text, model.score(symbols, kind, contexts), batch.num_rows)
             yield batch.drop_columns(["symbols"]).append_column("running", pa.array(total))
 
-    running = rows.drop("rest").mapInArrow(read, f"{plain}, running double")
+    running = materialize(rows.drop("rest").mapInArrow(read, f"{plain}, running double"), "text-model-running")
+    for part in parts:
+        part.destroy()
     more = [F.sum(F.col("times") * F.col(c)).alias(f"more_{c}") for c in names]
     rest = rows.select("row", F.inline("rest").alias("token", "times")).join(scored, "token").groupBy("row").agg(F.sum("times").alias("n_rare"), *more)
     joined = running.join(rest, "row", "left").fillna(0, ["n_rare", *[f"more_{c}" for c in names]])

@@ -14,6 +14,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from .arrays import summed
@@ -61,13 +62,23 @@ class Model:
     def mixed(self, x: np.ndarray, gate: np.ndarray) -> np.ndarray:
         return np.clip(sum(self.weights[k][gate] * x[k] for k in range(3)), -16, 16)
 
-    def learn(self, symbols: np.ndarray, kind: np.ndarray, contexts: list[np.ndarray], rate: float = 0.1) -> None:
-        """Refine the weights on training text, each bit predicted from the other sightings only."""
+    def slopes(self, symbols: np.ndarray, kind: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
+        """First and second derivatives of the log likelihood of training text by the weights of each gate.
+
+        Each bit is predicted from the other sightings only.
+        """
         owner, node, bits, slots = self.slots(symbols, contexts)
         x, gate = self.inputs(kind[owner], node, bits, slots, 1)
-        error, seen = bits - 1 / (1 + np.exp(-self.mixed(x, gate))), np.bincount(gate, minlength=GATES) + 100
-        for k in range(3):
-            self.weights[k] += rate * np.bincount(gate, error * x[k], GATES) / seen
+        chance = 1 / (1 + np.exp(-self.mixed(x, gate)))
+        first = [(bits - chance) * x[k] for k in range(3)]
+        second = [chance * (1 - chance) * x[j] * x[k] for j in range(3) for k in range(3)]
+        return np.stack([np.bincount(gate, v, GATES) for v in first + second])
+
+    def refine(self, slopes: np.ndarray) -> None:
+        """Move the weights of each gate to where the derivatives of all training text point."""
+        slopes = slopes.reshape(12, GATES).T
+        second = slopes[:, 3:].reshape(GATES, 3, 3) + 100 * np.eye(3)
+        self.weights = self.weights + np.linalg.solve(second, slopes[:, :3, None])[..., 0].T
 
     def score(self, symbols: np.ndarray, kind: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
         """log10 probability of each symbol."""
@@ -84,13 +95,22 @@ def untrained(shares: np.ndarray) -> Model:
     before = np.cumsum(0.5 ** lengths[order]) - 0.5 ** lengths[order]
     codes = np.empty(len(part), np.int64)
     codes[order] = before * 2.0 ** lengths[order]
-    symbol, depth = np.repeat(np.arange(len(part)), lengths), ragged(np.zeros(len(part), np.int64), lengths)
-    left = lengths[symbol] - depth
-    bits = (codes[symbol] >> (left - 1)) & 1
-    names, nodes = np.unique((1 << depth) | (codes[symbol] >> left), return_inverse=True)
-    ones, zeros = (np.stack([np.bincount(nodes, s[symbol] * (bits == b), len(names)) for s in shares]) + 1e-12 for b in (1, 0))
+    starts = np.append(0, np.cumsum(lengths))
+    nodes, bits, ones, zeros = np.empty(starts[-1], np.int32), np.empty(starts[-1], np.int8), [], []
+    numbered = 0
+    for depth in range(lengths.max(initial=0)):
+        # One level of the code tree at a time, so that the driver never holds all ways through it in full.
+        symbol = np.flatnonzero(lengths > depth)
+        left = lengths[symbol] - depth
+        bit = (codes[symbol] >> (left - 1)) & 1
+        names, place = np.unique(codes[symbol] >> left, return_inverse=True)
+        nodes[starts[symbol] + depth], bits[starts[symbol] + depth] = numbered + place, bit
+        for sums, side in ((ones, 1), (zeros, 0)):
+            sums.append(np.stack([np.bincount(place, s[symbol] * (bit == side), len(names)) for s in shares]))
+        numbered += len(names)
+    expected = np.log((np.hstack(ones) + 1e-12) / (np.hstack(zeros) + 1e-12)).astype(np.float32)
     weights = np.repeat(np.array([[0.8], [0.2], [0.2]]), GATES, axis=1)
-    return Model(np.append(0, np.cumsum(lengths)), nodes.astype(np.int32), bits.astype(np.int8), np.log(ones / zeros).astype(np.float32), np.zeros((0, 2), np.float32), weights)
+    return Model(starts, nodes, bits, expected, np.zeros((0, 2), np.float32), weights)
 
 
 def pieces(texts: pa.Array, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
@@ -106,10 +126,11 @@ def pieces(texts: pa.Array, end: int) -> Iterator[tuple[np.ndarray, np.ndarray,
         yield text[own], symbols[own], flat[own] >> SYMBOL_BITS, [one[own], two[own]]
 
 
-def fit(texts: DataFrame, model: Model) -> Callable[[], Model]:
+def fit(texts: DataFrame, model: Model) -> tuple[Callable[[], Model], list[Broadcast]]:
     """Count what follows each context in the running texts (column ``symbols``), then learn the weights on them.
 
-    Returns a function that gives tasks the model; its large parts are sent to the executors once.
+    The weights depend on all training text at once, not on how it is divided among tasks.
+    Returns a function that gives tasks the model, and its large parts, which are sent to the executors once; destroy them after use.
     """
     context, end = texts.sparkSession.sparkContext, len(model.starts) - 2
     code = context.broadcast(model)
@@ -126,13 +147,12 @@ def fit(texts: DataFrame, model: Model) -> Callable[[], Model]:
     counts = context.broadcast(summed(texts, sightings, 2 << SLOT_BITS, kind="f4").reshape(-1, 2))
 
     def learn(batches):
-        own, mass = replace(code.value, counts=counts.value, weights=code.value.weights.copy()), 0
+        own, total = replace(code.value, counts=counts.value), np.zeros((12, GATES))
         for batch in batches:
             for _, symbols, kind, contexts in pieces(batch.column("symbols"), end):
-                own.learn(symbols, kind, contexts)
-                mass += len(symbols)
-        return np.append(own.weights.ravel() * mass, mass).astype(np.float64)
+                total += own.slopes(symbols, kind, contexts)
+        return total.ravel()
 
-    learned = summed(texts, learn, 3 * GATES + 1)
-    weights = (learned[:-1] / learned[-1]).reshape(3, -1) if learned[-1] else model.weights
-    return lambda: replace(code.value, counts=counts.value, weights=weights)
+    model.refine(summed(texts, learn, 12 * GATES))
+    weights = model.weights
+    return lambda: replace(code.value, counts=counts.value, weights=weights), [code, counts]

@@ -9,10 +9,11 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from stratus.llm import benchmark_overlap, exact_copies, fuse_filter, language, mixing, near_copies, separators, sharding, text_model, token_blocks, url_lists
+from stratus.llm import benchmark_overlap, exact_copies, fuse_filter, language, mixing, near_copies, separators, sharding, text_model, token_blocks, tokens, url_lists, word_mixing
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, rule string"
@@ -227,3 +228,44 @@ def test_empty_tables(spark, docs):
     assert language.identify_documents(none).count() == 0
     assert benchmark_overlap.find_overlaps(none, spark.createDataFrame([(1, ITEM)], "item_id long, text string")).count() == 0
     assert text_model.score_texts(none, F.lit(False)).count() == 0
+
+
+def test_dotted_capitals_before_marks_keep_their_ids(spark):
+    texts = ["BELEDİYESİ. TARİHİ: İ", "İ! İi? Iİ;x", "i̇. Beledi̇yesi̇,"]
+    plain, _ = tokens.load(TOKENIZER)
+    got = tokens.encode(pa.array(texts), TOKENIZER, 2)
+    assert got[1].tolist() == [k for t in texts for k in [*plain.encode(t, add_special_tokens=False).ids, 2]]
+
+
+def test_path_rules_keep_their_capitals(spark):
+    day = dt.datetime(2023, 1, 1)
+    captures = spark.createDataFrame([(k, f"http://H.example/{p}", day) for k, p in enumerate(("Ads/1", "ads/1", ""))], "page_id long, url string, fetched_at timestamp")
+    listed = spark.createDataFrame([("H.Example/Ads/", "block", day)], "rule string, action string, listed_at timestamp")
+    assert [r.blocked for r in url_lists.judge(captures, listed).orderBy("page_id").collect()] == [True, False, False]
+
+
+def test_copies_across_batches_are_found_through_the_filters(docs, monkeypatch):
+    late = F.coalesce(F.col("doc_id") % 2 == 1, F.lit(False))
+    batches = [docs.where(~late), docs.where(late)]
+    whole = exact_copies.exact_copies([docs]).select("text_sha256", "group_size").distinct().count()
+    assert exact_copies.exact_copies(batches).select("text_sha256", "group_size").distinct().count() == whole
+    monkeypatch.setattr(exact_copies, "screen", lambda texts, filters, buckets: texts.select("text_sha256").limit(0))
+    assert exact_copies.exact_copies(batches).groupBy("text_sha256").agg(F.count_distinct("keep_id").alias("n")).where("n > 1").count() > 0
+
+
+def test_text_scores_do_not_depend_on_partitions(docs):
+    held_out = F.col("doc_id") % 5 == 1
+    one, many = ({(r.doc_id, r.n_tokens, r.base_score): r.score for r in text_model.score_texts(docs.repartition(n), held_out).collect()} for n in (1, 6))
+    assert one.keys() == many.keys()
+    assert all(abs(one[k] - many[k]) <= 1e-3 * abs(one[k]) for k in one)
+
+
+def test_mixed_predictions_are_probabilities():
+    shares = np.array([[0.5, 0.2, 0.2, 0.05, 0.05], [0.1, 0.1, 0.1, 0.6, 0.1], [0.3, 0.2, 0.1, 0.3, 0.1]])
+    model = word_mixing.untrained(shares)
+    model.counts = np.random.default_rng(1).integers(0, 9, (1 << word_mixing.SLOT_BITS, 2)).astype(np.float32)
+    every, same = np.arange(5), np.full(5, 7, np.uint64)
+    for kind in (0, 1, 2):
+        assert (10 ** model.score(every, np.full(5, kind), [same, same])).sum() <= 1 + 1e-6
+    model.counts[:] = 0
+    assert (10 ** model.score(every, np.full(5, 1), [same, same])).argmax() == 3
