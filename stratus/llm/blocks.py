@@ -34,3 +34,14 @@ def numbered(batches: Iterator[pa.RecordBatch], rows_of: Callable[[pa.RecordBatc
 def one_list(values: pa.Array) -> pa.Array:
     """An array with one element, the list of all ``values``."""
     return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+
+
+def pack_words(words: pa.Array) -> bytes:
+    """Words without spaces in them, compressed."""
+    return zstandard.compress(" ".join(words.to_pylist()).encode(), 3)
+
+
+def unpack_words(data: bytes) -> pa.Array:
+    """The words that ``pack_words`` wrote."""
+    text = zstandard.decompress(data).decode()
+    return pa.array(text.split(" ") if text else [], pa.string())

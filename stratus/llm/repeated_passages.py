@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import materialize
-from .blocks import BLOCK_BYTES, numbered, one_list, pack, unpack
+from .blocks import BLOCK_BYTES, numbered, one_list, pack, pack_words, unpack, unpack_words
 from .words import chunks, coded, ragged, words_of
 
 ANCHOR_WORDS = 12
@@ -95,10 +95,10 @@ def _blocks(docs: DataFrame) -> DataFrame:
     def split(batch: pa.RecordBatch) -> Iterator[dict]:
         bounds, words = words_of(batch.column("text"))
         codes, distinct = coded(words)
-        yield {"ids": one_list(batch.column("doc_id")), "lengths": one_list(pa.array(np.diff(bounds))), "codes": pack(codes), "words": one_list(distinct)}
+        yield {"ids": one_list(batch.column("doc_id")), "lengths": one_list(pa.array(np.diff(bounds))), "codes": pack(codes), "words": pack_words(distinct)}
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"block long, ids array<{kind}>, lengths array<long>, codes binary, words array<string>"
+    schema = f"block long, ids array<{kind}>, lengths array<long>, codes binary, words binary"
     return materialize(docs.select("doc_id", "text").mapInArrow(lambda batches: numbered(chunks(batches, "text", BLOCK_BYTES), split), schema), "passages-blocks")
 
 
@@ -107,7 +107,7 @@ def _opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
     for batch in batches:
         for k in range(batch.num_rows):
             row = batch.slice(k, 1)
-            yield row, unpack(row.column("codes")[0].as_py()), row.column("words").flatten(), row.column("lengths").flatten().to_numpy().astype(np.int64)
+            yield row, unpack(row.column("codes")[0].as_py()), unpack_words(row.column("words")[0].as_py()), row.column("lengths").flatten().to_numpy().astype(np.int64)
 
 
 def _contexts(blocks: DataFrame, words_each: int) -> DataFrame:
