@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import climate, history, ingest, kernel, models, neighbours, precipitation, quality, regression, stations, temperature
+from .plans import area_index, climate, history, ingest, kernel, models, monthly_record, neighbours, precipitation, quality, regression, stations, temperature
 
 JOBS = {
     "yearly_max_temperature": climate.run_yearly_max_temperature,
@@ -60,6 +60,8 @@ JOBS = {
     "readings_at_station_position": history.run_readings_at_station_position,
     "station_homogeneity_test": neighbours.run_station_homogeneity_test,
     "neighbor_consistency_check": neighbours.run_neighbor_consistency_check,
+    "monthly_mean_revisions": monthly_record.run_monthly_mean_revisions,
+    "area_temperature_index": area_index.run_area_temperature_index,
     "temperature_regression_model": regression.run_temperature_regression_model,
     "forecast_backtest": models.run_forecast_backtest,
     "bandwidth_cv_search": models.run_bandwidth_cv_search,
@@ -75,6 +77,7 @@ WRITERS = {
     "export_temperature_text": "write the temperature readings as a ;-separated folder",
     "dedupe_temperature_readings": "write the distinct temperature rows as a Parquet table",
     "merge_station_updates": "write the current station dimension as a Parquet table",
+    "monthly_climate_dataset": "publish the monthly record of every station as the next version of a Parquet table",
     "ingest_temperature_lines": "write typed temperature rows and their quarantine",
     "ingest_precipitation_lines": "write typed precipitation rows and their quarantine",
     "ingest_station_lines": "write typed station rows and their quarantine",
@@ -107,6 +110,8 @@ def run_writer(spark, name: str, root: str, out: str, report: dict | None = None
         return quality.write_table(quality.dedupe(T.temperature(spark, root)), out)
     if name == "merge_station_updates":
         return quality.write_table(stations.merge_station_updates(T.stations(spark, root), T.station_updates(spark, root)), out)
+    if name == "monthly_climate_dataset":
+        return monthly_record.run_monthly_climate_dataset(spark, root, out)
     if name.startswith("ingest_"):
         feed = {"ingest_temperature_lines": "temperature", "ingest_precipitation_lines": "precipitation",
                 "ingest_station_lines": "stations", "ingest_county_station_lines": "county_stations"}[name]

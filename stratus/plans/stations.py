@@ -221,6 +221,13 @@ def half_degree_grid(spark: SparkSession, lat_range=(55.0, 69.0), lon_range=(11.
     )
 
 
+def first_positions(stations: DataFrame) -> DataFrame:
+    """One position per station: its listed row with the smallest latitude, then longitude; rows without either are ignored."""
+    placed = stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    first = placed.groupBy("station").agg(F.min(F.struct("latitude", "longitude")).alias("p"))
+    return first.select("station", "p.latitude", "p.longitude")
+
+
 def idw_grid(temperature: DataFrame, stations: DataFrame, grid: DataFrame, radius_km: float = 100.0, near_km: float = 0.001) -> DataFrame:
     """Inverse-distance-weighted monthly means on grid points.
 
@@ -229,12 +236,7 @@ def idw_grid(temperature: DataFrame, stations: DataFrame, grid: DataFrame, radiu
     within ``radius_km`` contribute m / d^2 over 1 / d^2; a station closer
     than ``near_km`` gives its own mean (several such: their plain mean).
     """
-    pos = (
-        stations.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
-        .groupBy("station")
-        .agg(F.min(F.struct("latitude", "longitude")).alias("p"))
-        .select("station", F.col("p.latitude").alias("r_lat"), F.col("p.longitude").alias("r_lon"))
-    )
+    pos = first_positions(stations).toDF("station", "r_lat", "r_lon")
     points = grid.select(F.col("latitude").alias("l_lat"), F.col("longitude").alias("l_lon"))
     links = pairs_within(points, pos, radius_km)
     monthly = (
