@@ -131,10 +131,11 @@ class Model:
         place = np.rint((self.mixed(x, gate) + 12) * (STEPS - 1) / 24).astype(np.int64)
         return np.bincount((gate * STEPS + place) * 2 + bits, minlength=GATES * STEPS * 2)
 
-    def sightings(self, words: pa.Array) -> np.ndarray:
-        """How often the words show a zero and a one in each slot."""
+    def add_sightings(self, words: pa.Array, total: np.ndarray) -> None:
+        """Add to ``total`` how often the words show a zero and a one in each slot."""
         _, bits, slots = self.spell(words)
-        return sum(np.bincount(2 * slot + bits, minlength=2 << SLOT_BITS) for slot in slots)
+        for slot in slots:
+            np.add.at(total, 2 * slot + bits, total.dtype.type(1))
 
     def correct(self, outcomes: np.ndarray) -> None:
         zeros, ones = outcomes.reshape(GATES, STEPS, 2).transpose(2, 0, 1)

@@ -61,7 +61,10 @@ def fit_spelling(words: DataFrame) -> Model:
         return sum((np.bincount(np.frombuffer(b" ".join([*w.cast(pa.binary()).to_pylist(), b""]), np.uint8), minlength=256) for w in _batches(batches)), np.zeros(256, np.int64))
 
     def sightings(batches):
-        return sum((model.sightings(w) for w in _batches(batches)), np.zeros(2 << SLOT_BITS, np.int64))
+        total = np.zeros(2 << SLOT_BITS, np.int32)
+        for w in _batches(batches):
+            model.add_sightings(w, total)
+        return total
 
     def weights(batches):
         own, mass = Model(*shared.value), 0

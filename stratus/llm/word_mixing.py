@@ -24,7 +24,10 @@ SLOT_BITS = 22
 LEVELS = 8
 GATES = LEVELS**2
 SYMBOL_BITS = 20
-AT_ONCE = 20_000
+AT_ONCE = 4_000
+# Two predictions whose weights are learned together, each pair once.
+PAIRS = [(j, k) for j in range(3) for k in range(j, 3)]
+SLOPES = 3 + len(PAIRS)
 MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -52,11 +55,15 @@ class Model:
         x, gate = np.empty((3, len(bits)), np.float32), 0
         x[0] = self.expected[kind, node]
         for k, slot in enumerate(slots):
-            zeros, ones = self.counts[slot, 0], self.counts[slot, 1]
+            # Both counts of a slot are fetched as one number of 8 bytes.
+            both = self.counts.reshape(-1).view(np.uint64)[slot].view(np.float32)
+            zeros, ones = both[::2], both[1::2]
             if without:
                 zeros, ones = np.maximum(zeros - (bits == 0), 0), np.maximum(ones - (bits == 1), 0)
             x[k + 1] = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
-            gate = gate * LEVELS + np.minimum(np.log2(zeros + ones + 1) / 2, LEVELS - 1).astype(np.int64)
+            # The exponent of a float is the whole part of its binary logarithm.
+            exponent = ((zeros + ones + np.float32(1)).view(np.int32) >> 23) - 127
+            gate = gate * LEVELS + np.minimum(exponent >> 1, LEVELS - 1)
         return x, gate
 
     def mixed(self, x: np.ndarray, gate: np.ndarray) -> np.ndarray:
@@ -71,13 +78,17 @@ class Model:
         x, gate = self.inputs(kind[owner], node, bits, slots, 1)
         chance = 1 / (1 + np.exp(-self.mixed(x, gate)))
         first = [(bits - chance) * x[k] for k in range(3)]
-        second = [chance * (1 - chance) * x[j] * x[k] for j in range(3) for k in range(3)]
+        spread = chance * (1 - chance)
+        second = [spread * x[j] * x[k] for j, k in PAIRS]
         return np.stack([np.bincount(gate, v, GATES) for v in first + second])
 
     def refine(self, slopes: np.ndarray) -> None:
         """Move the weights of each gate to where the derivatives of all training text point."""
-        slopes = slopes.reshape(12, GATES).T
-        second = slopes[:, 3:].reshape(GATES, 3, 3) + 100 * np.eye(3)
+        slopes = slopes.reshape(SLOPES, GATES).T
+        second = np.empty((GATES, 3, 3))
+        for at, (j, k) in enumerate(PAIRS, 3):
+            second[:, j, k] = second[:, k, j] = slopes[:, at]
+        second += 100 * np.eye(3)
         self.weights = self.weights + np.linalg.solve(second, slopes[:, :3, None])[..., 0].T
 
     def score(self, symbols: np.ndarray, kind: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
@@ -141,18 +152,18 @@ def fit(texts: DataFrame, model: Model) -> tuple[Callable[[], Model], list[Broad
             for _, symbols, _, contexts in pieces(batch.column("symbols"), end):
                 _, _, bits, slots = code.value.slots(symbols, contexts)
                 for slot in slots:
-                    np.add.at(total, 2 * slot + bits, 1)
+                    np.add.at(total, 2 * slot + bits, np.int32(1))
         return total
 
     counts = context.broadcast(summed(texts, sightings, 2 << SLOT_BITS, kind="f4").reshape(-1, 2))
 
     def learn(batches):
-        own, total = replace(code.value, counts=counts.value), np.zeros((12, GATES))
+        own, total = replace(code.value, counts=counts.value), np.zeros((SLOPES, GATES))
         for batch in batches:
             for _, symbols, kind, contexts in pieces(batch.column("symbols"), end):
                 total += own.slopes(symbols, kind, contexts)
         return total.ravel()
 
-    model.refine(summed(texts, learn, 12 * GATES))
+    model.refine(summed(texts, learn, SLOPES * GATES))
     weights = model.weights
     return lambda: replace(code.value, counts=counts.value, weights=weights), [code, counts]
