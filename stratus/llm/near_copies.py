@@ -66,7 +66,7 @@ def _sketch(docs: DataFrame, words_each: int) -> np.ndarray:
         slots = np.zeros(1 << SKETCH_BITS, np.int32)
         for batch in chunks(batches, "text"):
             found = np.concatenate(list(shingle_sets(batch.column("text"), words_each)))
-            np.add.at(slots, (found & np.uint64(len(slots) - 1)).astype(np.int64), 1)
+            np.add.at(slots, (found & np.uint64(len(slots) - 1)).astype(np.int64), np.int32(1))
         return slots
 
     return summed(docs.select("text"), count, 1 << SKETCH_BITS, lambda total: np.frexp(total)[1], "u1")
