@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from .plans import area_index, climate, history, ingest, kernel, models, monthly_record, neighbours, precipitation, quality, regression, stations, temperature
+from .plans import area_index, climate, history, homogenized, ingest, kernel, models, monthly_record, neighbours, precipitation, quality, regression, stations, temperature
 
 JOBS = {
     "yearly_max_temperature": climate.run_yearly_max_temperature,
@@ -62,6 +62,7 @@ JOBS = {
     "neighbor_consistency_check": neighbours.run_neighbor_consistency_check,
     "monthly_mean_revisions": monthly_record.run_monthly_mean_revisions,
     "area_temperature_index": area_index.run_area_temperature_index,
+    "homogenized_monthly_temperature": homogenized.run_homogenized_monthly_temperature,
     "temperature_regression_model": regression.run_temperature_regression_model,
     "forecast_backtest": models.run_forecast_backtest,
     "bandwidth_cv_search": models.run_bandwidth_cv_search,
