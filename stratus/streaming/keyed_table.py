@@ -15,7 +15,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
 from ..sources.text import hadoop_path, is_complete
 from .sink import commit
 
@@ -48,12 +47,13 @@ def upsert(changes: DataFrame, table: str, batch_id: int, keys: list[str], merge
     tidy(spark, table)
     part = F.pmod(F.hash(*keys), F.lit(slices))
     bucket = (F.coalesce(F.year("obs_date"), F.lit(0)) * slices + part).cast("int")
-    rows = materialize(merge(changes, keys).withColumn("bucket", bucket), "keyed-changes")
+    rows = changes.withColumn("bucket", bucket)
     touched = [r.bucket for r in rows.select("bucket").distinct().collect()]
     old = [f"{table}/version={versions[b]}/bucket={b}" for b in touched if b in versions]
     if old:
-        rows = rows.unionByName(spark.read.schema(rows.drop("bucket").schema).parquet(*old).withColumn("bucket", bucket))
-    commit(merge(rows.repartition("bucket"), [*keys, "bucket"]), table, f"version={batch_id}", ("bucket",))
+        rows = rows.unionByName(spark.read.schema(changes.schema).parquet(*old).withColumn("bucket", bucket))
+    # Merged before they are dealt to buckets, so a key delivered very many times is reduced before the shuffle.
+    commit(merge(rows, [*keys, "bucket"]).repartition("bucket"), table, f"version={batch_id}", ("bucket",))
     state = spark.createDataFrame([*(versions | dict.fromkeys(touched, batch_id)).items()], "bucket int, version bigint")
     commit(state.coalesce(1), f"{table}/_state", f"batch={batch_id}")
 
