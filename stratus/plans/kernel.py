@@ -8,18 +8,12 @@ The weights are either added (sum kernel) or multiplied (product kernel).
 
 Plan.  Readings are first reduced to cells (station, day, hour) holding
 the count and sum of values; with fixed stations and calendar this table is
-bounded however many readings are delivered.  Every history-dependent term
-of both kernels depends on a request only through its date, so the cells
-are summed per distinct request date into (date, station, observed hour)
-sums of counts, values and day-weighted counts and values: by default with
-a broadcast nested-loop join on ``obs_date <= target_date`` against a
-size-checked date list, and with many dates from prefix sums over 365-day
-periods by day-of-year class (``_folded_history``).  Each request is joined
-to the sums of its date, and every station is weighted by its distance from
-the request's place (the smallest distance of a repeated id wins).  The
-readings are scanned once, and the cost is distinct dates x cells plus
-requests x stations x 24 instead of requests x readings: forecasting many
-places for the same day reads the history once.  Because the hour weight
+bounded however many readings are delivered.  Many requests are answered
+blockwise: groups of stations meet blocks of requests (``_sums_by_hour``), each
+station is summed up to every request date once and weighted by its distance
+from the request's place (the smallest distance of a repeated id wins), and only sums over
+the group's stations leave the task.  No row is ever formed per request and
+cell or per date and station.  Because the hour weight
 depends only on the observed and target hour, sums are grouped per request
 and observed hour before the target hours are applied, so nothing is
 multiplied by the number of target hours.
@@ -30,14 +24,14 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import hour_of
-from ..functions.geo import haversine_km
+from ..functions.geo import EARTH_RADIUS_KM, haversine_km
 from ..functions.kernel import day_gap, gaussian_weight, hour_gap
 from ..operators.aggregates import non_null
-from ..operators.relational import broadcast_if_small, exclude_days, up_to
+from ..operators.relational import exclude_days, up_to
 from ..sources import tables
 from ..session import materialize, work_folder
 from ..sources.text import read_text, write_text
@@ -50,9 +44,14 @@ DEFAULT_DATE = "2014-07-10"
 DEFAULT_BANDWIDTHS = (500000.0, 100.0, 5.0)
 DEFAULT_HOURS = (0, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4)
 
-# Distinct request dates are bounded by the calendar; above this many they
-# are not broadcast.
-MAX_BROADCAST_DATES = 200_000
+# Stations are dealt to groups of about so many cells and requests to blocks
+# of about so many; a task holds one of each.
+CELLS_PER_GROUP = 1_000_000
+REQUESTS_PER_BLOCK = 4_000
+
+# What the predictions need of the history: counts and value sums, plain, with
+# distance and day weights added, and with both multiplied.
+HOUR_SUMS = ("n", "sv", "a_w", "a_wv", "m_w", "m_wv")
 
 
 @dataclass(frozen=True)
@@ -110,25 +109,97 @@ def forecast_requests(
         .where(F.col("target_hour").between(0, 23))
         .distinct()
     )
+    n_groups = 1 + (temperature if cells is None else cells).count() // CELLS_PER_GROUP
     if cells is None:
         cells = forecast_cells(temperature, spec.day_rule)
 
-    # History sums per request date: every term that depends on the
-    # readings depends on the request only through its date, so the cells
-    # of listed stations are summed per distinct date, not per request.
-    positions = station_positions(stations)
-    listed_cells = cells.join(positions.select("station"), "station", "left_semi")
-    distinct_dates = req.select("target_date").distinct()
-    per_date = _history_per_date(listed_cells, broadcast_if_small(distinct_dates, MAX_BROADCAST_DATES), spec)
-    # Attach the requests to the sums of their date and weigh each station by
-    # its distance from the request's place.  This reads the sums computed
-    # above, so the readings are scanned once.
-    places = broadcast_if_small(
-        req.select("request_id", "target_date", F.col("latitude").alias("q_lat"), F.col("longitude").alias("q_lon"))
+    # Each group of stations meets each block of requests once, and what leaves
+    # it are sums over its stations: one row per request and observed hour.
+    n_blocks = 1 + req.count() // REQUESTS_PER_BLOCK
+    groups, blocks = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (n_groups, n_blocks))
+    cell = F.struct(F.unix_date("obs_date").alias("day"), "hour", "n", "sv")
+    history = (
+        cells.groupBy("station").agg(F.collect_list(cell).alias("cells"))
+        .join(station_positions(stations), "station")
+        .select("cells", "positions", F.pmod(F.xxhash64("station"), F.lit(n_groups)).cast("int").alias("stations"), blocks.alias("requests"))
+    )
+    places = (
+        req.dropna(subset=["latitude", "longitude", "target_date"])
+        .withColumn("requests", F.pmod(F.xxhash64("request_id"), F.lit(n_blocks)).cast("int"))
+        .select("request_id", "latitude", "longitude", F.unix_date("target_date").alias("day"), "requests", groups.alias("stations"))
     )
-    ks = gaussian_weight(nearest_position_km(spec.swap_axes), spec.h_distance_km)
-    weighted = per_date.join(places, "target_date").join(positions, "station").withColumn("ks", ks)
-    return _predictions(weighted, targets, spec)
+    keys = ("stations", "requests")
+    schema = f"request_id {dict(req.dtypes)['request_id']}, hour int, " + ", ".join(f"{c} double" for c in HOUR_SUMS)
+    sums = history.groupBy(*keys).cogroup(places.groupBy(*keys)).applyInArrow(_sums_by_hour(spec), schema)
+    return _answers(sums.groupBy("request_id", "hour").agg(*[F.sum(c).alias(c) for c in HOUR_SUMS]), targets, spec)
+
+
+def _sums_by_hour(spec: ForecastSpec):
+    """For a group of stations and a block of requests: ``HOUR_SUMS`` by request and observed hour.
+
+    Write epoch days as e = 365 p + c (0 <= c < 365).  For a reading on or
+    before the date T = 365 P + C, the day gap (T - e) mod 365 equals
+    (C - c) mod 365, and "on or before" means p < P, or p = P and c <= C.
+    So a station's cells are summed by c over all periods before P, and a date
+    reads those sums and the days of its own period, whatever the length of the history.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    gap = (np.arange(365)[:, None] - np.arange(365)) % 365
+    day_weight = np.exp(-((np.minimum(gap, 365 - gap) if spec.circular_days else gap) / spec.h_days) ** 2)
+    reached = np.tril(np.ones((365, 365)), 0 if spec.inclusive else -1)
+
+    def up_to_dates(cells, hours, period, weights, own):
+        """Counts and value sums up to each date by hour: plain, and weighted by day gap."""
+        day, hour, n, sv = (cells.field(c).to_numpy() for c in ("day", "hour", "n", "sv"))
+        order = np.argsort(day, kind="stable")
+        day, column, both = day[order], np.searchsorted(hours, hour)[order], np.column_stack([n, sv])[order]
+        plain, weighted = np.zeros((2, len(period), len(hours) * 2))
+        earlier = np.zeros((365, len(hours) * 2))
+        seen = np.unique(day // 365)
+        for p, until in zip(seen, [*seen[1:], np.iinfo(np.int32).max], strict=True):
+            rows = slice(*np.searchsorted(day, (p * 365, p * 365 + 365)))
+            daily = np.zeros((365, len(hours), 2))
+            np.add.at(daily, (day[rows] % 365, column[rows]), both[rows])
+            daily = daily.reshape(365, -1)
+            first, second, last = np.searchsorted(period, (p, p + 1, until))
+            plain[first:second] = earlier.sum(axis=0) + own[0][first:second] @ daily
+            weighted[first:second] = weights[first:second] @ earlier + own[1][first:second] @ daily
+            earlier += daily
+            plain[second:last] = earlier.sum(axis=0)
+            weighted[second:last] = weights[second:last] @ earlier
+        return plain, weighted
+
+    def distance_km(lat1, lon1, lat2, lon2):
+        if spec.swap_axes:
+            lat1, lon1, lat2, lon2 = lon1, lat1, lon2, lat2
+        chord = np.sin((lat2 - lat1) / 2) ** 2 + np.cos(lat1) * np.cos(lat2) * np.sin((lon2 - lon1) / 2) ** 2
+        return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(np.sqrt(chord), 1))
+
+    def add_up(history: pa.Table, places: pa.Table) -> pa.Table:
+        lists = history["cells"].combine_chunks()
+        hours = np.unique(lists.flatten().field("hour").to_numpy()) if history.num_rows else np.zeros(0, np.int32)
+        days, date = np.unique(places["day"].to_numpy(), return_inverse=True)
+        weights = day_weight[days % 365]
+        own = reached[days % 365], reached[days % 365] * weights
+        q_lat, q_lon = (np.radians(places[c].to_numpy())[:, None] for c in ("latitude", "longitude"))
+        everywhere = np.zeros((2, len(days), len(hours) * 2))
+        near = np.zeros((2, places.num_rows, len(hours) * 2))
+        for cells, positions in zip(lists, history["positions"].to_pylist(), strict=True):
+            sums = up_to_dates(cells.values, hours, days // 365, weights, own)
+            everywhere += sums
+            lat, lon = np.radians([[p["lat"], p["lon"]] for p in positions]).T
+            ks = np.exp(-((distance_km(q_lat, q_lon, lat, lon).min(axis=1) / spec.h_distance_km) ** 2))
+            for total, part in zip(near, sums, strict=True):
+                total += ks[:, None] * part[date]
+        plain, weighted = everywhere[:, date]
+        columns = np.stack([plain, near[0] + weighted, near[1]]).reshape(3, -1, 2).transpose(0, 2, 1).reshape(6, -1)
+        ids = places["request_id"].take(pa.array(np.repeat(np.arange(places.num_rows), len(hours))))
+        hour = pa.array(np.tile(hours, places.num_rows), pa.int32())
+        return pa.table({"request_id": ids, "hour": hour, **dict(zip(HOUR_SUMS, map(pa.array, columns), strict=True))})
+
+    return add_up
 
 
 def _predictions(weighted: DataFrame, targets: DataFrame, spec: ForecastSpec) -> DataFrame:
@@ -141,6 +212,11 @@ def _predictions(weighted: DataFrame, targets: DataFrame, spec: ForecastSpec) ->
         F.sum(F.col("ks") * F.col("kd_n")).alias("m_w"),
         F.sum(F.col("ks") * F.col("kd_sv")).alias("m_wv"),
     )
+    return _answers(by_hour, targets, spec)
+
+
+def _answers(by_hour: DataFrame, targets: DataFrame, spec: ForecastSpec) -> DataFrame:
+    """Both predictions for each target hour, from ``HOUR_SUMS`` by request and observed hour."""
     kh = gaussian_weight(hour_gap("hour", "target_hour"), spec.h_hours)
     combined = (
         by_hour.join(targets, "request_id")
@@ -179,47 +255,6 @@ def _history_sums(rows: DataFrame, kd) -> DataFrame:
     )
 
 
-def _history_per_date(cells: DataFrame, dates: DataFrame, spec: ForecastSpec) -> DataFrame:
-    """Sums per (date, station, observed hour), with history folded by day-of-year class.
-
-    Write epoch days as e = 365 p + c (0 <= c < 365).  For a reading on or
-    before the date T = 365 P + C, the day gap (T - e) mod 365 equals
-    (C - c) mod 365, and "on or before" means p < P, or p = P and c <= C.
-    So the cells are summed over all periods before P (running sums keyed
-    by station, hour and class), each date reads
-    the prefix of its own period (an equi-join on P) plus the cells of its
-    current period up to its class.  Per date this costs stations x 24 x
-    365 cells at most, whatever the length of the history.
-    """
-    e = F.unix_date("obs_date")
-    folded = cells.select(
-        "station", "hour", "n", "sv", F.pmod(e, F.lit(365)).alias("obs_class"), F.floor(e / 365).alias("obs_period")
-    )
-    te = F.unix_date("target_date")
-    keyed = dates.select(
-        "target_date", F.pmod(te, F.lit(365)).alias("target_class"), F.floor(te / 365).alias("target_period")
-    )
-    # A running sum holds from the period after its last cell up to the next cell's period.
-    last = keyed.agg(F.max("target_period")).first()[0]
-    by_period = Window.partitionBy("station", "hour", "obs_class").orderBy("obs_period")
-    until = F.least(F.coalesce(F.lead("obs_period").over(by_period), F.lit(last)), F.lit(last))
-    running = folded.select(
-        "station", "hour", "obs_class", "obs_period", until.alias("until"),
-        F.sum("n").over(by_period).alias("n"), F.sum("sv").over(by_period).alias("sv"),
-    ).where("obs_period < until")
-    prefix = running.withColumn("target_period", F.explode(F.sequence(F.col("obs_period") + 1, "until"))).drop("obs_period", "until")
-    columns = ["target_date", "target_class", "station", "hour", "obs_class", "n", "sv"]
-    earlier = broadcast_if_small(keyed).join(prefix, "target_period").select(*columns)
-    same_class = (
-        F.col("obs_class") <= F.col("target_class") if spec.inclusive else F.col("obs_class") < F.col("target_class")
-    )
-    current = folded.join(
-        broadcast_if_small(keyed), (F.col("obs_period") == F.col("target_period")) & same_class
-    ).select(*columns)
-    gap = F.pmod(F.col("target_class") - F.col("obs_class"), F.lit(365))
-    return _history_sums(earlier.unionByName(current), _day_weight(gap, spec))
-
-
 def _safe_ratio(num: str, den: str):
     return F.when(F.col(den) != 0, F.col(num) / F.col(den))
 

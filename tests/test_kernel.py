@@ -158,3 +158,16 @@ def test_requests_equal_single_forecasts(spark, options):
         for col in ("prediction_sum", "prediction_product"):
             x, y = a[col], alone[key][col]
             assert (x is None and y is None) or math.isclose(x, y, rel_tol=1e-12), (key, col, x, y)
+
+
+def test_groups_of_stations_and_blocks_of_requests_give_the_same_answers(spark, monkeypatch):
+    temp, st = _small(spark)
+    rows = [(i, 55.0 + i, 12.0 + i, dt.date(2014, 7, 10) - dt.timedelta(days=97 * i), [0, 12]) for i in range(9)]
+    req = spark.createDataFrame(rows, "request_id bigint, latitude double, longitude double, target_date date, target_hours array<int>")
+    together = sorted(K.forecast_requests(temp, st, req).collect())
+    monkeypatch.setattr(K, "CELLS_PER_GROUP", 1)
+    monkeypatch.setattr(K, "REQUESTS_PER_BLOCK", 2)
+    dealt = sorted(K.forecast_requests(temp, st, req).collect())
+    assert [r[:2] for r in dealt] == [r[:2] for r in together] and len(dealt) == 18
+    for a, b in zip(dealt, together):
+        assert all((x is None and y is None) or math.isclose(x, y, rel_tol=1e-12) for x, y in zip(a[2:], b[2:])), (a, b)
