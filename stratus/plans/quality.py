@@ -16,9 +16,19 @@ from ..sources.text import read_text, write_text
 EXPORT_SCHEMA = "station string, obs_date date, obs_time string, value double, quality string"
 
 
+# Repeated rows are looked for among so many at a time before they are shuffled by content.
+ROWS_PER_TASK = 1_000_000
+
+
 def dedupe(readings: DataFrame) -> DataFrame:
-    """One row per distinct row, all columns compared, NULLs equal to NULLs."""
-    return readings.distinct()
+    """One row per distinct row, all columns compared, NULLs equal to NULLs.
+
+    Nearly all rows differ, so a task keeps all it reads in memory.  Rows are
+    dealt out evenly first, so that this doesn't depend on the size of files.
+    """
+    n = 1 + readings.count() // ROWS_PER_TASK
+    dealt = readings.withColumn("_task", (F.monotonically_increasing_id() % n).cast("int")).repartitionById(n, "_task")
+    return dealt.drop("_task").distinct()
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:

@@ -32,3 +32,11 @@ def test_export_refuses_existing_folder(spark, scratch_dir):
     }
     with pytest.raises(FileExistsError):
         Q.export_text(df, target)
+
+
+def test_repeated_rows_are_looked_for_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(Q, "ROWS_PER_TASK", 100)
+    rows = spark.range(0, 1000, 1, 1).selectExpr("CAST(nullif(id % 400, 7) AS STRING) AS station", "id % 2 AS value")
+    found = Q.dedupe(rows)
+    assert "REPARTITION_BY_NUM" in found._jdf.queryExecution().toString()
+    assert sorted(found.collect(), key=str) == sorted(rows.distinct().collect(), key=str)
