@@ -122,7 +122,11 @@ def load_volume_stream(
     files_per_batch: int | None = 1,
     available_now: bool = True,
 ):
-    """Rows loaded per feed and UTC load day, and how many arrived more than ``late_days`` late."""
+    """Rows loaded per feed and UTC load day, and how many arrived more than ``late_days`` late.
+
+    Each batch is counted on its own and adds its counts to the table; ``read_load_volume``
+    sums them.  The stream keeps no state of its own, so a batch costs what its rows cost.
+    """
     parts = []
     for feed, path in landings.items():
         s = _stream(spark, path, READINGS_SCHEMA, files_per_batch)
@@ -137,18 +141,17 @@ def load_volume_stream(
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
-    agg = rows.groupBy("feed", "load_date").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("late"), 1)).alias("late_rows")
-    )
 
     def handle(batch: DataFrame, batch_id: int):
-        write_batch(batch, table, batch_id)
+        counts = batch.groupBy("feed", "load_date").agg(F.count(F.lit(1)).alias("n_rows"), F.count(F.when(F.col("late"), 1)).alias("late_rows"))
+        write_batch(counts, table, batch_id)
 
-    return _run(agg, checkpoint, handle, output_mode="update", available_now=available_now)
+    return _run(rows, checkpoint, handle, available_now=available_now)
 
 
 def read_load_volume(spark: SparkSession, table: str) -> DataFrame:
-    return last_update_per_key(read_batches(spark, table, LOAD_VOLUME_SCHEMA), ["feed", "load_date"])
+    batches = read_batches(spark, table, LOAD_VOLUME_SCHEMA)
+    return batches.groupBy("feed", "load_date").agg(F.sum("n_rows").alias("n_rows"), F.sum("late_rows").alias("late_rows"))
 
 
 # --- line ingestion ---------------------------------------------------------------------------------

@@ -65,6 +65,27 @@ def test_daily_extremes_stream_counts_late_rows_once(spark, scratch_dir):
     assert [(r.min_value, r.max_value, r.n_readings) for r in rows] == [(-4.0, 1.0, 3)]
 
 
+def test_load_volume_adds_up_batches_without_state(spark, scratch_dir):
+    landings = {feed: os.path.join(scratch_dir, feed) for feed in ("temperature", "precipitation")}
+    table, ckpt = os.path.join(scratch_dir, "table"), os.path.join(scratch_dir, "ckpt")
+    for landing in landings.values():
+        os.makedirs(landing)
+    d = dt.date(2020, 1, 1)
+    _deliver(spark, [("1", d, "06:00:00", 1.0, "G", _t(2)), ("1", d, None, 1.0, "G", _t(9))], landings["temperature"], "a")
+    jobs.load_volume_stream(spark, landings, table, ckpt)
+    _deliver(spark, [("1", d, "06:00:00", 1.0, "G", _t(2)), ("2", d, None, None, "G", _t(9))], landings["temperature"], "b")
+    _deliver(spark, [("1", d, None, 1.0, "G", _t(2))], landings["precipitation"], "a")
+    jobs.load_volume_stream(spark, landings, table, ckpt)
+    jobs.load_volume_stream(spark, landings, table, ckpt)  # nothing new: no change
+    got = sorted(tuple(r) for r in jobs.read_load_volume(spark, table).collect())
+    assert got == [
+        ("precipitation", dt.date(2020, 1, 2), 1, 0),
+        ("temperature", dt.date(2020, 1, 2), 2, 0),
+        ("temperature", dt.date(2020, 1, 9), 2, 2),
+    ]
+    assert not os.path.exists(os.path.join(ckpt, "state"))
+
+
 def test_compaction_writes_current_rows(spark, scratch_dir):
     landing, table, ckpt = (os.path.join(scratch_dir, x) for x in ("landing", "table", "ckpt"))
     os.makedirs(landing)
