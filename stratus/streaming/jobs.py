@@ -29,10 +29,18 @@ def _stream(spark: SparkSession, path: str, schema: str, files_per_batch: int |
     return reader.parquet(path)
 
 
-def _run(query_df: DataFrame, checkpoint: str, handler, output_mode: str = "append", available_now: bool = True):
+def _run(query_df: DataFrame, checkpoint: str, handler, output_mode: str = "append", available_now: bool = True, state_partitions: int | None = None):
+    """Start the stream; ``state_partitions`` divides the state of its aggregates (by default as many as a shuffle has)."""
     writer = query_df.writeStream.option("checkpointLocation", checkpoint).outputMode(output_mode).foreachBatch(handler)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    q = writer.start()
+    # A stream takes its settings from the session when it starts, and its checkpoint keeps this one.
+    conf, name = query_df.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(name)
+    conf.set(name, state_partitions or usual)
+    try:
+        q = writer.start()
+    finally:
+        conf.set(name, usual)
     if available_now:
         q.awaitTermination()
     return q
@@ -257,7 +265,8 @@ def warm_counts_watermark_stream(
     The event time is the start of the reading's calendar month; once the
     watermark (latest month seen minus ``lateness``) passes a month, its
     state is dropped and rows for it that arrive later are ignored.
-    Update mode commits each month's count as it changes.
+    Update mode commits each month's count as it changes.  The state holds one
+    number for each open month, so few partitions keep it.
     """
     stream = _stream(spark, landing, READINGS_SCHEMA, files_per_batch)
     warm = stream.where(year_bounds(*years) & (F.col("value") >= F.lit(float(threshold))))
@@ -272,7 +281,7 @@ def warm_counts_watermark_stream(
     def handle(batch: DataFrame, batch_id: int):
         write_batch(batch, table, batch_id)
 
-    return _run(agg, checkpoint, handle, output_mode="update", available_now=available_now)
+    return _run(agg, checkpoint, handle, output_mode="update", available_now=available_now, state_partitions=4)
 
 
 def read_warm_counts(spark: SparkSession, table: str) -> DataFrame:

@@ -108,6 +108,8 @@ def test_watermark_closes_months(spark, scratch_dir):
     _deliver(spark, late, landing, "c")
     jobs.warm_counts_watermark_stream(spark, landing, table, ckpt, lateness="70 days")
     got = {(r.year, r.month): r["count"] for r in jobs.read_warm_counts(spark, table).collect()}
+    assert len(os.listdir(os.path.join(ckpt, "state", "0"))) < 8  # a few open months don't need a state file for each shuffle partition
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
     # Seeing April moves the watermark to 22 January (April 1 minus 70 days): January is closed and
     # its late row is dropped, February is still open.
     assert got == {(2000, 1): 1, (2000, 2): 1, (2000, 4): 1}
