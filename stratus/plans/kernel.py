@@ -83,6 +83,13 @@ def forecast_cells(temperature: DataFrame, day_rule: str = "february_and_29th")
     )
 
 
+def station_histories(cells: DataFrame, stations: DataFrame) -> DataFrame:
+    """One row per listed station with all its forecast cells, their number and its positions."""
+    cell = F.struct(F.unix_date("obs_date").alias("day"), "hour", "n", "sv")
+    history = cells.groupBy("station").agg(F.collect_list(cell).alias("cells"), F.count(F.lit(1)).alias("n_cells"))
+    return history.join(station_positions(stations), "station")
+
+
 def forecast_requests(
     temperature: DataFrame,
     stations: DataFrame,
@@ -90,6 +97,7 @@ def forecast_requests(
     spec: ForecastSpec = ForecastSpec(),
     key: str = "request_id",
     cells: DataFrame | None = None,
+    histories: DataFrame | None = None,
 ) -> DataFrame:
     """Sum- and product-kernel predictions for each request and distinct valid target hour.
 
@@ -97,11 +105,13 @@ def forecast_requests(
     target_date and target_hours (array of int).  Hours outside 0-23 are
     ignored and a repeated hour is answered once.  A prediction is NULL when
     no reading qualifies or its weights sum to zero.  ``cells`` may pass a
-    precomputed (for example snapshotted) ``forecast_cells`` table.
+    precomputed (for example snapshotted) ``forecast_cells`` table, and
+    ``histories`` a written ``station_histories`` table, which spares jobs that
+    answer requests again and again from gathering the cells each time.
     """
     if key != "request_id":
         renamed = requests.withColumnRenamed(key, "request_id")
-        out = forecast_requests(temperature, stations, renamed, spec, cells=cells)
+        out = forecast_requests(temperature, stations, renamed, spec, cells=cells, histories=histories)
         return out.withColumnRenamed("request_id", key)
     req = requests.select("request_id", "latitude", "longitude", "target_date", "target_hours")
     targets = (
@@ -109,20 +119,19 @@ def forecast_requests(
         .where(F.col("target_hour").between(0, 23))
         .distinct()
     )
-    n_groups = 1 + (temperature if cells is None else cells).count() // CELLS_PER_GROUP
-    if cells is None:
-        cells = forecast_cells(temperature, spec.day_rule)
+    if histories is None:
+        n_cells = (temperature if cells is None else cells).count()
+        histories = station_histories(forecast_cells(temperature, spec.day_rule) if cells is None else cells, stations)
+    else:
+        n_cells = histories.agg(F.sum("n_cells")).first()[0] or 0
+    n_groups = 1 + n_cells // CELLS_PER_GROUP
 
     # Each group of stations meets each block of requests once, and what leaves
     # it are sums over its stations: one row per request and observed hour.
     n_blocks = 1 + req.count() // REQUESTS_PER_BLOCK
     groups, blocks = (F.explode(F.sequence(F.lit(0), F.lit(n - 1))) for n in (n_groups, n_blocks))
-    cell = F.struct(F.unix_date("obs_date").alias("day"), "hour", "n", "sv")
-    history = (
-        cells.groupBy("station").agg(F.collect_list(cell).alias("cells"))
-        .join(station_positions(stations), "station")
-        .select("cells", "positions", F.pmod(F.xxhash64("station"), F.lit(n_groups)).cast("int").alias("stations"), blocks.alias("requests"))
-    )
+    group = F.pmod(F.xxhash64("station"), F.lit(n_groups)).cast("int")
+    history = histories.select("cells", "positions", group.alias("stations"), blocks.alias("requests"))
     places = (
         req.dropna(subset=["latitude", "longitude", "target_date"])
         .withColumn("requests", F.pmod(F.xxhash64("request_id"), F.lit(n_blocks)).cast("int"))

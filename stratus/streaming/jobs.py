@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_of, observation_epoch_seconds, year_bounds, year_of
-from ..plans.kernel import ForecastSpec, forecast_cells, forecast_requests
+from ..plans.kernel import ForecastSpec, forecast_cells, forecast_requests, station_histories
 from ..session import materialize
 from ..sources.lines import FEEDS, line_reasons
 from ..sources.tables import READINGS_SCHEMA, SCHEMAS
@@ -223,19 +223,23 @@ def forecast_requests_stream(
     station list to ``snapshot`` (or, without it, to the shared work
     folder): every batch reads that same snapshot instead of scanning the
     readings again, and a restart that passes the same ``snapshot`` answers
-    from the same rows, also after a stop while it was being written.
+    from the same rows, also after a stop while it was being written.  The
+    cells are gathered by station once too.  A batch still goes through all of
+    them, so large batches (``files_per_batch=None``: all waiting requests) cost least.
     """
     stream = _stream(spark, landing, SCHEMAS["forecast_requests"], files_per_batch)
     cells = forecast_cells(temperature, spec.day_rule)
     if snapshot is None:
-        cells, stations = materialize(cells, "forecast-cells"), materialize(stations, "forecast-stations")
+        histories = materialize(station_histories(cells, stations), "forecast-histories")
     else:
         commit(stations, snapshot, "stations")
         commit(cells, snapshot, "cells")
         cells, stations = spark.read.parquet(f"{snapshot}/cells"), spark.read.parquet(f"{snapshot}/stations")
+        commit(station_histories(cells, stations), snapshot, "histories")
+        histories = spark.read.parquet(f"{snapshot}/histories")
 
     def handle(batch: DataFrame, batch_id: int):
-        write_batch(forecast_requests(temperature, stations, batch, spec, cells=cells), table, batch_id)
+        write_batch(forecast_requests(temperature, stations, batch, spec, histories=histories), table, batch_id)
 
     return _run(stream, checkpoint, handle, available_now=available_now)
 

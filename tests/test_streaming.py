@@ -137,6 +137,8 @@ def test_forecast_stream_starts_again_after_a_half_written_snapshot(spark, scrat
     jobs.forecast_requests_stream(spark, landing, temperature.limit(0), stations.limit(0), table, ckpt, snapshot=snapshot)
     got = sorted((r.request_id, r.prediction_sum) for r in jobs.read_forecasts(spark, table).collect())
     assert got == [(1, 20.0), (2, 20.0)]
+    gathered = spark.read.parquet(os.path.join(snapshot, "histories"))  # once, not in every batch
+    assert [(r.station, r.n_cells) for r in gathered.collect()] == [("1", 1)]
 
 
 def test_keyed_table_holds_each_key_once_after_a_stop(spark, scratch_dir, monkeypatch):
