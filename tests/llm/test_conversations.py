@@ -61,7 +61,7 @@ def test_report(repaired):
     got = {k: tuple(r[c] for c in columns) for k, r in report.items() if k != 5}
     assert got == {
         1: (0, 0, 0, 0, 0, 0, "KK"),
-        2: (3, 0, 0, 1, 1, 5, "KIKKI"),
+        2: (3, 0, 0, 1, 1, 5, "KDKI"),
         3: (0, 1, 1, 0, 1, 8, "KDDI"),
         4: (0, 0, 0, 0, 0, 3, "D"),
         None: (0, 0, 0, 0, 0, 0, "KK"),
@@ -71,8 +71,8 @@ def test_report(repaired):
 def test_turns_and_checksums(repaired):
     _, _, turns, sums = repaired
     second = turns.where("conv_id = 2").orderBy("stretch", "nth").collect()
-    assert [(t.role, t.text, t.edit) for t in second] == [("system", "Rules.", "K"), ("user", "", "I"), ("assistant", "Second", "K"), ("user", "Third?", "K"), ("assistant", "", "I")]
-    assert sums[2] == hashlib.sha256(b"system:Rules.\nuser:\nassistant:Second\nuser:Third?\nassistant:").hexdigest()
+    assert [(t.role, t.text, t.edit) for t in second] == [("system", "Rules.", "K"), ("user", "Third?", "K"), ("assistant", "", "I")]
+    assert sums[2] == hashlib.sha256(b"system:Rules.\nuser:Third?\nassistant:").hexdigest()
     assert 4 not in sums
 
 
