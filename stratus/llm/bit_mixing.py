@@ -97,16 +97,18 @@ class Model:
         """The contexts' predictions in the logistic domain, and the gate; ``without`` leaves out that many sightings of the bit itself."""
         x, longest, often = np.empty(slots.shape, np.float32), np.zeros(slots.shape[1], np.int64), None
         for k, slot in enumerate(slots):
-            zeros, ones = self.counts[2 * slot], self.counts[2 * slot + 1]
+            # Both counts of a slot are fetched as one number of 8 bytes.
+            both = self.counts.view(np.uint64)[slot].view(np.float32)
+            zeros, ones = both[::2], both[1::2]
             if without:
                 zeros, ones = np.maximum(zeros - (bits == 0), 0), np.maximum(ones - (bits == 1), 0)
             often = zeros + ones
-            x[k] = np.log((ones + 0.05) / (zeros + 0.05))
-            longest[often > 0] = k + 1
-        return x, longest * 4 + np.digitize(often, (1, 4, 30))
+            x[k] = np.log((ones + np.float32(0.05)) / (zeros + np.float32(0.05)))
+            np.copyto(longest, k + 1, where=often > 0)
+        return x, longest * 4 + (often >= 1) + (often >= 4) + (often >= 30)
 
     def mixed(self, x: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip(np.einsum("kn,nk->n", x, self.weights[gate]), -12, 12)
+        return np.clip(sum(w[gate] * v for w, v in zip(self.weights.T.copy(), x, strict=True)), -12, 12)
 
     def corrected(self, mixed: np.ndarray, gate: np.ndarray) -> np.ndarray:
         """Half the mixed prediction, half what such predictions were worth."""
@@ -147,4 +149,4 @@ class Model:
         word, bits, slots = self.spell(words)
         x, gate = self.inputs(bits, slots, 0)
         final = self.corrected(self.mixed(x, gate), gate)
-        return np.bincount(word, -np.log1p(np.exp(np.where(bits == 1, -final, final))), len(words)) / np.log(10)
+        return np.bincount(word, -np.log(1 + np.exp(final * (1 - 2 * bits))), len(words)) / np.log(10)

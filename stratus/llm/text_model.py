@@ -145,7 +145,7 @@ def _texts(docs: DataFrame, scored: DataFrame, shares: np.ndarray) -> DataFrame:
         sums = np.cumsum(values, axis=1) - values
         sums += shares[:, None] - sums[:, np.minimum(starts, values.shape[1] - 1)][:, doc]
         best = sums.max(axis=0)
-        return np.where((10 ** (sums - best)).sum(axis=0) < 1 / 0.9, sums.argmax(axis=0), classes)
+        return np.where(np.exp((sums - best) * np.log(10)).sum(axis=0) < 1 / 0.9, sums.argmax(axis=0), classes)
 
     def add_up(batches):
         row = TaskContext.get().partitionId() << 33
@@ -181,10 +181,11 @@ def _texts(docs: DataFrame, scored: DataFrame, shares: np.ndarray) -> DataFrame:
 
     def read(batches):
         model = fitted()
+        odds = model.seen(0)
         for batch in batches:
             total = np.zeros(batch.num_rows)
             for text, symbols, kind, contexts in word_mixing.pieces(batch.column("symbols"), last):
-                total += np.bincount(text, model.score(symbols, kind, contexts), batch.num_rows)
+                total += np.bincount(text, model.score(symbols, kind, contexts, odds), batch.num_rows)
             yield batch.drop_columns(["symbols"]).append_column("running", pa.array(total))
 
     running = materialize(rows.drop("rest").mapInArrow(read, f"{plain}, running double"), "text-model-running")

@@ -25,6 +25,8 @@ LEVELS = 8
 GATES = LEVELS**2
 SYMBOL_BITS = 20
 AT_ONCE = 4_000
+SLOTS_AT_ONCE = 1 << 16
+SYMBOLS_IN_MEMORY = 1 << 18
 # Two predictions whose weights are learned together, each pair once.
 PAIRS = [(j, k) for j in range(3) for k in range(j, 3)]
 SLOPES = 3 + len(PAIRS)
@@ -48,39 +50,59 @@ class Model:
         step, owner = ragged(self.starts[symbols], lengths), np.repeat(np.arange(len(symbols)), lengths)
         node = self.nodes[step]
         salt = node.astype(np.uint64) * np.uint64(0xFF51AFD7ED558CCD)
-        return owner, node, self.bits[step], [(((c[owner] ^ salt) * MIX) >> np.uint64(64 - SLOT_BITS)).astype(np.int64) for c in contexts]
-
-    def inputs(self, kind: np.ndarray, node: np.ndarray, bits: np.ndarray, slots: list[np.ndarray], without: int) -> tuple[np.ndarray, np.ndarray]:
-        """The predictions as log odds, and the gate; ``without`` leaves out that many sightings of the bit itself."""
-        x, gate = np.empty((3, len(bits)), np.float32), 0
-        x[0] = self.expected[kind, node]
-        for k, slot in enumerate(slots):
-            # Both counts of a slot are fetched as one number of 8 bytes.
-            both = self.counts.reshape(-1).view(np.uint64)[slot].view(np.float32)
-            zeros, ones = both[::2], both[1::2]
-            if without:
-                zeros, ones = np.maximum(zeros - (bits == 0), 0), np.maximum(ones - (bits == 1), 0)
-            x[k + 1] = np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4)))
+        slots = []
+        for context in contexts:
+            slot = np.repeat(context, lengths)
+            slot ^= salt
+            slot *= MIX
+            slot >>= np.uint64(64 - SLOT_BITS)
+            slots.append(slot.view(np.int64))
+        return owner, node, self.bits[step], slots
+
+    def seen(self, without: int) -> np.ndarray:
+        """What each slot predicts as log odds, whose last three bits tell how often it has been seen, in ``LEVELS`` steps.
+
+        With ``without`` there are two predictions for each slot: the one that leaves out
+        a sighting of zero, and the one that leaves out a sighting of one.
+        """
+        odds = np.empty((len(self.counts), 1 + without), np.float32)
+        for a in range(0, len(odds), SLOTS_AT_ONCE):
+            own = slice(a, a + SLOTS_AT_ONCE)
+            zeros, ones = self.counts[own].T
             # The exponent of a float is the whole part of its binary logarithm.
-            exponent = ((zeros + ones + np.float32(1)).view(np.int32) >> 23) - 127
-            gate = gate * LEVELS + np.minimum(exponent >> 1, LEVELS - 1)
-        return x, gate
+            exponent = (np.maximum(zeros + ones + np.float32(1 - without), 1).view(np.int32) >> 23) - 127
+            level = np.minimum(exponent >> 1, LEVELS - 1)
+            for bit in range(1 + without):
+                less = np.maximum(zeros - without * (bit == 0), 0), np.maximum(ones - without * (bit == 1), 0)
+                exact = np.log((less[1] + np.float32(0.4)) / (less[0] + np.float32(0.4)))
+                odds[own, bit] = (exact.view(np.int32) & -LEVELS | level).view(np.float32)
+        return odds.ravel()
+
+    def inputs(self, kind: np.ndarray, node: np.ndarray, places: list[np.ndarray], odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The predictions as log odds, and the gate; ``places`` are those of the bits' slots in ``odds`` (see ``seen``)."""
+        x, gate = np.empty((3, len(node)), np.float32), 0
+        x[0] = self.expected.ravel()[kind * self.expected.shape[1] + node]
+        for k, place in enumerate(places):
+            x[k + 1] = odds[place]
+            gate = gate * LEVELS + (x[k + 1].view(np.int32) & (LEVELS - 1))
+        return x, gate.astype(np.int64)
 
     def mixed(self, x: np.ndarray, gate: np.ndarray) -> np.ndarray:
-        return np.clip(sum(self.weights[k][gate] * x[k] for k in range(3)), -16, 16)
+        weights = self.weights.astype(np.float32)
+        return np.clip(sum(weights[k][gate] * x[k] for k in range(3)), -16, 16)
 
-    def slopes(self, symbols: np.ndarray, kind: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
+    def slopes(self, symbols: np.ndarray, kind: np.ndarray, contexts: list[np.ndarray], odds: np.ndarray) -> np.ndarray:
         """First and second derivatives of the log likelihood of training text by the weights of each gate.
 
-        Each bit is predicted from the other sightings only.
+        Each bit is predicted from the other sightings only: ``odds`` are those of ``seen(1)``.
         """
         owner, node, bits, slots = self.slots(symbols, contexts)
-        x, gate = self.inputs(kind[owner], node, bits, slots, 1)
+        x, gate = self.inputs(kind[owner], node, [2 * slot + bits for slot in slots], odds)
         chance = 1 / (1 + np.exp(-self.mixed(x, gate)))
-        first = [(bits - chance) * x[k] for k in range(3)]
-        spread = chance * (1 - chance)
-        second = [spread * x[j] * x[k] for j, k in PAIRS]
-        return np.stack([np.bincount(gate, v, GATES) for v in first + second])
+        error, spread = bits - chance, chance * (1 - chance)
+        spreads = [spread * x[j] for j in range(3)]
+        sums = [error * x[k] for k in range(3)] + [spreads[j] * x[k] for j, k in PAIRS]
+        return np.stack([np.bincount(gate, v, GATES) for v in sums])
 
     def refine(self, slopes: np.ndarray) -> None:
         """Move the weights of each gate to where the derivatives of all training text point."""
@@ -91,11 +113,11 @@ class Model:
         second += 100 * np.eye(3)
         self.weights = self.weights + np.linalg.solve(second, slopes[:, :3, None])[..., 0].T
 
-    def score(self, symbols: np.ndarray, kind: np.ndarray, contexts: list[np.ndarray]) -> np.ndarray:
-        """log10 probability of each symbol."""
+    def score(self, symbols: np.ndarray, kind: np.ndarray, contexts: list[np.ndarray], odds: np.ndarray | None = None) -> np.ndarray:
+        """log10 probability of each symbol; give the ``odds`` of ``seen(0)`` to work them out only once."""
         owner, node, bits, slots = self.slots(symbols, contexts)
-        mixed = self.mixed(*self.inputs(kind[owner], node, bits, slots, 0))
-        return np.bincount(owner, -np.log1p(np.exp(np.where(bits == 1, -mixed, mixed))), len(symbols)) / np.log(10)
+        mixed = self.mixed(*self.inputs(kind[owner], node, slots, self.seen(0) if odds is None else odds))
+        return np.bincount(owner, -np.log(1 + np.exp(mixed * (1 - 2 * bits))), len(symbols)) / np.log(10)
 
 
 def untrained(shares: np.ndarray) -> Model:
@@ -125,16 +147,23 @@ def untrained(shares: np.ndarray) -> Model:
 
 
 def pieces(texts: pa.Array, end: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, list[np.ndarray]]]:
-    """Runs of symbols from lists of ``class << SYMBOL_BITS | symbol``: text, symbol, class, and hashes of one and two words before."""
-    flat, sizes = texts.flatten().to_numpy(), np.diff(texts.offsets.to_numpy())
-    symbols, text = (flat & ((1 << SYMBOL_BITS) - 1)).astype(np.int64), np.repeat(np.arange(len(sizes)), sizes)
-    last = np.append(end, symbols[:-1])[: len(symbols)].astype(np.uint64)
-    earlier = np.where(last == end, np.uint64(end), np.append(np.uint64(end), last[:-1])[: len(symbols)])
-    one = (last + np.uint64(1)) * MIX
-    two = (one ^ (earlier + np.uint64(1))) * np.uint64(0xC2B2AE3D27D4EB4F)
-    for a in range(0, len(flat), AT_ONCE):
-        own = slice(a, a + AT_ONCE)
-        yield text[own], symbols[own], flat[own] >> SYMBOL_BITS, [one[own], two[own]]
+    """Runs of symbols from lists of ``class << SYMBOL_BITS | symbol``: text, symbol, class, and hashes of one and two words before.
+
+    A few texts are taken apart at a time, so memory depends on the longest text and not on how many come at once.
+    """
+    part = texts.offsets.to_numpy()[:-1] // SYMBOLS_IN_MEMORY
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1), len(texts)]
+    for first, after in zip(edges, edges[1:]):
+        some = texts.slice(first, after - first)
+        flat, sizes = some.flatten().to_numpy(), np.diff(some.offsets.to_numpy())
+        symbols, text = (flat & ((1 << SYMBOL_BITS) - 1)).astype(np.int64), np.repeat(np.arange(first, after), sizes)
+        last = np.append(end, symbols[:-1])[: len(symbols)].astype(np.uint64)
+        earlier = np.where(last == end, np.uint64(end), np.append(np.uint64(end), last[:-1])[: len(symbols)])
+        one = (last + np.uint64(1)) * MIX
+        two = (one ^ (earlier + np.uint64(1))) * np.uint64(0xC2B2AE3D27D4EB4F)
+        for a in range(0, len(flat), AT_ONCE):
+            own = slice(a, a + AT_ONCE)
+            yield text[own], symbols[own], flat[own] >> SYMBOL_BITS, [one[own], two[own]]
 
 
 def fit(texts: DataFrame, model: Model) -> tuple[Callable[[], Model], list[Broadcast]]:
@@ -159,9 +188,10 @@ def fit(texts: DataFrame, model: Model) -> tuple[Callable[[], Model], list[Broad
 
     def learn(batches):
         own, total = replace(code.value, counts=counts.value), np.zeros((SLOPES, GATES))
+        odds = own.seen(1)
         for batch in batches:
             for _, symbols, kind, contexts in pieces(batch.column("symbols"), end):
-                total += own.slopes(symbols, kind, contexts)
+                total += own.slopes(symbols, kind, contexts, odds)
         return total.ravel()
 
     model.refine(summed(texts, learn, SLOPES * GATES))

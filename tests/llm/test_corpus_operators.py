@@ -6,6 +6,7 @@ import itertools
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -269,3 +270,13 @@ def test_mixed_predictions_are_probabilities():
         assert (10 ** model.score(every, np.full(5, kind), [same, same])).sum() <= 1 + 1e-6
     model.counts[:] = 0
     assert (10 ** model.score(every, np.full(5, 1), [same, same])).argmax() == 3
+
+
+def test_many_texts_at_once_take_little_memory():
+    texts = pa.ListArray.from_arrays(pa.array(np.arange(0, 2_000_001, 1_000, dtype=np.int32)), pa.array(np.arange(2_000_000, dtype=np.int32) % 1_000))
+    tracemalloc.start()
+    try:
+        seen = sum(len(symbols) for _, symbols, _, _ in word_mixing.pieces(texts, 1_000))
+        assert seen == 2_000_000 and tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
