@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import month_of, year_of
 from ..operators.aggregates import non_null
-from ..operators.relational import broadcast_if_small, only_stations
+from ..operators.relational import only_stations
 from ..operators.spatial import distinct_positions, pairs_within
 from ..session import materialize
 from ..sources import tables
+from .daily_series import far_from_neighbours, station_blocks
 from .stations import NEIGHBOUR_DISTANCE_SQL
 
 
@@ -69,13 +70,8 @@ def likely_breaks(series: DataFrame, keys: list[str], least_years: int = 10) ->
 
 def inconsistent_days(temperature: DataFrame, stations: DataFrame, radius_km: float = 100.0, degrees: float = 10.0, least_neighbours: int = 3) -> DataFrame:
     """Station-days whose mean is more than ``degrees`` from the median of the neighbours' means on that day."""
-    daily = only_stations(non_null(temperature), stations).groupBy("station", "obs_date").agg(F.avg("value").alias("mean_value"))
-    daily = materialize(daily, "daily-means")
-    near = daily.select(F.col("station").alias("neighbor"), "obs_date", F.col("mean_value").alias("near"))
-    around = near.join(broadcast_if_small(neighbour_pairs(stations, radius_km)), "neighbor").groupBy("station", "obs_date")
-    around = around.agg(F.median("near").alias("neighbor_median"), F.count(F.lit(1)).alias("n_neighbors")).where(F.col("n_neighbors") >= least_neighbours)
-    far = F.abs(F.col("mean_value") - F.col("neighbor_median")) > degrees + 1e-6
-    return daily.join(around, ["station", "obs_date"]).where(far).select("station", "obs_date", "mean_value", "neighbor_median", "n_neighbors")
+    readings = only_stations(non_null(temperature), stations)
+    return far_from_neighbours(readings, neighbour_pairs(stations, radius_km), station_blocks(stations, radius_km), degrees, least_neighbours)
 
 
 _NEAR_SQL = f"near AS (SELECT station, neighbor FROM ({NEIGHBOUR_DISTANCE_SQL}) WHERE distance_km <= 100)"
