@@ -19,6 +19,7 @@ from ..operators.aggregates import non_null
 from ..operators.spatial import distinct_positions, pairs_within
 from ..session import materialize
 from ..sources import tables
+from .daily_series import correlated, station_blocks
 
 POINT = (55.9, 12.7166)
 
@@ -167,31 +168,7 @@ def pair_correlation(
         .groupBy("station_a", "station_b")
         .agg(F.min("distance_km").alias("distance_km"))
     )
-    # The pair list is needed twice: to pick the readings and to pair them.
-    pairs = materialize(pairs, "close-pairs")
-    # Only stations that belong to some close pair take part in the large join.
-    paired_ids = pairs.select(F.col("station_a").alias("station")).unionByName(
-        pairs.select(F.col("station_b").alias("station"))
-    )
-    readings = non_null(temperature).join(paired_ids, "station", "left_semi")
-    daily = readings.groupBy("station", "obs_date").agg(F.avg("value").alias("m"))
-    a = daily.select(F.col("station").alias("station_a"), "obs_date", F.col("m").alias("x"))
-    b = daily.select(F.col("station").alias("station_b"), "obs_date", F.col("m").alias("y"))
-    joined = pairs.join(a, "station_a").join(b, ["station_b", "obs_date"])
-    return (
-        joined.groupBy("station_a", "station_b", "distance_km")
-        .agg(
-            F.count(F.lit(1)).alias("n_days"),
-            F.covar_pop("x", "y").alias("covariance"),
-            F.var_pop("x").alias("vx"),
-            F.var_pop("y").alias("vy"),
-        )
-        .where((F.col("n_days") >= min_days) & (F.col("vx") > 0) & (F.col("vy") > 0))
-        .select(
-            "station_a", "station_b", "distance_km", "n_days",
-            F.try_divide("covariance", F.sqrt(F.col("vx") * F.col("vy"))).alias("correlation"),
-        )
-    )
+    return correlated(non_null(temperature), pairs, station_blocks(stations, max_km), min_days)
 
 
 STATION_PAIR_CORRELATION_SQL = f"""
