@@ -45,9 +45,12 @@ DEFAULT_BANDWIDTHS = (500000.0, 100.0, 5.0)
 DEFAULT_HOURS = (0, 22, 20, 18, 16, 14, 12, 10, 8, 6, 4)
 
 # Stations are dealt to groups of about so many cells and requests to blocks
-# of about so many; a task holds one of each.
+# of about so many; a task holds one of each.  A station is summed up once for
+# every block, so blocks are large.  A task keeps about so many sums by station
+# and date at a time.
 CELLS_PER_GROUP = 1_000_000
-REQUESTS_PER_BLOCK = 4_000
+REQUESTS_PER_BLOCK = 20_000
+SUMS_AT_ONCE = 1 << 23
 
 # What the predictions need of the history: counts and value sums, plain, with
 # distance and day weights added, and with both multiplied.
@@ -158,27 +161,31 @@ def _sums_by_hour(spec: ForecastSpec):
     gap = (np.arange(365)[:, None] - np.arange(365)) % 365
     day_weight = np.exp(-((np.minimum(gap, 365 - gap) if spec.circular_days else gap) / spec.h_days) ** 2)
     reached = np.tril(np.ones((365, 365)), 0 if spec.inclusive else -1)
+    reached_weight = reached * day_weight
 
-    def up_to_dates(cells, hours, period, weights, own):
-        """Counts and value sums up to each date by hour: plain, and weighted by day gap."""
+    def up_to_dates(cells, hours, period, number):
+        """Counts and value sums up to each date by hour: plain, then weighted by day gap."""
         day, hour, n, sv = (cells.field(c).to_numpy() for c in ("day", "hour", "n", "sv"))
         order = np.argsort(day, kind="stable")
         day, column, both = day[order], np.searchsorted(hours, hour)[order], np.column_stack([n, sv])[order]
         plain, weighted = np.zeros((2, len(period), len(hours) * 2))
         earlier = np.zeros((365, len(hours) * 2))
-        seen = np.unique(day // 365)
-        for p, until in zip(seen, [*seen[1:], np.iinfo(np.int32).max], strict=True):
-            rows = slice(*np.searchsorted(day, (p * 365, p * 365 + 365)))
-            daily = np.zeros((365, len(hours), 2))
-            np.add.at(daily, (day[rows] % 365, column[rows]), both[rows])
-            daily = daily.reshape(365, -1)
-            first, second, last = np.searchsorted(period, (p, p + 1, until))
-            plain[first:second] = earlier.sum(axis=0) + own[0][first:second] @ daily
-            weighted[first:second] = weights[first:second] @ earlier + own[1][first:second] @ daily
-            earlier += daily
-            plain[second:last] = earlier.sum(axis=0)
-            weighted[second:last] = weights[second:last] @ earlier
-        return plain, weighted
+        seen, begin = np.unique(day // 365, return_index=True)
+        first, second = np.searchsorted(period, seen), np.searchsorted(period, seen + 1)
+        for i, rows in enumerate(map(slice, begin, [*begin[1:], len(day)])):
+            own, later = slice(first[i], second[i]), slice(second[i], first[i + 1] if i + 1 < len(seen) else len(period))
+            days, row = np.unique(day[rows] % 365, return_inverse=True)
+            daily = np.zeros((len(days), len(hours), 2))
+            np.add.at(daily, (row, column[rows]), both[rows])
+            daily = daily.reshape(len(days), -1)
+            if own.start < own.stop:
+                plain[own] = earlier.sum(axis=0) + reached[number[own, None], days] @ daily
+                weighted[own] = day_weight[number[own]] @ earlier + reached_weight[number[own, None], days] @ daily
+            earlier[days] += daily
+            if later.start < later.stop:
+                plain[later] = earlier.sum(axis=0)
+                weighted[later] = day_weight[number[later]] @ earlier
+        return np.hstack([plain, weighted])
 
     def distance_km(lat1, lon1, lat2, lon2):
         if spec.swap_axes:
@@ -187,23 +194,27 @@ def _sums_by_hour(spec: ForecastSpec):
         return 2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(np.sqrt(chord), 1))
 
     def add_up(history: pa.Table, places: pa.Table) -> pa.Table:
-        lists = history["cells"].combine_chunks()
+        places = places.sort_by("day")
+        lists, positions = history["cells"].combine_chunks(), history["positions"].to_pylist()
         hours = np.unique(lists.flatten().field("hour").to_numpy()) if history.num_rows else np.zeros(0, np.int32)
-        days, date = np.unique(places["day"].to_numpy(), return_inverse=True)
-        weights = day_weight[days % 365]
-        own = reached[days % 365], reached[days % 365] * weights
+        days, begin, count = np.unique(places["day"].to_numpy(), return_index=True, return_counts=True)
         q_lat, q_lon = (np.radians(places[c].to_numpy())[:, None] for c in ("latitude", "longitude"))
-        everywhere = np.zeros((2, len(days), len(hours) * 2))
-        near = np.zeros((2, places.num_rows, len(hours) * 2))
-        for cells, positions in zip(lists, history["positions"].to_pylist(), strict=True):
-            sums = up_to_dates(cells.values, hours, days // 365, weights, own)
-            everywhere += sums
-            lat, lon = np.radians([[p["lat"], p["lon"]] for p in positions]).T
-            ks = np.exp(-((distance_km(q_lat, q_lon, lat, lon).min(axis=1) / spec.h_distance_km) ** 2))
-            for total, part in zip(near, sums, strict=True):
-                total += ks[:, None] * part[date]
-        plain, weighted = everywhere[:, date]
-        columns = np.stack([plain, near[0] + weighted, near[1]]).reshape(3, -1, 2).transpose(0, 2, 1).reshape(6, -1)
+        everywhere = np.zeros((len(days), len(hours) * 4))
+        near = np.zeros((places.num_rows, len(hours) * 4))
+        # Several stations at a time, so that all requests of a date are weighted by one matrix product.
+        at_once = min(64, 1 + SUMS_AT_ONCE // (1 + everywhere.size))
+        for a in range(0, len(lists), at_once):
+            sums = np.stack([up_to_dates(cells.values, hours, *np.divmod(days, 365)) for cells in lists[a : a + at_once]], axis=1)
+            everywhere += sums.sum(axis=1)
+            ks = np.empty((places.num_rows, sums.shape[1]))
+            for i, listed in enumerate(positions[a : a + at_once]):
+                lat, lon = np.radians([[p["lat"], p["lon"]] for p in listed]).T
+                ks[:, i] = np.exp(-((distance_km(q_lat, q_lon, lat, lon).min(axis=1) / spec.h_distance_km) ** 2))
+            for rows, part in zip(map(slice, begin, begin + count), sums, strict=True):
+                near[rows] += ks[rows] @ part
+        plain, weighted = np.hsplit(np.repeat(everywhere, count, axis=0), 2)
+        near_plain, near_weighted = np.hsplit(near, 2)
+        columns = np.stack([plain, near_plain + weighted, near_weighted]).reshape(3, -1, 2).transpose(0, 2, 1).reshape(6, -1)
         ids = places["request_id"].take(pa.array(np.repeat(np.arange(places.num_rows), len(hours))))
         hour = pa.array(np.tile(hours, places.num_rows), pa.int32())
         return pa.table({"request_id": ids, "hour": hour, **dict(zip(HOUR_SUMS, map(pa.array, columns), strict=True))})

@@ -171,3 +171,20 @@ def test_groups_of_stations_and_blocks_of_requests_give_the_same_answers(spark,
     assert [r[:2] for r in dealt] == [r[:2] for r in together] and len(dealt) == 18
     for a, b in zip(dealt, together):
         assert all((x is None and y is None) or math.isclose(x, y, rel_tol=1e-12) for x, y in zip(a[2:], b[2:])), (a, b)
+
+
+def test_many_requests_of_a_few_dates_are_weighed_together(spark, monkeypatch):
+    """However many stations and requests meet at a time, each request gets its own place's answer."""
+    temp, st = _small(spark)
+    rows = [(i, 55.0 + i % 13, 12.0 + i % 7, dt.date(2014, 7, 10 + i % 3), [0, 12]) for i in range(60)]
+    req = spark.createDataFrame(rows, "request_id bigint, latitude double, longitude double, target_date date, target_hours array<int>")
+    together = sorted(K.forecast_requests(temp, st, req).collect())
+    monkeypatch.setattr(K, "SUMS_AT_ONCE", 0)
+    one_by_one = sorted(K.forecast_requests(temp, st, req).collect())
+    assert len(together) == 120
+    for a, b in zip(one_by_one, together, strict=True):
+        assert a[:2] == b[:2] and all(math.isclose(x, y, rel_tol=1e-12) for x, y in zip(a[2:], b[2:], strict=True)), (a, b)
+    for r in together[::40]:
+        _, latitude, longitude, day, hours = rows[r.request_id]
+        alone = {a.target_hour: a for a in K.forecast(temp, st, latitude, longitude, day, hours).collect()}[r.target_hour]
+        assert math.isclose(r.prediction_sum, alone.prediction_sum, rel_tol=1e-12) and math.isclose(r.prediction_product, alone.prediction_product, rel_tol=1e-12)
