@@ -27,7 +27,9 @@ END = "\n"
 SPELLED = 0.1
 FREQUENT = 1 << 18
 FREQUENT_BYTES = 64
-WORDS_AT_ONCE = 20_000
+# Few words at a time are fast to spell; the weights are refined once for every so many.
+WORDS_AT_ONCE = 2_000
+WORDS_LEARNED = 20_000
 
 
 def _vocabulary(docs: DataFrame, classes: int) -> DataFrame:
@@ -47,10 +49,10 @@ def _vocabulary(docs: DataFrame, classes: int) -> DataFrame:
     return materialize(counted.groupBy("token").agg(*[F.sum(F.when(F.col("class") == k, F.col("n")).otherwise(0)).alias(f"n_{k}") for k in range(classes)]), "text-model-words")
 
 
-def _batches(batches, column: str = "token"):
+def _batches(batches, at_once: int = WORDS_AT_ONCE):
     for batch in batches:
-        for a in range(0, batch.num_rows, WORDS_AT_ONCE):
-            yield batch.slice(a, WORDS_AT_ONCE).column(column)
+        for a in range(0, batch.num_rows, at_once):
+            yield batch.slice(a, at_once).column("token")
 
 
 def fit_spelling(words: DataFrame) -> Model:
@@ -68,7 +70,7 @@ def fit_spelling(words: DataFrame) -> Model:
 
     def weights(batches):
         own, mass = Model(*shared.value), 0
-        for w in _batches(batches):
+        for w in _batches(batches, WORDS_LEARNED):
             own.learn(w)
             mass += len(w)
         return np.append(own.weights.ravel() * mass, mass).astype(np.float64)

@@ -24,7 +24,8 @@ SLOT_BITS = 22
 LEVELS = 8
 GATES = LEVELS**2
 SYMBOL_BITS = 20
-AT_ONCE = 4_000
+# So few symbols that the arrays of their bits stay in a core's cache.
+AT_ONCE = 1_000
 SLOTS_AT_ONCE = 1 << 16
 SYMBOLS_IN_MEMORY = 1 << 18
 # Two predictions whose weights are learned together, each pair once.
@@ -81,9 +82,9 @@ class Model:
     def inputs(self, kind: np.ndarray, node: np.ndarray, places: list[np.ndarray], odds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The predictions as log odds, and the gate; ``places`` are those of the bits' slots in ``odds`` (see ``seen``)."""
         x, gate = np.empty((3, len(node)), np.float32), 0
-        x[0] = self.expected.ravel()[kind * self.expected.shape[1] + node]
+        np.take(self.expected, kind * self.expected.shape[1] + node, out=x[0], mode="clip")
         for k, place in enumerate(places):
-            x[k + 1] = odds[place]
+            np.take(odds, place, out=x[k + 1], mode="clip")
             gate = gate * LEVELS + (x[k + 1].view(np.int32) & (LEVELS - 1))
         return x, gate.astype(np.int64)
 

@@ -280,3 +280,10 @@ def test_many_texts_at_once_take_little_memory():
         assert seen == 2_000_000 and tracemalloc.get_traced_memory()[1] < 40e6
     finally:
         tracemalloc.stop()
+
+
+def test_runs_of_symbols_are_short_enough_for_a_cache():
+    texts = pa.ListArray.from_arrays(pa.array([0, 2_500, 2_500, 6_000], pa.int32()), pa.array(np.arange(6_000, dtype=np.int32)))
+    runs = [symbols for _, symbols, _, _ in word_mixing.pieces(texts, 6_000)]
+    assert np.array_equal(np.concatenate(runs), np.arange(6_000))
+    assert max(map(len, runs)) <= 1_000
